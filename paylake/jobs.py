@@ -242,3 +242,64 @@ def rate_audit(spark, tables_dir):
 
 def rate_limit_report(spark, tables_dir):
     return ratelimit.rate_limit_report(Tables(spark, tables_dir).api_requests)
+
+
+# --- landed sources and validation ------------------------------------------
+
+def _landing(spark, tables_dir):
+    from .sources import csv_landing, datastore
+    from .operators import validate
+    t = Tables(spark, tables_dir)
+    csv_checks = csv_landing.csv_file_checks(t.csv_files, t.csv_rows)
+    page_checks = datastore.api_page_checks(t.api_pages)
+    raw = validate.raw_rows(t.csv_files, t.csv_rows, t.api_pages, csv_checks, page_checks)
+    return t, csv_checks, page_checks, validate.judge(raw)
+
+
+def csv_file_checks(spark, tables_dir):
+    from .sources import csv_landing
+    t = Tables(spark, tables_dir)
+    return csv_landing.csv_file_checks(t.csv_files, t.csv_rows)
+
+
+def csv_header_map(spark, tables_dir):
+    from .sources import csv_landing
+    return csv_landing.csv_header_map(Tables(spark, tables_dir).csv_files)
+
+
+def api_page_checks(spark, tables_dir):
+    from .sources import datastore
+    return datastore.api_page_checks(Tables(spark, tables_dir).api_pages).drop("last_offset")
+
+
+def api_records(spark, tables_dir):
+    from .sources import datastore
+    pages = Tables(spark, tables_dir).api_pages
+    return datastore.api_records(pages, datastore.api_page_checks(pages))
+
+
+def content_fingerprints(spark, tables_dir):
+    from .sources import datastore
+    pages = Tables(spark, tables_dir).api_pages
+    return datastore.content_fingerprints(datastore.api_records(pages, datastore.api_page_checks(pages)))
+
+
+def resource_versions(spark, tables_dir):
+    from .sources import datastore
+    return datastore.resource_versions(Tables(spark, tables_dir).api_versions)
+
+
+def validate_rows(spark, tables_dir):
+    from .operators import validate
+    return validate.valid_rows(_landing(spark, tables_dir)[3])
+
+
+def rejected_rows(spark, tables_dir):
+    from .operators import validate
+    return validate.rejected_rows(_landing(spark, tables_dir)[3])
+
+
+def rejection_summary(spark, tables_dir):
+    from .operators import validate
+    _, csv_checks, page_checks, judged = _landing(spark, tables_dir)
+    return validate.rejection_summary(judged, validate.resources_read(csv_checks, page_checks))
