@@ -303,3 +303,90 @@ def rejection_summary(spark, tables_dir):
     from .operators import validate
     _, csv_checks, page_checks, judged = _landing(spark, tables_dir)
     return validate.rejection_summary(judged, validate.resources_read(csv_checks, page_checks))
+
+
+# --- loads ------------------------------------------------------------------
+
+def _lake(spark, tables_dir, purpose):
+    from .lake import Lake
+    from .session import fresh_dir
+    return Lake(spark, fresh_dir(spark, purpose), seed=tables_dir)
+
+
+def sync_batch(spark, tables_dir):
+    from .plans import sync
+    lake = _lake(spark, tables_dir, "sync")
+    t = Tables(spark, tables_dir)
+    return sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake))
+
+
+def full_refresh(spark, tables_dir):
+    from .plans import sync
+    lake = _lake(spark, tables_dir, "refresh")
+    t = Tables(spark, tables_dir)
+    out = sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake), full_refresh=True)
+    return out.select("resource_id", "status", "rows_fetched", "rows_valid", "rows_rejected",
+                      "rows_inserted", "rows_refreshed")
+
+
+def _staged(spark, tables_dir):
+    from .operators import validate
+    t, _, _, judged = _landing(spark, tables_dir)
+    return t, validate.valid_rows(judged)
+
+
+def dedupe_staged(spark, tables_dir):
+    from .operators import merge
+    _, valid = _staged(spark, tables_dir)
+    return merge.dedupe_staged(valid)
+
+
+def load_counts(spark, tables_dir):
+    from .operators import merge
+    t, valid = _staged(spark, tables_dir)
+    return merge.load_counts(t.salary_records, valid)
+
+
+def merge_records(spark, tables_dir):
+    from .operators import merge
+    t, valid = _staged(spark, tables_dir)
+    return merge.merge_records(t.salary_records, valid, landing_time(t))
+
+
+def merge_sources(spark, tables_dir):
+    from .operators import merge
+    t, valid = _staged(spark, tables_dir)
+    as_of = landing_time(t)
+    merged = merge.merge_records(t.salary_records, valid, as_of)
+    return merge.merge_sources(t.record_sources, valid, merged, as_of)
+
+
+def _catalog_inputs(spark, tables_dir):
+    from .sources import datastore
+    t = Tables(spark, tables_dir)
+    checks = datastore.api_page_checks(t.api_pages)
+    versions = datastore.resource_versions(t.api_versions)
+    prints = datastore.content_fingerprints(datastore.api_records(t.api_pages, checks))
+    return t, versions, prints
+
+
+def detect_changes(spark, tables_dir):
+    from .operators import catalog
+    t, versions, prints = _catalog_inputs(spark, tables_dir)
+    return catalog.detect_changes(t.csv_files, t.api_versions, t.source_state, versions, prints)
+
+
+def register_sources(spark, tables_dir):
+    from .operators import catalog
+    t = Tables(spark, tables_dir)
+    return catalog.register_sources(t.source_state, t.csv_files, t.api_versions)
+
+
+def update_source_state(spark, tables_dir):
+    from .plans import sync
+    lake = _lake(spark, tables_dir, "state")
+    t = Tables(spark, tables_dir)
+    sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake))
+    state = lake.read("source_state")
+    return state.select("resource_id", "etag", "last_modified", "content_sha256", "last_row_count",
+                        "last_successful_sync")
