@@ -167,3 +167,56 @@ def stale_sources(state: DataFrame, csv_files: DataFrame, api_versions: DataFram
                     F.lit("stale")))
     return joined.select("resource_id", reason.alias("reason"), "last_successful_sync").where(
         F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+FIRST_SOURCE_SQL = """
+select record_id, arg_min(resource_id, (first_seen_at, resource_id)) as resource_id,
+       min(first_seen_at) as first_seen_at
+from record_sources group by record_id
+"""
+
+SOURCE_OVERLAP_SQL = """
+with links as (select distinct record_id, resource_id from record_sources),
+per as (select record_id, count(*) as n from links group by record_id)
+select l.resource_id, count(*) as records, count(*) filter (where per.n > 1) as shared,
+       count(*) filter (where per.n = 1) as only_here,
+       count(*) filter (where not exists (select 1 from salary_records r where r.record_id = l.record_id))
+         as orphan_links
+from links l join per using (record_id) group by l.resource_id
+"""
+
+SYNC_LEDGER_REPORT_SQL = """
+with l as (
+  select run_id, count(*) as total, count(*) filter (where status = 'loaded') as loaded,
+         count(*) filter (where status = 'unchanged') as unchanged,
+         count(*) filter (where status = 'failed') as failed
+  from (select distinct run_id, resource_id, status from run_resources) group by run_id),
+j as (
+  select r.*, coalesce(l.total, 0) as total, coalesce(l.loaded, 0) as loaded,
+         coalesce(l.unchanged, 0) as unchanged, coalesce(l.failed, 0) as failed
+  from sync_runs r left join l using (run_id)),
+d as (
+  select *, case when finished_at is null then 'running' when failed = 0 then 'succeeded'
+                 when loaded + unchanged > 0 then 'partial' else 'failed' end as derived_status from j)
+select run_id, total, loaded, unchanged, failed, derived_status,
+       coalesce(derived_status <> 'running' and status is not distinct from derived_status
+                and resources_total is not distinct from total
+                and resources_loaded is not distinct from loaded
+                and resources_unchanged is not distinct from unchanged
+                and resources_failed is not distinct from failed, false) as consistent
+from d
+"""
+
+FAILING_SOURCES_SQL = """
+with rows as (select * from run_resources where run_id in (select run_id from sync_runs)),
+ok as (select resource_id, max((started_at, run_id)) as last_ok from rows where status <> 'failed'
+       group by resource_id),
+f as (select rows.*, ok.last_ok from rows left join ok using (resource_id) where status = 'failed')
+select resource_id, count(*) as failures,
+       count(*) filter (where last_ok is null or (started_at, run_id) > last_ok) as streak,
+       left(trim(regexp_replace(arg_max(error_message, (started_at, run_id)), '\\s+', ' ', 'g')), 500)
+         as last_error,
+       arg_max(started_at, (started_at, run_id)) as last_failed_at
+from f group by resource_id
+"""

@@ -14,8 +14,10 @@ from ..functions.money import format_cents, format_change
 from ..functions.text import WHITESPACE_CLASS, WHITESPACE_RUN, fold_name, title_key
 from .guards import check_text
 from .ordering import with_ordinal
+from .sql_text import fold_sql
 
-_HISTORY_ORDER = [F.col("year").desc(), F.col("salary_cents").desc(), F.col("record_id").asc()]
+def _history_order() -> list:
+    return [F.col("year").desc(), F.col("salary_cents").desc(), F.col("record_id").asc()]
 _EDGE_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
@@ -34,7 +36,7 @@ def person_history(records: DataFrame, first: str, last: str) -> DataFrame:
     check_text(last, "last")
     rows = with_name_keys(records).where(
         (F.col("first_key") == fold_name(F.lit(first))) & (F.col("last_key") == fold_name(F.lit(last))))
-    rows = with_ordinal(rows, _HISTORY_ORDER, "position")
+    rows = with_ordinal(rows, _history_order(), "position")
     return rows.select(F.col("position").cast("int").alias("position"), "record_id", "first_name",
                        "last_name", "job_title", "employer", "year", "salary_cents",
                        format_cents("salary_cents").alias("salary")).orderBy("position")
@@ -194,3 +196,49 @@ def career_links(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("career_size"),
         (F.max("year") - F.min("year")).cast("int").alias("span_years"))
     return labelled.join(size, "career_id").select("record_id", "career_id", "career_size", "span_years")
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+_PEAKS_SQL = f"""
+with keyed as (
+  select *, {fold_sql('first_name')} as first_key, {fold_sql('last_name')} as last_key from salary_records),
+peaks as (
+  select first_key, last_key, year, arg_min(record_id, (-salary_cents, record_id)) as record_id,
+         max(salary_cents) as salary_cents, count(*) as rows_in_year
+  from keyed group by first_key, last_key, year)
+"""
+
+YEARLY_PEAK_SQL = _PEAKS_SQL + "select * from peaks"
+
+SALARY_CHANGES_SQL = _PEAKS_SQL + """
+, ch as (
+  select first_key, last_key, year, salary_cents as peak_cents,
+         lag(year) over w as previous_year, salary_cents - lag(salary_cents) over w as change_cents
+  from peaks window w as (partition by first_key, last_key order by year))
+select *, case when change_cents is null then '—'
+               when change_cents = 0 then '$0.00'
+               when change_cents > 0 then '+$' || format('{:,}', change_cents // 100) || '.'
+                    || lpad((change_cents % 100)::varchar, 2, '0')
+               else '−$' || format('{:,}', (-change_cents) // 100) || '.'
+                    || lpad(((-change_cents) % 100)::varchar, 2, '0') end as change
+from ch
+"""
+
+PERSON_HISTORY_SQL = f"""
+with first as (select first_name, last_name from salary_records order by record_id limit 1)
+select (row_number() over (order by year desc, salary_cents desc, record_id))::int as position, record_id,
+       s.first_name, s.last_name, job_title, employer, year, salary_cents,
+       (salary_cents // 100)::varchar || '.' || lpad((salary_cents % 100)::varchar, 2, '0') as salary
+from salary_records s, first f
+where {fold_sql('s.first_name')} = {fold_sql('f.first_name')} and {fold_sql('s.last_name')} = {fold_sql('f.last_name')}
+"""
+
+SEARCH_BY_NAME_SQL = f"""
+with first as (select last_name from salary_records order by record_id limit 1)
+select min(s.first_name) as first_name, min(s.last_name) as last_name, employer,
+       min(year) as first_year, max(year) as last_year, count(*) as disclosures
+from salary_records s, first f
+where {fold_sql('s.last_name')} = {fold_sql('f.last_name')}
+group by {fold_sql('s.last_name')}, {fold_sql('s.first_name')}, employer
+order by last_year desc, first_name, employer limit 20
+"""

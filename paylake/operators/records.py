@@ -17,6 +17,7 @@ from ..functions.money import average_cents, exact_sum, format_cents
 from ..functions.text import contains_literal, fold_name
 from .guards import check_limit, check_text, check_year, clamp
 from .ordering import bounded_rank
+from .sql_text import cents_text_sql, fold_sql
 
 
 def count_records(records: DataFrame) -> DataFrame:
@@ -90,15 +91,16 @@ def overview(records: DataFrame) -> DataFrame:
         F.col("l.average").alias("latest_average"), "years", span.alias("span"))
 
 
-_SALARY_ORDER = [F.col("salary_cents").desc(), F.col("record_id").asc()]
+def _salary_order() -> list:
+    return [F.col("salary_cents").desc(), F.col("record_id").asc()]
 
 
 def top_salaries(records: DataFrame, year: int, limit: int = 10) -> DataFrame:
     """Highest salaries of one year: salary descending, record id ascending."""
     check_year(year)
     check_limit(limit)
-    top = records.where(F.col("year") == year).orderBy(*_SALARY_ORDER).limit(limit)
-    ranked = bounded_rank(top, _SALARY_ORDER)
+    top = records.where(F.col("year") == year).orderBy(*_salary_order()).limit(limit)
+    ranked = bounded_rank(top, _salary_order())
     return ranked.select("rank", "record_id", "first_name", "last_name", "job_title", "employer",
                          "salary_cents", format_cents("salary_cents").alias("salary")
                          ).orderBy("rank")
@@ -107,7 +109,7 @@ def top_salaries(records: DataFrame, year: int, limit: int = 10) -> DataFrame:
 def top_salaries_by_year(records: DataFrame, k: int = 100) -> DataFrame:
     """Ranks 1..k of every year in one pass (partial top-k before the shuffle)."""
     check_limit(k, 1, 1_000_000)
-    w = Window.partitionBy("year").orderBy(*_SALARY_ORDER)
+    w = Window.partitionBy("year").orderBy(*_salary_order())
     ranked = records.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("year").cast("int").alias("year"), F.col("rank").cast("int").alias("rank"),
                          "record_id", "first_name", "last_name", "job_title", "employer",
@@ -122,8 +124,8 @@ def top_earners(records: DataFrame, year: int, employer: str | None = None, n: i
     if employer is not None:
         check_text(employer, "employer")
         rows = rows.where(contains_literal("employer", employer))
-    top = rows.orderBy(*_SALARY_ORDER).limit(n)
-    ranked = bounded_rank(top, _SALARY_ORDER)
+    top = rows.orderBy(*_salary_order()).limit(n)
+    ranked = bounded_rank(top, _salary_order())
     return ranked.select("rank", "first_name", "last_name", "job_title", "employer", "salary_cents",
                          format_cents("salary_cents").alias("salary")).orderBy("rank")
 
@@ -178,3 +180,89 @@ def content_key_recheck(records: DataFrame) -> DataFrame:
     return (records.select("record_id", F.col("content_key").alias("stored_key"),
                            computed.alias("computed_key"))
             .where(~F.col("stored_key").eqNullSafe(F.col("computed_key"))))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+COUNT_RECORDS_SQL = "select count(*) as records from salary_records"
+
+YEARLY_SUMMARY_SQL = f"""
+with y as (
+  select year, count(*) as people, (2 * sum(salary_cents) + count(*)) // (2 * count(*)) as average_cents
+  from salary_records group by year)
+select year, people, average_cents::bigint as average_cents, {cents_text_sql('average_cents')} as average,
+       average_cents / 100.0 as average_dollars
+from y order by year
+"""
+
+LISTED_YEARS_SQL = """
+select year, year = max(year) over () as newest
+from (select distinct year from salary_records) order by year
+"""
+
+EMPLOYER_YEAR_SUMMARY_SQL = """
+select employer, year, count(*) as people,
+       ((2 * sum(salary_cents) + count(*)) // (2 * count(*)))::bigint as average_cents,
+       max(salary_cents) as max_cents
+from salary_records group by employer, year
+"""
+
+SUMMARY_LINES_SQL = f"""
+with y as (
+  select year, count(*) as people, (2 * sum(salary_cents) + count(*)) // (2 * count(*)) as ac
+  from salary_records group by year)
+select year, year::varchar || ': Average: ' || {cents_text_sql('ac')} || ' Number of people: ' || people::varchar
+       as line
+from y where people > 0 order by year desc
+"""
+
+CHART_YEARS_SQL = """
+select year::varchar as label, count(*) as people,
+       ((2 * sum(salary_cents) + count(*)) // (2 * count(*))) / 100.0 as average_dollars
+from salary_records group by year order by year
+"""
+
+OVERVIEW_SQL = f"""
+with y as (
+  select year, count(*) as people, (2 * sum(salary_cents) + count(*)) // (2 * count(*)) as ac
+  from salary_records group by year),
+f as (select * from y order by year limit 1),
+l as (select * from y order by year desc limit 1)
+select f.year as first_year, f.people as first_people, l.year as latest_year, l.people as latest_people,
+       l.ac::bigint as latest_average_cents, {cents_text_sql('l.ac')} as latest_average,
+       (select count(*) from y) as years,
+       case when f.year = l.year then f.year::varchar else f.year::varchar || '–' || l.year::varchar end as span
+from f, l
+"""
+
+TOP_SALARIES_SQL = f"""
+select row_number() over (order by salary_cents desc, record_id) as rank, record_id, first_name, last_name,
+       job_title, employer, salary_cents, {cents_text_sql('salary_cents')} as salary
+from salary_records where year = (select max(year) from salary_records)
+order by salary_cents desc, record_id limit 10
+"""
+
+TOP_SALARIES_BY_YEAR_SQL = f"""
+select * from (
+  select year, row_number() over (partition by year order by salary_cents desc, record_id) as rank,
+         record_id, first_name, last_name, job_title, employer, salary_cents,
+         {cents_text_sql('salary_cents')} as salary
+  from salary_records) where rank <= 100
+"""
+
+TOP_EARNERS_SQL = f"""
+select row_number() over (order by salary_cents desc, record_id) as rank, first_name, last_name, job_title,
+       employer, salary_cents, {cents_text_sql('salary_cents')} as salary
+from salary_records where year = (select max(year) from salary_records)
+order by salary_cents desc, record_id limit 5
+"""
+
+FIND_EMPLOYERS_SQL = """
+select employer, count(*) as disclosures, min(year) as first_year, max(year) as last_year
+from salary_records where contains(lower(employer), 'city')
+group by employer order by disclosures desc, employer limit 20
+"""
+
+APPROX_PEOPLE_BY_YEAR_SQL = f"""
+select year, count(distinct ({fold_sql('first_name')}, {fold_sql('last_name')})) as approx_people
+from salary_records group by year
+"""

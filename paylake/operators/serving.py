@@ -21,7 +21,8 @@ from .titles import top_job_titles
 MAX_SHARD_BYTES = 20 * 1024 * 1024
 MAX_TOTAL_BYTES = 500 * 1024 * 1024
 
-_PEOPLE_ORDER = [F.col("shard").asc(), F.col("last_key").asc(), F.col("first_key").asc(),
+def _people_order() -> list:
+    return [F.col("shard").asc(), F.col("last_key").asc(), F.col("first_key").asc(),
                  F.col("year").desc(), F.col("salary_cents").desc(), F.col("record_id").asc()]
 
 
@@ -31,7 +32,7 @@ def ordered_people(records: DataFrame) -> DataFrame:
                            "salary_cents", fold_name("last_name").alias("last_key"),
                            fold_name("first_name").alias("first_key"))
     keyed = keyed.withColumn("shard", shard_key("last_key"))
-    return with_ordinal(keyed, _PEOPLE_ORDER, "ordinal")
+    return with_ordinal(keyed, _people_order(), "ordinal")
 
 
 def people_ordered(records: DataFrame) -> DataFrame:
