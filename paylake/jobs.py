@@ -390,3 +390,62 @@ def update_source_state(spark, tables_dir):
     state = lake.read("source_state")
     return state.select("resource_id", "etag", "last_modified", "content_sha256", "last_row_count",
                         "last_successful_sync")
+
+
+# --- links, reports, publishing, streams -------------------------------------
+
+# Pages in the shared sample are plain relative links ('/word'); the job keeps
+# one-segment paths as its marker.
+SAMPLE_LINK_MARKER = r"^/[^/]+$"
+
+
+def resource_ids_from_urls(spark, tables_dir):
+    from .sources import links
+    return links.resource_ids_from_urls(Tables(spark, tables_dir).csv_files)
+
+
+def discover_resources(spark, tables_dir):
+    from .sources import links
+    return links.discover_resources(Tables(spark, tables_dir).pages, SAMPLE_LINK_MARKER)
+
+
+def refresh_report(spark, tables_dir):
+    from .plans import refresh
+    from .session import fresh_dir
+    return refresh.refresh_report(_records(spark, tables_dir), fresh_dir(spark, "report"))
+
+
+def publish_site(spark, tables_dir):
+    from .plans import publish
+    from .session import fresh_dir
+    t = Tables(spark, tables_dir)
+    return publish.publish_site(t.salary_records, fresh_dir(spark, "site"), landing_time(t))
+
+
+def publish_site_swap(spark, tables_dir):
+    from .plans import publish
+    from .session import fresh_dir
+    t = Tables(spark, tables_dir)
+    site = fresh_dir(spark, "site")
+    publish.publish_site(t.salary_records, site, landing_time(t))
+    publish.publish_site(t.salary_records, site, landing_time(t))
+    return publish.site_builds(spark, site)
+
+
+def rate_audit_stream(spark, tables_dir):
+    from .session import fresh_dir
+    from .streaming import rate_audit_stream as ras
+    out = fresh_dir(spark, "rate-audit")
+    ras.start_rate_audit_stream(spark, tables_dir, f"{out}/rows", f"{out}/checkpoint",
+                                glob="api_requests*.parquet")
+    return ras.read_audit(spark, f"{out}/rows")
+
+
+def sync_stream(spark, tables_dir):
+    from .plans import sync
+    from .session import fresh_dir
+    from .streaming import sync_stream as ss
+    lake = _lake(spark, tables_dir, "sync-stream")
+    first = sync.next_run_id(lake)
+    ss.start_sync_stream(spark, tables_dir, lake, f"{lake.root}/_stream_checkpoint", first)
+    return ss.stream_outcomes(lake, first)
