@@ -15,6 +15,7 @@ from ..functions.text import fold_name, shard_key
 from .ordering import with_ordinal
 from .people import name_candidates
 from .records import top_salaries_by_year, yearly_summary
+from .sql_text import fold_sql
 from .titles import top_job_titles
 
 # Size limits of the people shards, in bytes.
@@ -144,10 +145,10 @@ def shard_sizes(index: DataFrame, strings: DataFrame) -> DataFrame:
     dicts = strings.groupBy("shard").agg(
         F.sum(F.when(F.col("kind") == "employer", F.octet_length(json_strings("value")) + 1)).alias("eb"),
         F.sum(F.when(F.col("kind") == "title", F.octet_length(json_strings("value")) + 1)).alias("tb"))
-    # {"employers":[ ],"titles":[ ],"people":{ }} has 39 fixed bytes
+    # {"employers":[],"titles":[],"people":{}} has 40 fixed bytes
     total = people.join(dicts, "shard").select(
         "shard", "people", "records",
-        (F.lit(39) + F.coalesce(F.col("eb") - 1, F.lit(0)) + F.coalesce(F.col("tb") - 1, F.lit(0))
+        (F.lit(40) + F.coalesce(F.col("eb") - 1, F.lit(0)) + F.coalesce(F.col("tb") - 1, F.lit(0))
          + F.col("people_bytes")).cast("bigint").alias("bytes"))
     return total.withColumn("within_budget", F.col("bytes") <= MAX_SHARD_BYTES)
 
@@ -173,3 +174,40 @@ def render_shards(index: DataFrame, strings: DataFrame) -> DataFrame:
     doc = F.concat(F.lit('{"employers":'), F.col("employers"), F.lit(',"titles":'), F.col("titles"),
                    F.lit(',"people":{'), F.col("people"), F.lit("}}"))
     return people.join(dicts, "shard").select("shard", doc.alias("document"))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+_ORDERED_SQL = f"""
+with keyed as (
+  select *, {fold_sql('last_name')} as last_key, {fold_sql('first_name')} as first_key from salary_records),
+sharded as (
+  select *, coalesce(nullif(left(regexp_replace(last_key, '[^a-z]', '', 'g'), 2), ''), '_') as shard from keyed),
+ordered as (
+  select *, row_number() over (order by shard, last_key, first_key, year desc, salary_cents desc, record_id)
+         as ordinal
+  from sharded)
+"""
+
+PEOPLE_ORDERED_SQL = _ORDERED_SQL + """
+select ordinal, record_id, shard, last_key, first_key, year, salary_cents from ordered
+"""
+
+_STRINGS_SQL = _ORDERED_SQL + """
+, firsts as (
+  select shard, 'employer' as kind, employer as value, min(ordinal) as f from ordered group by shard, employer
+  union all
+  select shard, 'title', job_title, min(ordinal) from ordered group by shard, job_title),
+strings as (
+  select shard, kind, (row_number() over (partition by shard, kind order by f) - 1)::int as ix, value
+  from firsts)
+"""
+
+PEOPLE_STRINGS_SQL = _STRINGS_SQL + "select * from strings"
+
+PEOPLE_INDEX_SQL = _STRINGS_SQL + """
+select o.record_id, o.shard, o.last_key || '|' || o.first_key as person_key, o.first_name, o.last_name, o.year,
+       o.salary_cents, t.ix as title_ix, e.ix as employer_ix
+from ordered o
+join strings e on e.shard = o.shard and e.kind = 'employer' and e.value = o.employer
+join strings t on t.shard = o.shard and t.kind = 'title' and t.value = o.job_title
+"""

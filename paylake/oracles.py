@@ -6,7 +6,7 @@ their names, and states independently what the query returns.
 
 from __future__ import annotations
 
-from .operators import audit, people, records, titles
+from .operators import audit, people, records, serving, titles
 
 ORACLE_SQL = {
     "count_records": records.COUNT_RECORDS_SQL,
@@ -33,4 +33,7 @@ ORACLE_SQL = {
     "source_overlap": audit.SOURCE_OVERLAP_SQL,
     "sync_ledger_report": audit.SYNC_LEDGER_REPORT_SQL,
     "failing_sources": audit.FAILING_SOURCES_SQL,
+    "people_ordered": serving.PEOPLE_ORDERED_SQL,
+    "people_strings": serving.PEOPLE_STRINGS_SQL,
+    "people_index": serving.PEOPLE_INDEX_SQL,
 }
