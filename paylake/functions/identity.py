@@ -47,3 +47,14 @@ def content_key(first, last, title, employer, year, cents) -> Column:
     encoded = F.concat(F.lit(f'["{CONTENT_KEY_VERSION}",'), texts, F.lit(","),
                        _col(year).cast("string"), F.lit(","), _col(cents).cast("string"), F.lit("]"))
     return F.sha2(encoded, 256)
+
+
+def content_key_sql(first: str, last: str, title: str, employer: str, year: str, cents: str) -> str:
+    """content_key as a Spark SQL expression over the named columns."""
+    arr = f"to_json(array(lower({first}), lower({last}), lower({title}), lower({employer})))"
+    for code in _UPPER_HEX_ESCAPES:
+        arr = f"replace({arr}, '\\\\u{code}', '\\\\u{code.lower()}')"
+    inner = f"substring(__j, 2, length(__j) - 2)"
+    body = (f"concat('[\"{CONTENT_KEY_VERSION}\",', {inner}, ',', cast({year} as string), ',', "
+            f"cast({cents} as string), ']')")
+    return f"sha2(transform(array({arr}), __j -> {body})[0], 256)"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from . import sqlexpr as sql
 from .text import normalize_text
 
 # Largest cents value a signed 64-bit column holds (2^63 - 1), as text.
@@ -46,72 +47,44 @@ def with_parsed_cents(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     the first dropped digit alone.  The work is split into a few projections
     so every intermediate value is computed once per row.
     """
-    p = "__money_"
-    t = F.regexp_replace(normalize_text(F.col(text_col)), "[$,]", "")
-    t = F.regexp_replace(F.translate(F.trim(t), FULLWIDTH_DIGITS, "0123456789"), "_", "")
-    df = df.withColumn(p + "t", t)
-    tc = F.col(p + "t")
-    df = df.withColumns({
-        p + "matched": tc.rlike(NUMBER_PATTERN),
-        p + "sign": F.regexp_extract(tc, NUMBER_PATTERN, 1),
-        p + "int": F.regexp_extract(tc, NUMBER_PATTERN, 2),
-        p + "frac": F.concat(F.regexp_extract(tc, NUMBER_PATTERN, 3),
-                             F.regexp_extract(tc, NUMBER_PATTERN, 4)),
-        p + "exp": F.regexp_extract(tc, NUMBER_PATTERN, 5),
-    })
-    exp_abs = F.regexp_replace(F.col(p + "exp"), "^[+-]?0*", "")
-    digits = F.concat(F.col(p + "int"), F.col(p + "frac"))
-    df = df.withColumns({
-        p + "exp_neg": F.col(p + "exp").startswith("-"),
-        p + "exp_huge": F.length(exp_abs) > 9,
-        p + "exp_abs": F.when((F.length(exp_abs) > 9) | (exp_abs == ""), F.lit(0))
-                        .otherwise(exp_abs.try_cast("int")),
-        p + "digits": digits,
-        p + "sig": F.regexp_replace(digits, "^0+", ""),
-    })
-    exponent = F.when(F.col(p + "exp_neg"), -F.col(p + "exp_abs")).otherwise(F.col(p + "exp_abs"))
-    sig = F.col(p + "sig")
-    df = df.withColumns({
-        p + "zero": sig == "",
-        # significant digits that stand left of the point once x100 is applied
-        p + "int_len": F.length(F.col(p + "int")) + exponent + F.lit(2)
-                       - (F.length(F.col(p + "digits")) - F.length(sig)),
-        p + "last_exp": exponent - F.length(F.col(p + "frac")) + F.lit(2),
-    })
-    int_len = F.col(p + "int_len")
-    head_len = F.least(F.greatest(int_len, F.lit(0)), F.lit(20))
-    df = df.withColumns({
-        p + "head": F.when(int_len <= 0, F.lit("0")).otherwise(
-            F.rpad(F.substring(sig, F.lit(1), head_len), head_len, F.lit("0"))),
-        p + "dropped": F.when(int_len < 0, sig).otherwise(
-            F.substring(sig, F.greatest(int_len, F.lit(0)) + 1, F.lit(1 << 30))),
-    })
-    head, dropped, zero = F.col(p + "head"), F.col(p + "dropped"), F.col(p + "zero")
-    round_up = (int_len >= 0) & F.coalesce(F.left(dropped, F.lit(1)) >= F.lit("5"), F.lit(False))
-    rest_nonzero = F.regexp_replace(dropped, "0", "") != ""
-    huge, neg_exp = F.col(p + "exp_huge"), F.col(p + "exp_neg")
-    too_large = (~zero) & (
-        (huge & ~neg_exp)
-        | (int_len > 19)
-        | ((int_len == 19) & ((head > F.lit(MAX_CENTS_TEXT))
-                              | ((head == F.lit(MAX_CENTS_TEXT)) & rest_nonzero)))
-    )
-    underflow = (~zero) & ((huge & neg_exp) | (F.col(p + "last_exp") < TINY_EXPONENT))
-    negative = (F.col(p + "sign") == "-") & ~zero
-    status = (
-        F.when(~F.col(p + "matched"), F.lit(SALARY_BAD))
-        .when(negative, F.lit(SALARY_BAD))
-        .when(too_large, F.lit(SALARY_TOO_LARGE))
-        .when(underflow, F.lit(SALARY_BAD))
-        .otherwise(F.lit(SALARY_OK))
-    )
-    cents = F.when(zero, F.lit(0).cast("bigint")).otherwise(
-        head.try_cast("bigint") + F.when(round_up, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-    df = df.withColumn(p + "status", status)
-    df = df.withColumn(out_col, F.struct(
-        F.col(p + "status").alias("status"),
-        F.when(F.col(p + "status") == SALARY_OK, cents).alias("cents")))
-    return df.drop(*[c for c in df.columns if c.startswith(p)])
+    pat = sql.lit(NUMBER_PATTERN)
+    cleaned = f"regexp_replace({sql.normalize_text('`' + text_col + '`')}, '[$,]', '')"
+    stages = [
+        [f"regexp_replace(translate(trim({cleaned}), {sql.lit(FULLWIDTH_DIGITS)}, '0123456789'), '_', '') as __m_t"],
+        [f"__m_t rlike {pat} as __m_ok", f"regexp_extract(__m_t, {pat}, 1) as __m_sign",
+         f"regexp_extract(__m_t, {pat}, 2) as __m_int",
+         f"concat(regexp_extract(__m_t, {pat}, 3), regexp_extract(__m_t, {pat}, 4)) as __m_frac",
+         f"regexp_extract(__m_t, {pat}, 5) as __m_exp"],
+        ["startswith(__m_exp, '-') as __m_neg", "regexp_replace(__m_exp, '^[+-]?0*', '') as __m_etext",
+         "concat(__m_int, __m_frac) as __m_digits"],
+        ["length(__m_etext) > 9 as __m_huge",
+         "(case when length(__m_etext) > 9 or __m_etext = '' then 0 else cast(__m_etext as int) end)"
+         " * (case when __m_neg then -1 else 1 end) as __m_e",
+         "regexp_replace(__m_digits, '^0+', '') as __m_sig"],
+        ["__m_sig = '' as __m_zero",
+         # significant digits that stand left of the point once x100 is applied
+         "length(__m_int) + __m_e + 2 - (length(__m_digits) - length(__m_sig)) as __m_len",
+         "__m_e - length(__m_frac) + 2 as __m_last"],
+        ["case when __m_len <= 0 then '0' else rpad(substring(__m_sig, 1, least(__m_len, 20)), "
+         "least(__m_len, 20), '0') end as __m_head",
+         "case when __m_len < 0 then __m_sig else substring(__m_sig, greatest(__m_len, 0) + 1) end as __m_drop"],
+        [f"""case when not __m_ok then '{SALARY_BAD}'
+                  when __m_sign = '-' and not __m_zero then '{SALARY_BAD}'
+                  when not __m_zero and ((__m_huge and not __m_neg) or __m_len > 19
+                       or (__m_len = 19 and (__m_head > '{MAX_CENTS_TEXT}'
+                           or (__m_head = '{MAX_CENTS_TEXT}' and regexp_replace(__m_drop, '0', '') != ''))))
+                       then '{SALARY_TOO_LARGE}'
+                  when not __m_zero and ((__m_huge and __m_neg) or __m_last < {TINY_EXPONENT})
+                       then '{SALARY_BAD}'
+                  else '{SALARY_OK}' end as __m_status""",
+         "case when __m_zero then 0L else try_cast(__m_head as bigint) + case when __m_len >= 0 "
+         "and coalesce(left(__m_drop, 1) >= '5', false) then 1L else 0L end end as __m_cents"],
+    ]
+    for exprs in stages:
+        df = df.selectExpr("*", *exprs)
+    df = df.selectExpr("*", f"named_struct('status', __m_status, 'cents', case when __m_status = "
+                            f"'{SALARY_OK}' then __m_cents end) as `{out_col}`")
+    return df.drop(*[c for c in df.columns if c.startswith("__m_")])
 
 
 def _padded(c: Column) -> Column:

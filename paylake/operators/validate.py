@@ -8,33 +8,34 @@ failing check in a fixed order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.identity import content_key
-from ..functions.money import SALARY_OK, with_parsed_cents
-from ..functions.text import normalize_text
+from ..functions import sqlexpr as sql
+from ..functions.identity import content_key_sql
+from ..functions.money import with_parsed_cents
 from ..session import checkpoint_dir
+from ..tables import spread
 from ..sources.csv_landing import csv_file_checks, csv_raw_fields, header_positions
 from ..sources.datastore import api_page_checks, api_raw_fields, api_records
 
 # Rejection reasons, in the order they are checked.
 REASONS = ("not_object", "bad_year", "bad_text", "float_salary", "bad_salary", "salary_too_large",
            "missing_first_name", "missing_last_name", "missing_employer")
-_SCALAR_KINDS = ("string", "int", "float")
-_NON_FINITE = ("NaN", "Infinity", "-Infinity", "inf", "-inf", "nan")
+# Number texts that are not finite: a name or title holding one is refused.
+_NON_FINITE_SQL = "('NaN', 'Infinity', '-Infinity', 'inf', '-inf', 'nan')"
 
 VALID_COLUMNS = ["resource_id", "position", "first_name", "last_name", "job_title", "employer", "year",
                  "salary_cents", "content_key"]
 
 
-def _text(f: str) -> Column:
+def _text(f: str) -> str:
     """Normalized text of a scalar field; '' when absent."""
-    return F.when(F.col("k_" + f).isin(*_SCALAR_KINDS), normalize_text(F.col("t_" + f))).otherwise(F.lit(""))
+    return f"case when k_{f} in ('string', 'int', 'float') then {sql.normalize_text('t_' + f)} else '' end"
 
 
-def _not_scalar(f: str) -> Column:
-    return F.coalesce(F.col("k_" + f).isin("bool", "container", "other"), F.lit(False))
+def _not_scalar(f: str) -> str:
+    return f"coalesce(k_{f} in ('bool', 'container', 'other'), false)"
 
 
 def raw_rows(csv_files: DataFrame, csv_rows: DataFrame, api_pages: DataFrame,
@@ -45,7 +46,7 @@ def raw_rows(csv_files: DataFrame, csv_rows: DataFrame, api_pages: DataFrame,
     ok_files = header_positions(csv_files).join(
         csv_checks.where(F.col("ok")).select("resource_id"), "resource_id")
     csv = csv_raw_fields(ok_files, csv_rows)
-    api = api_raw_fields(api_records(api_pages, page_checks))
+    api = api_raw_fields(spread(api_records(api_pages, page_checks), api_pages))
     return csv.unionByName(api)
 
 
@@ -58,36 +59,28 @@ def judge(raw: DataFrame, stage: bool = True) -> DataFrame:
     projection out of every later plan and lets both consumers read one
     materialized copy.
     """
-    df = raw.select(
-        "resource_id", "position", "not_object",
-        *[_text(f).alias(f) for f in ("first_name", "last_name", "job_title", "employer")],
-        _text("year").alias("__year"),
-        F.when(F.col("k_salary").isin("string", "int"), F.col("t_salary")).alias("__salary"),
-        F.col("k_salary").alias("__salary_kind"),
-        _not_scalar("year").alias("__year_not_scalar"),
-        *[(_not_scalar(f) | F.coalesce((F.col("k_" + f) == "float") & F.col("t_" + f).isin(*_NON_FINITE),
-                                       F.lit(False))).alias("__bad_" + f)
-          for f in ("first_name", "last_name", "job_title", "employer")])
+    names = ("first_name", "last_name", "job_title", "employer")
+    bad_text = " or ".join(f"{_not_scalar(f)} or coalesce(k_{f} = 'float' and t_{f} in {_NON_FINITE_SQL}, false)"
+                           for f in names)
+    df = raw.selectExpr(
+        "resource_id", "position", "not_object", *[f"{_text(f)} as {f}" for f in names],
+        f"{_text('year')} as __year", "case when k_salary in ('string', 'int') then t_salary end as __salary",
+        "k_salary as __salary_kind", f"{_not_scalar('year')} as __year_not_scalar", f"({bad_text}) as __bad_text")
     df = with_parsed_cents(df, "__salary", "__money")
-    bad_text = (F.col("__bad_first_name") | F.col("__bad_last_name") | F.col("__bad_job_title")
-                | F.col("__bad_employer"))
-    kind = F.col("__salary_kind")
-    reason = (F.when(F.col("not_object"), F.lit("not_object"))
-              .when(F.col("__year_not_scalar") | ~F.col("__year").rlike("^[0-9]{4}$"), F.lit("bad_year"))
-              .when(bad_text, F.lit("bad_text"))
-              .when(F.coalesce(kind == "float", F.lit(False)), F.lit("float_salary"))
-              .when(kind.isNull() | kind.isin("bool", "container", "other"), F.lit("bad_salary"))
-              .when(F.col("__money.status") != SALARY_OK, F.col("__money.status"))
-              .when(F.col("first_name") == "", F.lit("missing_first_name"))
-              .when(F.col("last_name") == "", F.lit("missing_last_name"))
-              .when(F.col("employer") == "", F.lit("missing_employer")))
-    df = df.withColumns({
-        "reason": reason,
-        "year": F.when(F.col("__year").rlike("^[0-9]{4}$"), F.col("__year").cast("int")),
-        "salary_cents": F.col("__money.cents"),
-    })
-    df = df.withColumn("content_key", F.when(F.col("reason").isNull(), content_key(
-        "first_name", "last_name", "job_title", "employer", "year", "salary_cents")))
+    reason = """case when not_object then 'not_object'
+        when __year_not_scalar or not __year rlike '^[0-9]{4}$' then 'bad_year'
+        when __bad_text then 'bad_text'
+        when coalesce(__salary_kind = 'float', false) then 'float_salary'
+        when __salary_kind is null or __salary_kind in ('bool', 'container', 'other') then 'bad_salary'
+        when __money.status != 'ok' then __money.status
+        when first_name = '' then 'missing_first_name'
+        when last_name = '' then 'missing_last_name'
+        when employer = '' then 'missing_employer' end"""
+    df = df.selectExpr("*", f"{reason} as reason",
+                       "case when __year rlike '^[0-9]{4}$' then cast(__year as int) end as year",
+                       "__money.cents as salary_cents")
+    key = content_key_sql("first_name", "last_name", "job_title", "employer", "year", "salary_cents")
+    df = df.selectExpr("*", f"case when reason is null then {key} end as content_key")
     out = df.select("resource_id", "position", "first_name", "last_name", "job_title", "employer", "year",
                     "salary_cents", "content_key", "reason")
     if stage:

@@ -9,10 +9,11 @@ ragged line fails the file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import is_blank, normalize_label
+from ..functions import sqlexpr as sql
+from ..tables import spread
 
 # Disclosure fields and the header labels that mean them, in preference order.
 FIELD_ALIASES = {
@@ -27,23 +28,18 @@ FIELDS = tuple(FIELD_ALIASES)
 REQUIRED_FIELDS = ("first_name", "last_name", "employer", "year", "salary")
 
 
-def _labels(header: Column) -> Column:
-    return F.transform(header, lambda x: normalize_label(x))
-
-
-def alias_positions(labels: Column, field: str) -> Column:
+def _positions_sql(field: str) -> str:
     """0-based positions of labels that are aliases of field, in alias order."""
-    parts = [F.filter(F.transform(labels, lambda x, i: F.when(x == alias, i)), lambda p: p.isNotNull())
+    parts = [f"filter(transform(labels, (x, i) -> case when x = {sql.lit(alias)} then i end), p -> p is not null)"
              for alias in FIELD_ALIASES[field]]
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
+    return parts[0] if len(parts) == 1 else "concat(" + ", ".join(parts) + ")"
 
 
 def header_positions(csv_files: DataFrame) -> DataFrame:
     """Per file with a header: its label count and one position array per field."""
-    files = csv_files.where(F.col("header").isNotNull()).select(
-        "resource_id", F.size("header").alias("width"), _labels(F.col("header")).alias("labels"))
-    return files.select("resource_id", "width", "labels",
-                        *[alias_positions(F.col("labels"), f).alias(f) for f in FIELDS])
+    files = csv_files.where(F.col("header").isNotNull()).selectExpr(
+        "resource_id", "size(header) as width", f"transform(header, x -> {sql.normalize_label('x')}) as labels")
+    return files.selectExpr("resource_id", "width", "labels", *[f"{_positions_sql(f)} as {f}" for f in FIELDS])
 
 
 def csv_header_map(csv_files: DataFrame) -> DataFrame:
@@ -84,23 +80,23 @@ def csv_file_checks(csv_files: DataFrame, csv_rows: DataFrame) -> DataFrame:
                            "data_rows")
 
 
-def _first_nonblank(cells: Column, positions: Column) -> Column:
-    values = F.transform(positions, lambda p: F.get(cells, p))
-    return F.get(F.filter(values, lambda v: ~is_blank(v)), 0)
-
-
-def csv_raw_fields(ok_files: DataFrame, csv_rows: DataFrame) -> DataFrame:
+def csv_raw_fields(ok_files: DataFrame, csv_rows: DataFrame, spread_small: bool = True) -> DataFrame:
     """Raw field values of every line of the given files.
 
     ok_files has resource_id and one position array per field (from
     ``header_positions``).  A field's value is the first alias cell that is
     not blank: t_<field> is that text and k_<field> is 'string', both null
-    when no alias holds a value.
+    when no alias holds a value.  With spread_small, lines of a small
+    landing (fewer file splits than cores) are spread over the cores before
+    the per-line work.
     """
     joined = csv_rows.join(ok_files.select("resource_id", *FIELDS), "resource_id")
-    texts = joined.select("resource_id", F.col("line_no").cast("bigint").alias("position"),
-                          *[_first_nonblank(F.col("cells"), F.col(f)).alias("t_" + f) for f in FIELDS])
+    if spread_small:
+        joined = spread(joined, csv_rows)
+    texts = joined.selectExpr("resource_id", "cast(line_no as bigint) as position", *[
+        f"get(filter(transform({f}, p -> get(cells, p)), v -> not {sql.is_blank('v')}), 0) as t_{f}"
+        for f in FIELDS])
     cols = []
     for f in FIELDS:
-        cols += [F.when(F.col("t_" + f).isNotNull(), F.lit("string")).alias("k_" + f), F.col("t_" + f)]
-    return texts.select("resource_id", "position", F.lit(False).alias("not_object"), *cols)
+        cols += [f"case when t_{f} is not null then 'string' end as k_{f}", f"t_{f}"]
+    return texts.selectExpr("resource_id", "position", "false as not_object", *cols)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.identity import lower_hex_escapes
-from ..functions.text import WHITESPACE_CLASS, is_blank, normalize_label
+from ..functions import sqlexpr as sql
+from ..functions.text import WHITESPACE_CLASS
 from .csv_landing import FIELD_ALIASES, FIELDS
 
 _RECORDS_SCHEMA = "struct<result: struct<records: array<string>>>"
@@ -129,10 +130,6 @@ def resource_versions(api_versions: DataFrame) -> DataFrame:
     return parsed.select("resource_id", ok.alias("ok"), version.alias("version"))
 
 
-def _key_is(alias: str):
-    return lambda x: x["k"] == F.lit(alias)
-
-
 def api_raw_fields(records: DataFrame) -> DataFrame:
     """Raw typed field values of every datastore record.
 
@@ -143,47 +140,41 @@ def api_raw_fields(records: DataFrame) -> DataFrame:
     both null when absent; not_object marks records that are not objects.
     The work is staged in projections so each value is parsed once.
     """
-    m = F.from_json("record", "map<string,variant>")
-    parsed = records.select("resource_id", "position", m.alias("m"))
-    entries = F.transform(F.map_entries("m"),
-                          lambda e: F.struct(normalize_label(e["key"]).alias("k"), e["value"].alias("v")))
-    parsed = parsed.select("resource_id", "position", F.col("m").isNull().alias("not_object"),
-                           entries.alias("e"))
-    options = {}
-    for f in FIELDS:
-        for i, alias in enumerate(FIELD_ALIASES[f]):
-            last = F.try_element_at(F.filter("e", _key_is(alias)), F.lit(-1))
-            options[f"o_{f}_{i}"] = last["v"]
-    staged = parsed.select("resource_id", "position", "not_object",
-                           *[c.alias(name) for name, c in options.items()])
-    types = {f"ty_{name}": F.schema_of_variant(F.col(name)) for name in options}
-    texts = {f"tx_{name}": F.try_variant_get(F.col(name), "$", "string") for name in options}
-    staged = staged.select("*", *[c.alias(n) for n, c in {**types, **texts}.items()])
+    df = records.selectExpr("resource_id", "position", "from_json(record, 'map<string,variant>') as m")
+    df = df.selectExpr(
+        "resource_id", "position", "m is null as not_object",
+        f"transform(map_entries(m), x -> named_struct('k', {sql.normalize_label('x.key')}, 'v', x.value)) as e")
+    options = {f: [f"o_{f}_{i}" for i in range(len(FIELD_ALIASES[f]))] for f in FIELDS}
+    df = df.selectExpr("resource_id", "position", "not_object", *[
+        f"try_element_at(filter(e, x -> x.k = {sql.lit(alias)}), -1).v as o_{f}_{i}"
+        for f in FIELDS for i, alias in enumerate(FIELD_ALIASES[f])])
+    names = [n for f in FIELDS for n in options[f]]
+    df = df.selectExpr("*", *[f"schema_of_variant({n}) as ty_{n}" for n in names],
+                       *[f"try_variant_get({n}, '$', 'string') as tx_{n}" for n in names])
+
+    def present(n: str) -> str:
+        return f"({n} is not null and ty_{n} != 'VOID' and not (ty_{n} = 'STRING' and {sql.is_blank('tx_' + n)}))"
+
     chosen = []
     for f in FIELDS:
-        names = [f"o_{f}_{i}" for i in range(len(FIELD_ALIASES[f]))]
-
-        def present(n):
-            t, x = F.col("ty_" + n), F.col("tx_" + n)
-            return F.col(n).isNotNull() & (t != "VOID") & ~((t == "STRING") & is_blank(x))
-
-        chosen.append(F.coalesce(*[F.when(present(n), F.col("ty_" + n)) for n in names]).alias("ty_" + f))
-        chosen.append(F.coalesce(*[F.when(present(n), F.col("tx_" + n)) for n in names]).alias("tx_" + f))
-    picked = staged.select("resource_id", "position", "not_object", *chosen)
+        chosen.append("coalesce(" + ", ".join(f"case when {present(n)} then ty_{n} end" for n in options[f])
+                      + f") as ty_{f}")
+        chosen.append("coalesce(" + ", ".join(f"case when {present(n)} then tx_{n} end" for n in options[f])
+                      + f") as tx_{f}")
+    df = df.selectExpr("resource_id", "position", "not_object", *chosen)
+    decimal = r"'^DECIMAL\\((\\d+),(\\d+)\\)$'"
     out = []
     for f in FIELDS:
-        t, x = F.col("ty_" + f), F.col("tx_" + f)
-        precision = F.regexp_extract(t, r"^DECIMAL\((\d+),(\d+)\)$", 1).try_cast("int")
-        scale = F.regexp_extract(t, r"^DECIMAL\((\d+),(\d+)\)$", 2).try_cast("int")
-        whole_decimal = t.startswith("DECIMAL") & (scale == 0)
-        kind = (F.when(t == "STRING", F.lit("string"))
-                .when(t == "BOOLEAN", F.lit("bool"))
-                .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit("container"))
-                .when(t.isin(*_INT_TYPES), F.lit("int"))
-                .when(whole_decimal & (precision > 18), F.lit("int"))
-                .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("float"))
-                .when(t.isNotNull(), F.lit("other")))
+        t, x = f"ty_{f}", f"tx_{f}"
+        precision = f"try_cast(regexp_extract({t}, {decimal}, 1) as int)"
+        scale = f"try_cast(regexp_extract({t}, {decimal}, 2) as int)"
+        whole = f"(startswith({t}, 'DECIMAL') and {scale} = 0)"
+        ints = ", ".join(f"'{i}'" for i in _INT_TYPES)
+        out.append(f"""case when {t} = 'STRING' then 'string' when {t} = 'BOOLEAN' then 'bool'
+            when startswith({t}, 'OBJECT') or startswith({t}, 'ARRAY') then 'container'
+            when {t} in ({ints}) then 'int' when {whole} and {precision} > 18 then 'int'
+            when startswith({t}, 'DECIMAL') or {t} in ('DOUBLE', 'FLOAT') then 'float'
+            when {t} is not null then 'other' end as k_{f}""")
         # a JSON float without fraction digits ('2019.0') reads back as a whole decimal
-        text = F.when(whole_decimal & (precision <= 18), F.concat(x, F.lit(".0"))).otherwise(x)
-        out += [kind.alias("k_" + f), text.alias("t_" + f)]
-    return picked.select("resource_id", "position", "not_object", *out)
+        out.append(f"case when {whole} and {precision} <= 18 then concat({x}, '.0') else {x} end as t_{f}")
+    return df.selectExpr("resource_id", "position", "not_object", *out)
