@@ -122,3 +122,40 @@ def test_rate_audit_stream_equals_batch_across_restarts(spark, sf001, tmp_path):
     batch = {r.request_id: (r.allowed, r.wait_seconds) for r in ratelimit.rate_audit(reqs).collect()}
     assert len(got) == len(batch) == len(rows)
     assert got == batch
+
+
+def test_hot_client_spanning_partitions_matches_plain_loop(spark):
+    import random
+    rng = random.Random(3)
+    base = dt.datetime(2025, 1, 1)
+    rows, now = [], 0.0
+    for rid in range(1, 4001):
+        now += rng.choice([0.0, 0.2, 0.5, 1.0, 3.0, 30.0, 200.0])
+        # made-up client keys: one client sends almost everything
+        client = "hot" if rng.random() < 0.95 else f"c{rng.randint(1, 40)}"
+        jitter = -rng.random() * 5 if rng.random() < 0.02 else 0.0  # a late row: clock goes back
+        rows.append((rid, client, "/api/years", base + dt.timedelta(seconds=now + jitter)))
+    reqs = spark.createDataFrame(rows, "request_id long, client_key string, route string, ts timestamp")
+    plain = [(r.request_id, r.client_key, r.s) for r in
+             reqs.select("request_id", "client_key", (F.unix_micros("ts") / 1_000_000).alias("s")).collect()]
+    for capacity, refill in ((3.0, 0.5), (60.0, 1.0)):
+        got = {r.request_id: (r.allowed, None if r.wait_seconds is None else round(r.wait_seconds, 6))
+               for r in ratelimit.rate_audit(reqs, capacity, refill).collect()}
+        assert got == python_bucket(plain, capacity, refill)
+
+
+def test_piecewise_bucket_map_agrees_with_direct_replay():
+    import random
+    rng = random.Random(11)
+    cap = 5.0
+    gains = [rng.choice([0.0, 0.3, 0.7, 1.0, 2.5, 9.0]) for _ in range(300)]
+    pieces = [[0.0, cap, 1, 0.0]]
+    for g in gains:
+        pieces = ratelimit.step_pieces(pieces, g, cap)
+    assert len(pieces) <= 4 * cap + 4
+    for x in [0.0, 0.25, 0.999, 1.0, 2.5, 4.75, 5.0]:
+        tokens = x
+        for g in gains:
+            tokens = min(cap, tokens + g)
+            tokens = tokens - 1 if tokens >= 1 else tokens
+        assert abs(ratelimit.apply_pieces(pieces, x) - tokens) < 1e-9
