@@ -11,6 +11,7 @@ from the seed folder (the tables as they were handed over).
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +49,50 @@ class Lake:
         latest = log.groupBy("table_name").agg(F.max_by("path", "seq").alias("path"))
         return {r["table_name"]: r["path"] for r in latest.collect()}
 
-    def read(self, table: str, snapshot: dict[str, str] | None = None) -> DataFrame:
-        snap = self.snapshot() if snapshot is None else snapshot
-        if table in snap:
-            return self.spark.read.parquet(snap[table])
+    def _seed_path(self, table: str) -> str:
         if self.seed is None:
             raise FileNotFoundError(f"table {table} has no committed version")
-        return self.spark.read.parquet(table_path(self.seed, table))
+        return table_path(self.seed, table)
+
+    def read(self, table: str, snapshot: dict[str, str] | None = None) -> DataFrame:
+        snap = self.snapshot() if snapshot is None else snapshot
+        entry = snap.get(table)
+        if entry is None:
+            return self.spark.read.parquet(self._seed_path(table))
+        if not entry.startswith("{"):
+            return self.spark.read.parquet(entry)
+        manifest = json.loads(entry)
+        col, parts = manifest["column"], manifest["parts"]
+        base = self.spark.read.parquet(manifest["base"])
+        columns = base.columns
+        out = base.where(~F.col(col).isin([int(v) for v in parts])) if parts else base
+        by_dir: dict[str, list[int]] = {}
+        for value, folder in parts.items():
+            by_dir.setdefault(folder, []).append(int(value))
+        for folder, values in sorted(by_dir.items()):
+            piece = self.spark.read.parquet(folder).where(F.col(col).isin(values))
+            out = out.unionByName(piece.select(*columns))
+        return out
+
+    def write_parts(self, table: str, df: DataFrame, column: str, values: list[int],
+                    snapshot: dict[str, str] | None = None) -> str:
+        """Write only the given partitions of a table; returns its new manifest.
+
+        The table's other partitions keep their current files: the manifest
+        names, per partition value, the folder holding it, on top of a base
+        version for the values never rewritten.
+        """
+        snap = self.snapshot() if snapshot is None else snapshot
+        entry = snap.get(table)
+        if entry is not None and entry.startswith("{"):
+            manifest = json.loads(entry)
+        else:
+            manifest = {"column": column, "base": entry or self._seed_path(table), "parts": {}}
+        if values:
+            folder = self.write(table, df.where(F.col(column).isin(values)), partition_by=[column])
+            for v in values:
+                manifest["parts"][str(v)] = folder
+        return json.dumps(manifest, sort_keys=True)
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new, not yet visible version of a table; returns its folder."""
