@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import title_key
+from ..session import checkpoint_dir
 from .guards import check_limit
 from .sql_text import title_key_sql
 
@@ -53,11 +54,20 @@ def chart_titles(records: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def title_groups_by_year(records: DataFrame) -> DataFrame:
-    """Appearances of each non-blank title group per year, with its overall label."""
-    per_year = records.groupBy("job_title", "year").agg(F.count(F.lit(1)).alias("n"))
-    keys = title_key_map(records).where(F.col("title_key") != "")
-    labels = title_groups(records).select("title_key", "label")
-    joined = per_year.join(keys.select("job_title", "title_key"), "job_title")
+    """Appearances of each non-blank title group per year, with its overall label.
+
+    One aggregation per (spelling, year) feeds everything: the spelling
+    totals, the group keys, the labels and the per-year sums.  It is small
+    (spellings x years) and checkpointed, so the records are scanned once.
+    """
+    checkpoint_dir(records.sparkSession)
+    per_year = records.groupBy("job_title", "year").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    spellings = per_year.groupBy("job_title").agg(F.sum("n").alias("rows"))
+    keyed = spellings.select("job_title", title_key("job_title").alias("title_key"), "rows").where(
+        F.col("title_key") != "")
+    labels = keyed.groupBy("title_key").agg(
+        F.min_by("job_title", F.struct((-F.col("rows")).alias("n"), F.col("job_title"))).alias("label"))
+    joined = per_year.join(keyed.select("job_title", "title_key"), "job_title")
     agg = joined.groupBy("title_key", "year").agg(F.sum("n").cast("bigint").alias("appearances"))
     return agg.join(labels, "title_key").select(
         "title_key", F.col("year").cast("int").alias("year"), "label", "appearances")
