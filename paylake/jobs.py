@@ -100,6 +100,10 @@ def salary_quantiles_by_year(spark, tables_dir):
     return records.salary_quantiles_by_year(_records(spark, tables_dir))
 
 
+def salary_bands_by_year(spark, tables_dir):
+    return records.salary_bands_by_year(_records(spark, tables_dir))
+
+
 def content_key_recheck(spark, tables_dir):
     return records.content_key_recheck(_records(spark, tables_dir))
 
@@ -166,6 +170,10 @@ def career_summary(spark, tables_dir):
     return people.career_summary(_records(spark, tables_dir))
 
 
+def correction_suspects(spark, tables_dir):
+    return people.correction_suspects(_records(spark, tables_dir))
+
+
 def career_links(spark, tables_dir):
     return people.career_links(_records(spark, tables_dir))
 

@@ -198,6 +198,29 @@ def career_links(records: DataFrame) -> DataFrame:
     return labelled.join(size, "career_id").select("record_id", "career_id", "career_size", "span_years")
 
 
+def correction_suspects(records: DataFrame, max_cents: int = 1) -> DataFrame:
+    """Records that look like a republished correction of another record.
+
+    Two records of the same folded full name, employer (any case) and year
+    whose salaries differ by at most max_cents are listed as a pair, once,
+    with the smaller record id first.  Only neighbours in salary order are
+    compared (a window per group), so no group emits all its pairs; a chain
+    of near-equal salaries gives one pair per neighbour.
+    """
+    keyed = with_name_keys(records).withColumn("employer_key", F.lower("employer"))
+    group = ["first_key", "last_key", "employer_key", "year"]
+    w = Window.partitionBy(*group).orderBy("salary_cents", "record_id")
+    paired = keyed.select(*group, "record_id", "salary_cents",
+                          F.lag("record_id").over(w).alias("prev_id"),
+                          F.lag("salary_cents").over(w).alias("prev_cents"))
+    near = paired.where(F.col("prev_id").isNotNull()
+                        & (F.col("salary_cents") - F.col("prev_cents") <= max_cents))
+    return near.select(F.least("record_id", "prev_id").alias("record_id"),
+                       F.greatest("record_id", "prev_id").alias("other_record_id"),
+                       F.col("year").cast("int").alias("year"),
+                       (F.col("salary_cents") - F.col("prev_cents")).alias("difference_cents"))
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 _PEAKS_SQL = f"""
 with keyed as (

@@ -182,6 +182,16 @@ def content_key_recheck(records: DataFrame) -> DataFrame:
             .where(~F.col("stored_key").eqNullSafe(F.col("computed_key"))))
 
 
+def salary_bands_by_year(records: DataFrame, band_cents: int = 1_000_000) -> DataFrame:
+    """Headcount per year in salary bands of band_cents (default $10,000), for histograms."""
+    if band_cents <= 0:
+        raise ValueError("band width must be positive")
+    low = (F.floor(F.col("salary_cents") / F.lit(band_cents)) * band_cents).cast("bigint")
+    agg = records.groupBy("year", low.alias("band_low_cents")).agg(F.count(F.lit(1)).alias("people"))
+    return agg.select(F.col("year").cast("int").alias("year"), "band_low_cents",
+                      (F.col("band_low_cents") + band_cents - 1).alias("band_high_cents"), "people")
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 COUNT_RECORDS_SQL = "select count(*) as records from salary_records"
 
@@ -266,3 +276,9 @@ APPROX_PEOPLE_BY_YEAR_SQL = f"""
 select year, count(distinct ({fold_sql('first_name')}, {fold_sql('last_name')})) as approx_people
 from salary_records group by year
 """
+
+SALARY_BANDS_BY_YEAR_SQL = """
+select year, (salary_cents // 1000000) * 1000000 as band_low_cents,
+       (salary_cents // 1000000) * 1000000 + 999999 as band_high_cents, count(*) as people
+from salary_records group by all
+"""

@@ -20,6 +20,7 @@ ORACLE_SQL = {
     "top_salaries_by_year": records.TOP_SALARIES_BY_YEAR_SQL,
     "top_earners": records.TOP_EARNERS_SQL,
     "find_employers": records.FIND_EMPLOYERS_SQL,
+    "salary_bands_by_year": records.SALARY_BANDS_BY_YEAR_SQL,
     "title_key_map": titles.TITLE_KEY_MAP_SQL,
     "top_job_titles": titles.TOP_JOB_TITLES_SQL,
     "heavy_title_groups": titles.HEAVY_TITLE_GROUPS_SQL,

@@ -155,3 +155,21 @@ def test_shard_sizes_cover_every_record(spark, sf001):
     measured = {r.shard: r.bytes for r in sizes.collect()}
     assert rendered == measured
     assert sum(r.records for r in sizes.collect()) == recs.count()
+
+
+def test_correction_suspects_match_brute_force(spark, sf001):
+    recs = Tables(spark, sf001).salary_records
+    rows = people.with_name_keys(recs).select("record_id", "first_key", "last_key", "employer", "year",
+                                              "salary_cents").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.first_key, r.last_key, r.employer.lower(), r.year)].append((r.salary_cents, r.record_id))
+    expected = set()
+    for members in groups.values():
+        members.sort()
+        for (c0, i0), (c1, i1) in zip(members, members[1:]):
+            if c1 - c0 <= 1:
+                expected.add((min(i0, i1), max(i0, i1), c1 - c0))
+    got = {(r.record_id, r.other_record_id, r.difference_cents)
+           for r in people.correction_suspects(recs).collect()}
+    assert got == expected
