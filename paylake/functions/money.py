@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import sqlexpr as sql
-from .text import normalize_text
 
 # Largest cents value a signed 64-bit column holds (2^63 - 1), as text.
 MAX_CENTS_TEXT = "9223372036854775807"
