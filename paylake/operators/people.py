@@ -105,7 +105,9 @@ def search_hit_rate(records: DataFrame, queries: DataFrame) -> DataFrame:
     """Per UTC day: searches, unusable (no candidates), hits and misses."""
     usable = name_candidates(queries).select("query_id").distinct().withColumn("usable", F.lit(True))
     hits = _matches(records, queries).select("query_id").distinct().withColumn("hit", F.lit(True))
-    q = queries.select("query_id", F.to_date("asked_at").alias("day")) \
+    # the UTC calendar day, whatever the session time zone
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("asked_at") / 86_400_000_000).cast("int"))
+    q = queries.select("query_id", utc_day.alias("day")) \
         .join(usable, "query_id", "left").join(hits, "query_id", "left")
     agg = q.groupBy("day").agg(
         F.count(F.lit(1)).alias("searches"),
