@@ -126,6 +126,10 @@ def title_groups_by_year(spark, tables_dir):
     return titles.title_groups_by_year(_records(spark, tables_dir))
 
 
+def employer_title_mix(spark, tables_dir):
+    return titles.employer_title_mix(_records(spark, tables_dir))
+
+
 def heavy_title_groups(spark, tables_dir):
     return titles.heavy_title_groups(_records(spark, tables_dir), 100)
 

@@ -85,6 +85,22 @@ def heavy_title_groups(records: DataFrame, k: int = 100) -> DataFrame:
             .limit(k).select("title_key", "appearances"))
 
 
+def employer_title_mix(records: DataFrame) -> DataFrame:
+    """Per exact employer and year, each non-blank title group's records and share.
+
+    Rows are counted per (employer, year, spelling) first, so the title key
+    is computed once per group of rows rather than per record.
+    """
+    per = records.groupBy("employer", "year", "job_title").agg(F.count(F.lit(1)).alias("n"))
+    keyed = per.select("employer", "year", title_key("job_title").alias("title_key"), "n")
+    groups = keyed.where(F.col("title_key") != "").groupBy("employer", "year", "title_key").agg(
+        F.sum("n").cast("bigint").alias("records"))
+    totals = keyed.groupBy("employer", "year").agg(F.sum("n").alias("total"))
+    return groups.join(totals, ["employer", "year"]).select(
+        "employer", F.col("year").cast("int").alias("year"), "title_key", "records",
+        (F.col("records") / F.col("total")).cast("double").alias("share"))
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 TITLE_KEY_MAP_SQL = f"""
 select job_title, {title_key_sql('job_title')} as title_key, count(*) as rows
@@ -122,3 +138,11 @@ TITLE_GROUPS_BY_YEAR_SQL = _GROUPS_SQL + f"""
   where title_key <> '' group by title_key, year)
 select per.title_key, per.year, groups.label, per.appearances from per join groups using (title_key)
 """
+
+EMPLOYER_TITLE_MIX_SQL = f"""
+with keyed as (select employer, year, {title_key_sql('job_title')} as title_key from salary_records),
+totals as (select employer, year, count(*) as total from keyed group by employer, year)
+select employer, year, title_key, count(*) as records, count(*) / any_value(total) as share
+from keyed join totals using (employer, year)
+where title_key <> '' group by employer, year, title_key
+"""

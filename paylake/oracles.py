@@ -26,6 +26,7 @@ ORACLE_SQL = {
     "heavy_title_groups": titles.HEAVY_TITLE_GROUPS_SQL,
     "chart_titles": titles.CHART_TITLES_SQL,
     "title_groups_by_year": titles.TITLE_GROUPS_BY_YEAR_SQL,
+    "employer_title_mix": titles.EMPLOYER_TITLE_MIX_SQL,
     "yearly_peak": people.YEARLY_PEAK_SQL,
     "salary_changes": people.SALARY_CHANGES_SQL,
     "person_history": people.PERSON_HISTORY_SQL,
