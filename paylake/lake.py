@@ -64,17 +64,18 @@ class Lake:
         manifest = json.loads(entry)
         col, parts = manifest["column"], manifest["parts"]
         base = self.spark.read.parquet(manifest["base"])
-        columns = base.columns
-        out = base.where(~F.col(col).isin([int(v) for v in parts])) if parts else base
-        by_dir: dict[str, list[int]] = {}
+        key = F.col(col).cast("string")
+        out = base.where(~key.isin(list(parts))) if parts else base
+        by_dir: dict[str, list[str]] = {}
         for value, folder in parts.items():
-            by_dir.setdefault(folder, []).append(int(value))
+            by_dir.setdefault(folder, []).append(value)
         for folder, values in sorted(by_dir.items()):
-            piece = self.spark.read.parquet(folder).where(F.col(col).isin(values))
-            out = out.unionByName(piece.select(*columns))
+            # the base schema fixes the partition column's type
+            piece = self.spark.read.schema(base.schema).parquet(folder).where(key.isin(values))
+            out = out.unionByName(piece.select(*base.columns))
         return out
 
-    def write_parts(self, table: str, df: DataFrame, column: str, values: list[int],
+    def write_parts(self, table: str, df: DataFrame, column: str, values: list,
                     snapshot: dict[str, str] | None = None) -> str:
         """Write only the given partitions of a table; returns its new manifest.
 
@@ -89,9 +90,10 @@ class Lake:
         else:
             manifest = {"column": column, "base": entry or self._seed_path(table), "parts": {}}
         if values:
-            folder = self.write(table, df.where(F.col(column).isin(values)), partition_by=[column])
-            for v in values:
-                manifest["parts"][str(v)] = folder
+            keys = [str(v) for v in values]
+            folder = self.write(table, df.where(F.col(column).cast("string").isin(keys)), partition_by=[column])
+            for v in keys:
+                manifest["parts"][v] = folder
         return json.dumps(manifest, sort_keys=True)
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:

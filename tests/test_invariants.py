@@ -173,3 +173,23 @@ def test_correction_suspects_match_brute_force(spark, sf001):
     got = {(r.record_id, r.other_record_id, r.difference_cents)
            for r in people.correction_suspects(recs).collect()}
     assert got == expected
+
+
+def test_partitioned_writes_keep_every_row(spark, sf0001, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), seed=sf0001)
+    t = Tables(spark, sf0001)
+    out = sync.run_sync(t, lake, jobs.landing_time(t), 300).collect()
+    inserted = sum(r.rows_inserted or 0 for r in out)
+    recs = lake.read("salary_records")
+    assert recs.count() == t.salary_records.count() + inserted
+    assert recs.select("content_key").distinct().count() == recs.count()
+    links = lake.read("record_sources")
+    keys = links.select("record_id", "resource_id")
+    assert keys.distinct().count() == keys.count()
+    assert t.record_sources.select("record_id", "resource_id").subtract(keys).count() == 0
+    staged = (jobs.validate_rows(spark, sf0001)
+              .join(spark.createDataFrame([(r.resource_id,) for r in out if r.status == "loaded"],
+                                          "resource_id string"), "resource_id")
+              .select("content_key", "resource_id").distinct())
+    linked = links.join(recs.select("record_id", "content_key"), "record_id").select("content_key", "resource_id")
+    assert staged.subtract(linked).count() == 0
