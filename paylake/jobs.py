@@ -13,7 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import audit, people, ratelimit, records, serving, titles
+from .lake import Lake
+from .operators import audit, catalog, merge, people, ratelimit, records, serving, titles, validate
+from .plans import publish, refresh, sync
+from .session import fresh_dir
+from .sources import csv_landing, datastore, links
+from .streaming import rate_audit_stream as ras
+from .streaming import sync_stream as ss
 from .tables import Tables
 
 
@@ -259,8 +265,6 @@ def rate_limit_report(spark, tables_dir):
 # --- landed sources and validation ------------------------------------------
 
 def _landing(spark, tables_dir):
-    from .sources import csv_landing, datastore
-    from .operators import validate
     t = Tables(spark, tables_dir)
     csv_checks = csv_landing.csv_file_checks(t.csv_files, t.csv_rows)
     page_checks = datastore.api_page_checks(t.api_pages)
@@ -269,50 +273,41 @@ def _landing(spark, tables_dir):
 
 
 def csv_file_checks(spark, tables_dir):
-    from .sources import csv_landing
     t = Tables(spark, tables_dir)
     return csv_landing.csv_file_checks(t.csv_files, t.csv_rows)
 
 
 def csv_header_map(spark, tables_dir):
-    from .sources import csv_landing
     return csv_landing.csv_header_map(Tables(spark, tables_dir).csv_files)
 
 
 def api_page_checks(spark, tables_dir):
-    from .sources import datastore
     return datastore.api_page_checks(Tables(spark, tables_dir).api_pages).drop("last_offset")
 
 
 def api_records(spark, tables_dir):
-    from .sources import datastore
     pages = Tables(spark, tables_dir).api_pages
     return datastore.api_records(pages, datastore.api_page_checks(pages))
 
 
 def content_fingerprints(spark, tables_dir):
-    from .sources import datastore
     pages = Tables(spark, tables_dir).api_pages
     return datastore.content_fingerprints(datastore.api_records(pages, datastore.api_page_checks(pages)))
 
 
 def resource_versions(spark, tables_dir):
-    from .sources import datastore
     return datastore.resource_versions(Tables(spark, tables_dir).api_versions)
 
 
 def validate_rows(spark, tables_dir):
-    from .operators import validate
     return validate.valid_rows(_landing(spark, tables_dir)[3])
 
 
 def rejected_rows(spark, tables_dir):
-    from .operators import validate
     return validate.rejected_rows(_landing(spark, tables_dir)[3])
 
 
 def rejection_summary(spark, tables_dir):
-    from .operators import validate
     _, csv_checks, page_checks, judged = _landing(spark, tables_dir)
     return validate.rejection_summary(judged, validate.resources_read(csv_checks, page_checks))
 
@@ -320,20 +315,16 @@ def rejection_summary(spark, tables_dir):
 # --- loads ------------------------------------------------------------------
 
 def _lake(spark, tables_dir, purpose):
-    from .lake import Lake
-    from .session import fresh_dir
     return Lake(spark, fresh_dir(spark, purpose), seed=tables_dir)
 
 
 def sync_batch(spark, tables_dir):
-    from .plans import sync
     lake = _lake(spark, tables_dir, "sync")
     t = Tables(spark, tables_dir)
     return sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake))
 
 
 def full_refresh(spark, tables_dir):
-    from .plans import sync
     lake = _lake(spark, tables_dir, "refresh")
     t = Tables(spark, tables_dir)
     out = sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake), full_refresh=True)
@@ -342,31 +333,26 @@ def full_refresh(spark, tables_dir):
 
 
 def _staged(spark, tables_dir):
-    from .operators import validate
     t, _, _, judged = _landing(spark, tables_dir)
     return t, validate.valid_rows(judged)
 
 
 def dedupe_staged(spark, tables_dir):
-    from .operators import merge
     _, valid = _staged(spark, tables_dir)
     return merge.dedupe_staged(valid)
 
 
 def load_counts(spark, tables_dir):
-    from .operators import merge
     t, valid = _staged(spark, tables_dir)
     return merge.load_counts(t.salary_records, valid)
 
 
 def merge_records(spark, tables_dir):
-    from .operators import merge
     t, valid = _staged(spark, tables_dir)
     return merge.merge_records(t.salary_records, valid, landing_time(t))
 
 
 def merge_sources(spark, tables_dir):
-    from .operators import merge
     t, valid = _staged(spark, tables_dir)
     as_of = landing_time(t)
     merged = merge.merge_records(t.salary_records, valid, as_of)
@@ -374,7 +360,6 @@ def merge_sources(spark, tables_dir):
 
 
 def _catalog_inputs(spark, tables_dir):
-    from .sources import datastore
     t = Tables(spark, tables_dir)
     checks = datastore.api_page_checks(t.api_pages)
     versions = datastore.resource_versions(t.api_versions)
@@ -383,19 +368,16 @@ def _catalog_inputs(spark, tables_dir):
 
 
 def detect_changes(spark, tables_dir):
-    from .operators import catalog
     t, versions, prints = _catalog_inputs(spark, tables_dir)
     return catalog.detect_changes(t.csv_files, t.api_versions, t.source_state, versions, prints)
 
 
 def register_sources(spark, tables_dir):
-    from .operators import catalog
     t = Tables(spark, tables_dir)
     return catalog.register_sources(t.source_state, t.csv_files, t.api_versions)
 
 
 def update_source_state(spark, tables_dir):
-    from .plans import sync
     lake = _lake(spark, tables_dir, "state")
     t = Tables(spark, tables_dir)
     sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake))
@@ -412,31 +394,23 @@ SAMPLE_LINK_MARKER = r"^/[^/]+$"
 
 
 def resource_ids_from_urls(spark, tables_dir):
-    from .sources import links
     return links.resource_ids_from_urls(Tables(spark, tables_dir).csv_files)
 
 
 def discover_resources(spark, tables_dir):
-    from .sources import links
     return links.discover_resources(Tables(spark, tables_dir).pages, SAMPLE_LINK_MARKER)
 
 
 def refresh_report(spark, tables_dir):
-    from .plans import refresh
-    from .session import fresh_dir
     return refresh.refresh_report(_records(spark, tables_dir), fresh_dir(spark, "report"))
 
 
 def publish_site(spark, tables_dir):
-    from .plans import publish
-    from .session import fresh_dir
     t = Tables(spark, tables_dir)
     return publish.publish_site(t.salary_records, fresh_dir(spark, "site"), landing_time(t))
 
 
 def publish_site_swap(spark, tables_dir):
-    from .plans import publish
-    from .session import fresh_dir
     t = Tables(spark, tables_dir)
     site = fresh_dir(spark, "site")
     publish.publish_site(t.salary_records, site, landing_time(t))
@@ -445,8 +419,6 @@ def publish_site_swap(spark, tables_dir):
 
 
 def rate_audit_stream(spark, tables_dir):
-    from .session import fresh_dir
-    from .streaming import rate_audit_stream as ras
     out = fresh_dir(spark, "rate-audit")
     ras.start_rate_audit_stream(spark, tables_dir, f"{out}/rows", f"{out}/checkpoint",
                                 glob="api_requests*.parquet")
@@ -454,9 +426,6 @@ def rate_audit_stream(spark, tables_dir):
 
 
 def sync_stream(spark, tables_dir):
-    from .plans import sync
-    from .session import fresh_dir
-    from .streaming import sync_stream as ss
     lake = _lake(spark, tables_dir, "sync-stream")
     first = sync.next_run_id(lake)
     ss.start_sync_stream(spark, tables_dir, lake, f"{lake.root}/_stream_checkpoint", first)
