@@ -51,6 +51,8 @@ def resolve_link(base: Column, href: Column) -> Column:
             .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
             .when(href.startswith("/"), F.concat(origin, href))
             .when(href == "", base)
+            .when(href.startswith("?"), F.concat(F.regexp_replace(base, r"[?#].*$", ""), href))
+            .when(href.startswith("#"), F.concat(F.regexp_replace(base, r"#.*$", ""), href))
             .otherwise(F.concat(base_dir, F.regexp_replace(href, r"^\./", ""))))
 
 
