@@ -96,6 +96,7 @@ def test_rate_limit_report(spark, sf001):
 
 
 def test_constraint_audit_counts_built_violations(spark):
+    # made-up rows, each breaking the rules named in the expected counts
     t0, t1 = dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 1)
     key = "a" * 64
     recs = spark.createDataFrame([

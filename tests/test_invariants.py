@@ -88,6 +88,7 @@ def test_approximate_counts_within_bounds(spark, sf001):
 
 
 def test_career_summary_lines(spark):
+    # made-up people, salaries and employers
     rows = [(1, "Ana", "Roe", "Clerk", "Town", 2020, 100000), (2, "ana", "ROE", "Clerk", "Town", 2022, 90000),
             (3, "Ana", "Roe", "Aide", "City", 2022, 80000), (4, "Bo", "Poe", "Clerk", "Town", 2021, 5),
             (5, "Cy", "Doe", "Clerk", "Town", 2020, 0), (6, "Cy", "Doe", "Clerk", "Town", 2021, 100)]
