@@ -121,8 +121,9 @@ def contains_literal(c, text: str) -> Column:
 
 
 def short_error(c, limit: int = 500) -> Column:
-    """Error text for the ledger: white space collapsed, trimmed, cut to limit."""
-    return F.left(normalize_text(c), F.lit(limit))
+    """Error text for the ledger: white space collapsed, trimmed, cut to limit; null stays null."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.left(normalize_text(c), F.lit(limit)))
 
 
 def display_name(first, last) -> Column:
