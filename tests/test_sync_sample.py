@@ -97,3 +97,43 @@ def test_ledger_of_a_load_passes_the_audit(spark, sf0001, tmp_path):
     assert all(v == 0 for v in got.values()), got
     report = jobs.audit.sync_ledger_report(runs, ledger).collect()
     assert [r.consistent for r in report] == [True]
+
+
+def test_merge_records_match_python(spark, sf001):
+    t = Tables(spark, sf001)
+    as_of = jobs.landing_time(t)
+    valid = sorted(jobs.validate_rows(spark, sf001).collect(), key=lambda r: (r.resource_id, r.position))
+    existing = {r.content_key: r for r in t.salary_records.collect()}
+    latest, first = {}, {}
+    for r in valid:
+        latest[r.content_key] = r
+        first.setdefault(r.content_key, r.resource_id)
+    next_id = max(r.record_id for r in existing.values())
+    expected = {}
+    for k, r in existing.items():
+        if k in latest:
+            s = latest[k]
+            expected[k] = (r.record_id, s.first_name, s.last_name, s.job_title, s.employer, r.year, r.salary_cents,
+                           r.created_at, as_of, as_of)
+        else:
+            expected[k] = (r.record_id, r.first_name, r.last_name, r.job_title, r.employer, r.year, r.salary_cents,
+                           r.created_at, r.last_seen_at, r.updated_at)
+    for k in sorted((k for k in latest if k not in existing), key=lambda k: (first[k], k)):
+        next_id += 1
+        s = latest[k]
+        expected[k] = (next_id, s.first_name, s.last_name, s.job_title, s.employer, s.year, s.salary_cents,
+                       as_of, as_of, None)
+    got = {r.content_key: (r.record_id, r.first_name, r.last_name, r.job_title, r.employer, r.year, r.salary_cents,
+                           r.created_at, r.last_seen_at, r.updated_at)
+           for r in jobs.merge_records(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_api_records_text_matches_python_json(spark, sf001):
+    t = Tables(spark, sf001)
+    expected = {}
+    for res, recs in python_pages(t.api_pages.collect()).items():
+        for pos, rec in enumerate(recs or []):
+            expected[(res, pos)] = json.dumps(rec, ensure_ascii=False, separators=(",", ":"))
+    got = {(r.resource_id, r.position): r.record for r in jobs.api_records(spark, sf001).collect()}
+    assert got == expected
