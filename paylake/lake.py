@@ -63,30 +63,37 @@ class Lake:
             return self.spark.read.parquet(entry)
         manifest = json.loads(entry)
         col, parts = manifest["column"], manifest["parts"]
-        base = self.spark.read.parquet(manifest["base"])
         key = F.col(col).cast("string")
-        out = base.where(~key.isin(list(parts))) if parts else base
         by_dir: dict[str, list[str]] = {}
         for value, folder in parts.items():
             by_dir.setdefault(folder, []).append(value)
+        if manifest["base"] is not None:
+            out = self.spark.read.parquet(manifest["base"])
+            out = out.where(~key.isin(list(parts))) if parts else out
+        else:
+            out = None
         for folder, values in sorted(by_dir.items()):
-            # the base schema fixes the partition column's type
-            piece = self.spark.read.schema(base.schema).parquet(folder).where(key.isin(values))
-            out = out.unionByName(piece.select(*base.columns))
+            # an existing schema fixes the partition column's type
+            reader = self.spark.read if out is None else self.spark.read.schema(out.schema)
+            piece = reader.parquet(folder).where(key.isin(values))
+            out = piece if out is None else out.unionByName(piece.select(*out.columns))
         return out
 
     def write_parts(self, table: str, df: DataFrame, column: str, values: list,
-                    snapshot: dict[str, str] | None = None) -> str:
+                    snapshot: dict[str, str] | None = None, new_table: bool = False) -> str:
         """Write only the given partitions of a table; returns its new manifest.
 
         The table's other partitions keep their current files: the manifest
         names, per partition value, the folder holding it, on top of a base
-        version for the values never rewritten.
+        version for the values never rewritten (none for a table that starts
+        in the lake, new_table=True).
         """
         snap = self.snapshot() if snapshot is None else snapshot
         entry = snap.get(table)
         if entry is not None and entry.startswith("{"):
             manifest = json.loads(entry)
+        elif entry is None and new_table:
+            manifest = {"column": column, "base": None, "parts": {}}
         else:
             manifest = {"column": column, "base": entry or self._seed_path(table), "parts": {}}
         if values:

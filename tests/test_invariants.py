@@ -194,3 +194,14 @@ def test_partitioned_writes_keep_every_row(spark, sf0001, tmp_path):
               .select("content_key", "resource_id").distinct())
     linked = links.join(recs.select("record_id", "content_key"), "record_id").select("content_key", "resource_id")
     assert staged.subtract(linked).count() == 0
+
+
+def test_quarantine_keeps_every_run(spark, sf0001, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), seed=sf0001)
+    t = Tables(spark, sf0001)
+    as_of = jobs.landing_time(t)
+    sync.run_sync(t, lake, as_of, 700, full_refresh=True)
+    sync.run_sync(t, lake, as_of + dt.timedelta(hours=1), 701, full_refresh=True)
+    q = lake.read("rejected_rows")
+    per_run = {r.run_id: r["count"] for r in q.groupBy("run_id").count().collect()}
+    assert set(per_run) == {700, 701} and per_run[700] == per_run[701] > 0
