@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .lake import Lake
 from .operators import audit, catalog, merge, people, ratelimit, records, serving, titles, validate
-from .plans import publish, refresh, sync
+from .plans import export, publish, refresh, sync
 from .session import fresh_dir
 from .sources import csv_landing, datastore, links
 from .streaming import rate_audit_stream as ras
@@ -430,3 +430,17 @@ def sync_stream(spark, tables_dir):
     first = sync.next_run_id(lake)
     ss.start_sync_stream(spark, tables_dir, lake, f"{lake.root}/_stream_checkpoint", first)
     return ss.stream_outcomes(lake, first)
+
+
+# --- export -----------------------------------------------------------------
+
+def export_records(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return export.export_records(t.salary_records, t.record_sources)
+
+
+def export_tsv(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    out = fresh_dir(spark, "export")
+    export.write_tsv(export.export_records(t.salary_records, t.record_sources), out)
+    return export.read_tsv(spark, out)
