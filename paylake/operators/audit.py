@@ -220,3 +220,15 @@ select resource_id, count(*) as failures,
        arg_max(started_at, (started_at, run_id)) as last_failed_at
 from f group by resource_id
 """
+
+STALE_SOURCES_SQL = """
+with landed as (select resource_id from csv_files union select resource_id from api_versions),
+now as (select max(fetched_at) as as_of from (select fetched_at from csv_files union all
+                                               select fetched_at from api_versions))
+select s.resource_id,
+       case when l.resource_id is null then 'not_landed' else 'stale' end as reason,
+       s.last_successful_sync
+from source_state s left join landed l using (resource_id), now
+where l.resource_id is null or s.last_successful_sync is null
+      or s.last_successful_sync < now.as_of - interval 30 days
+"""

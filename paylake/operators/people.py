@@ -267,3 +267,15 @@ where {fold_sql('s.last_name')} = {fold_sql('f.last_name')}
 group by {fold_sql('s.last_name')}, {fold_sql('s.first_name')}, employer
 order by last_year desc, first_name, employer limit 20
 """
+
+CORRECTION_SUSPECTS_SQL = f"""
+with k as (
+  select record_id, year, salary_cents,
+         lag(record_id) over w as prev_id, lag(salary_cents) over w as prev_cents
+  from salary_records
+  window w as (partition by {fold_sql('first_name')}, {fold_sql('last_name')}, lower(employer), year
+               order by salary_cents, record_id))
+select least(record_id, prev_id) as record_id, greatest(record_id, prev_id) as other_record_id, year,
+       salary_cents - prev_cents as difference_cents
+from k where prev_id is not null and salary_cents - prev_cents <= 1
+"""

@@ -7,6 +7,7 @@ their names, and states independently what the query returns.
 from __future__ import annotations
 
 from .operators import audit, people, records, serving, titles
+from .sources import links
 
 ORACLE_SQL = {
     "count_records": records.COUNT_RECORDS_SQL,
@@ -38,4 +39,7 @@ ORACLE_SQL = {
     "people_ordered": serving.PEOPLE_ORDERED_SQL,
     "people_strings": serving.PEOPLE_STRINGS_SQL,
     "people_index": serving.PEOPLE_INDEX_SQL,
+    "resource_ids_from_urls": links.RESOURCE_IDS_FROM_URLS_SQL,
+    "stale_sources": audit.STALE_SOURCES_SQL,
+    "correction_suspects": people.CORRECTION_SUSPECTS_SQL,
 }

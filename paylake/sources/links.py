@@ -103,3 +103,24 @@ def resolve_manifest(advertised: DataFrame, manifest: DataFrame, manifest_url: s
     return joined.select(F.col("year").cast("int").alias("year"), "kind",
                          F.when(reason.isNull(), url).alias("csv_url"),
                          reason.isNull().alias("ok"), reason.alias("reason"))
+
+
+# Reference SQL (DuckDB) stating what resource_ids_from_urls returns.
+RESOURCE_IDS_FROM_URLS_SQL = """
+with p as (
+  select resource_id,
+         rtrim(regexp_replace(regexp_replace(source_url, '^[a-zA-Z][a-zA-Z0-9+.-]*://[^/]*', ''), '[?#].*$', ''),
+               '/') as path
+  from csv_files),
+s as (select resource_id, path, string_split(path, '/') as parts from p),
+i as (
+  select resource_id, path,
+         case when lower(parts[-1]) like '%.csv' then (case when len(parts) >= 2 then parts[-2] end)
+              else parts[-1] end as raw_id
+  from s)
+select resource_id,
+       case when coalesce(raw_id, '') <> '' and lower(raw_id) <> 'resource' then raw_id end as url_id,
+       case when lower(path) like '%.csv' then 'csv' else 'ckan' end as kind,
+       coalesce(raw_id = resource_id and lower(raw_id) <> 'resource', false) as matches
+from i
+"""
