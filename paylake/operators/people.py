@@ -279,3 +279,25 @@ select least(record_id, prev_id) as record_id, greatest(record_id, prev_id) as o
        salary_cents - prev_cents as difference_cents
 from k where prev_id is not null and salary_cents - prev_cents <= 1
 """
+
+# Unicode white space as an RE2 class (DuckDB's \s is ASCII-only).
+_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+           "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+
+NAME_CANDIDATES_SQL = f"""
+with q as (select query_id, regexp_replace(typed, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') as t from name_queries),
+comma as (
+  select query_id, 1 as cut,
+         regexp_replace(parts[2], '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') as first,
+         regexp_replace(parts[1], '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g') as last
+  from (select query_id, string_split(t, ',') as parts from q where contains(t, ','))),
+words as (
+  select query_id,
+         list_slice(list_filter(regexp_split_to_array(t, '{_WS_RE2}+'), lambda w: w <> ''), 1, 4) as w
+  from q where not contains(t, ',')),
+cuts as (select query_id, unnest(range(1, len(w))) as i, w from words where len(w) >= 2)
+select query_id, i::int as cut, array_to_string(list_slice(w, 1, i), ' ') as first,
+       array_to_string(list_slice(w, i + 1, 4), ' ') as last from cuts
+union all
+select query_id, cut, first, last from comma where coalesce(first, '') <> '' and coalesce(last, '') <> ''
+"""

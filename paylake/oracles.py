@@ -42,4 +42,5 @@ ORACLE_SQL = {
     "resource_ids_from_urls": links.RESOURCE_IDS_FROM_URLS_SQL,
     "stale_sources": audit.STALE_SOURCES_SQL,
     "correction_suspects": people.CORRECTION_SUSPECTS_SQL,
+    "name_candidates": people.NAME_CANDIDATES_SQL,
 }
