@@ -7,7 +7,7 @@ their names, and states independently what the query returns.
 from __future__ import annotations
 
 from .operators import audit, people, records, serving, titles
-from .sources import links
+from .sources import csv_landing, links
 
 ORACLE_SQL = {
     "count_records": records.COUNT_RECORDS_SQL,
@@ -43,4 +43,6 @@ ORACLE_SQL = {
     "stale_sources": audit.STALE_SOURCES_SQL,
     "correction_suspects": people.CORRECTION_SUSPECTS_SQL,
     "name_candidates": people.NAME_CANDIDATES_SQL,
+    "csv_header_map": csv_landing.CSV_HEADER_MAP_SQL,
+    "csv_file_checks": csv_landing.CSV_FILE_CHECKS_SQL,
 }

@@ -100,3 +100,49 @@ def csv_raw_fields(ok_files: DataFrame, csv_rows: DataFrame, spread_small: bool
     for f in FIELDS:
         cols += [f"case when t_{f} is not null then 'string' end as k_{f}", f"t_{f}"]
     return texts.selectExpr("resource_id", "position", "false as not_object", *cols)
+
+
+# Reference SQL (DuckDB) stating what csv_header_map and csv_file_checks return.
+_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+           "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+_ALIAS_ROWS = ", ".join(f"('{f}', '{a}', {i})" for f, aliases in FIELD_ALIASES.items() for i, a in enumerate(aliases))
+_FIELD_ROWS = ", ".join(f"('{f}')" for f in FIELD_ALIASES)
+_LABELS_SQL = f"""
+with labels as (
+  select resource_id, pos - 1 as pos,
+         replace(lower(trim(regexp_replace(replace(regexp_replace(header[pos], '^{_WS_RE2}*\\x{{FEFF}}+', ''),
+                 '_', ' '), '{_WS_RE2}+', ' ', 'g'))), 'ß', 'ss') as label
+  from (select resource_id, header, unnest(range(1, len(header) + 1)) as pos
+        from csv_files where header is not null)),
+aliases(field, alias, rank) as (values {_ALIAS_ROWS}),
+fields(field) as (values {_FIELD_ROWS}),
+hits as (
+  select l.resource_id, a.field, list(l.pos::int order by a.rank, l.pos) as positions
+  from labels l join aliases a on a.alias = l.label group by l.resource_id, a.field),
+headers as (select resource_id from csv_files where header is not null),
+header_map as (
+  select h.resource_id, f.field, coalesce(hits.positions, []::int[]) as positions
+  from headers h cross join fields f left join hits on hits.resource_id = h.resource_id and hits.field = f.field)
+"""
+
+CSV_HEADER_MAP_SQL = _LABELS_SQL + "select resource_id, field, positions from header_map"
+
+CSV_FILE_CHECKS_SQL = _LABELS_SQL + """
+, dup as (select resource_id, count(*) > count(distinct label) as dup from labels group by resource_id),
+missing as (
+  select resource_id, bool_or(len(positions) = 0) as missing from header_map
+  where field in ('first_name', 'last_name', 'employer', 'year', 'salary') group by resource_id),
+rows as (
+  select r.resource_id, count(*) as n, count(*) filter (where len(r.cells) <> len(f.header)) as ragged
+  from csv_rows r join csv_files f using (resource_id) group by r.resource_id),
+judged as (
+  select f.resource_id,
+         case when coalesce(d.dup, false) then 'duplicate_label'
+              when f.header is null or coalesce(m.missing, true) then 'missing_column'
+              when coalesce(r.ragged, 0) > 0 then 'ragged_row' end as reason,
+         coalesce(r.n, 0) as data_rows
+  from csv_files f left join dup d using (resource_id) left join missing m using (resource_id)
+       left join rows r using (resource_id)
+  where f.http_status = 200)
+select resource_id, reason is null as ok, reason, data_rows from judged
+"""
