@@ -301,3 +301,35 @@ select query_id, i::int as cut, array_to_string(list_slice(w, 1, i), ' ') as fir
 union all
 select query_id, cut, first, last from comma where coalesce(first, '') <> '' and coalesce(last, '') <> ''
 """
+
+_MATCHES_SQL = f"""
+with cands as ({NAME_CANDIDATES_SQL}),
+keys as (select distinct query_id, {fold_sql('first')} as fk, {fold_sql('last')} as lk from cands),
+m as (
+  select distinct k.query_id, r.record_id, r.first_name, r.last_name, r.job_title, r.employer, r.year,
+         r.salary_cents
+  from keys k join salary_records r
+    on {fold_sql('r.first_name')} = k.fk and {fold_sql('r.last_name')} = k.lk)
+"""
+
+SEARCH_PEOPLE_SQL = _MATCHES_SQL + """
+, peaks as (select query_id, year, max(salary_cents) as peak from m group by query_id, year),
+ch as (select query_id, year, peak - lag(peak) over (partition by query_id order by year) as change_cents
+       from peaks)
+select m.query_id, m.record_id, m.first_name, m.last_name, m.job_title, m.employer, m.year, m.salary_cents,
+       ch.change_cents
+from m join ch using (query_id, year)
+"""
+
+SEARCH_HIT_RATE_SQL = _MATCHES_SQL + """
+, usable as (select distinct query_id from cands),
+hits as (select distinct query_id from m),
+q as (
+  select cast(timezone('UTC', asked_at) as date) as day, u.query_id is not null as usable,
+         h.query_id is not null as hit
+  from name_queries n left join usable u using (query_id) left join hits h using (query_id))
+select day, count(*) as searches, count(*) filter (where not usable) as unusable,
+       count(*) filter (where hit) as hits,
+       count(*) - count(*) filter (where not usable) - count(*) filter (where hit) as misses
+from q group by day
+"""

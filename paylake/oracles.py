@@ -43,6 +43,8 @@ ORACLE_SQL = {
     "stale_sources": audit.STALE_SOURCES_SQL,
     "correction_suspects": people.CORRECTION_SUSPECTS_SQL,
     "name_candidates": people.NAME_CANDIDATES_SQL,
+    "search_people": people.SEARCH_PEOPLE_SQL,
+    "search_hit_rate": people.SEARCH_HIT_RATE_SQL,
     "csv_header_map": csv_landing.CSV_HEADER_MAP_SQL,
     "csv_file_checks": csv_landing.CSV_FILE_CHECKS_SQL,
 }
