@@ -232,3 +232,56 @@ from source_state s left join landed l using (resource_id), now
 where l.resource_id is null or s.last_successful_sync is null
       or s.last_successful_sync < now.as_of - interval 30 days
 """
+
+_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+           "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+
+
+def _blank_sql(c: str) -> str:
+    return f"coalesce(trim(regexp_replace({c}, '{_WS_RE2}+', ' ', 'g')), '') = ''"
+
+
+def _broken(table: str, source: str, rules: dict) -> str:
+    """One SELECT per rule: rows where the rule does not hold (unknown counts as broken)."""
+    return "\nunion all\n".join(
+        f"select '{table}' as table_name, '{rule}' as rule, "
+        f"count(*) filter (where coalesce(not ({holds}), true)) as violations from {source}"
+        for rule, holds in rules.items())
+
+
+CONSTRAINT_AUDIT_SQL = "\nunion all\n".join([
+    _broken("salary_records", "salary_records", {
+        "blank_first_name": f"not ({_blank_sql('first_name')})",
+        "blank_last_name": f"not ({_blank_sql('last_name')})",
+        "blank_employer": f"not ({_blank_sql('employer')})",
+        "year_range": "year between 0 and 9999",
+        "negative_salary": "salary_cents >= 0",
+        "bad_content_key": "regexp_full_match(content_key, '[0-9a-f]{64}')",
+        "last_seen_before_created": "last_seen_at >= created_at"}),
+    """select 'salary_records', 'duplicate_content_key', coalesce(sum(n) filter (where n > 1), 0)
+       from (select count(*) as n from salary_records group by content_key)""",
+    """select 'record_sources', 'orphan_record', count(*) from record_sources s
+       where not exists (select 1 from salary_records r where r.record_id = s.record_id)""",
+    """select 'record_sources', 'duplicate_link', coalesce(sum(n) filter (where n > 1), 0)
+       from (select count(*) as n from record_sources group by record_id, resource_id)""",
+    _broken("record_sources", "record_sources", {"last_before_first": "last_seen_at >= first_seen_at"}),
+    _broken("sync_runs", "sync_runs", {
+        "bad_status": "status in ('running', 'succeeded', 'partial', 'failed')",
+        "running_mismatch": "(status = 'running') = (finished_at is null)",
+        "finished_before_started": "finished_at is null or finished_at >= started_at",
+        "negative_count": "not (coalesce(resources_total < 0, false) or coalesce(resources_loaded < 0, false) "
+                          "or coalesce(resources_unchanged < 0, false) or coalesce(resources_failed < 0, false))"}),
+    """select 'run_resources', 'orphan_run', count(*) from run_resources r
+       where not exists (select 1 from sync_runs s where s.run_id = r.run_id)""",
+    _broken("run_resources", "run_resources", {
+        "bad_status": "status in ('loaded', 'unchanged', 'failed')",
+        "failed_error_mismatch": "(status = 'failed') = (error_message is not null)",
+        "finished_before_started": "finished_at >= started_at",
+        "negative_count": "not (coalesce(rows_fetched < 0, false) or coalesce(rows_valid < 0, false) "
+                          "or coalesce(rows_rejected < 0, false) or coalesce(rows_inserted < 0, false) "
+                          "or coalesce(rows_refreshed < 0, false))"}),
+    _broken("source_state", "source_state", {
+        "bad_kind": "source_kind in ('csv', 'ckan')",
+        "bad_hash": "content_sha256 is null or regexp_full_match(content_sha256, '[0-9a-f]{64}')",
+        "negative_row_count": "last_row_count is null or last_row_count >= 0"}),
+])

@@ -41,6 +41,7 @@ ORACLE_SQL = {
     "people_index": serving.PEOPLE_INDEX_SQL,
     "resource_ids_from_urls": links.RESOURCE_IDS_FROM_URLS_SQL,
     "stale_sources": audit.STALE_SOURCES_SQL,
+    "constraint_audit": audit.CONSTRAINT_AUDIT_SQL,
     "correction_suspects": people.CORRECTION_SUSPECTS_SQL,
     "name_candidates": people.NAME_CANDIDATES_SQL,
     "search_people": people.SEARCH_PEOPLE_SQL,
