@@ -28,8 +28,8 @@ from .common import id_and_bytes, text_key
 
 ORDER = 5
 BEGIN, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
-MAX_GRAMS = 2_000_000
-MAX_HEAD_WORDS = 1_000_000
+MAX_GRAMS = 1_000_000
+MAX_HEAD_WORDS = 500_000
 PIECE = 1 << 20
 FLUSH = 1 << 21
 HELD_OUT_FOLD, FOLDS = 2, 7
@@ -163,10 +163,10 @@ def least_frequency(counts: DataFrame, limit: int) -> int:
 
 def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of a table whose size is bounded, by code."""
-    found = counts.select("code", "n").toPandas()
-    codes = found["code"].to_numpy(np.int64).view(np.uint64)
+    found = counts.select("code", "n").toArrow()
+    codes = found["code"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(codes)
-    return codes[order], found["n"].to_numpy(np.int64)[order]
+    return codes[order], found["n"].to_numpy().astype(np.int64)[order]
 
 
 class Lookup:
@@ -208,7 +208,9 @@ class ContextTrie:
             given = sums(shorter[1][np.searchsorted(shorter[0], keys & np.uint64(256 ** length - 1))]) if length else None
             self.levels.append((keys, n, contexts, sums(n), np.diff(np.append(first, len(keys))), given))
             shorter = keys, n
-        self.seen = Lookup(self.levels[ORDER][0], self.by_escape(self.levels[ORDER][0]))
+        seen = self.levels[ORDER][0]
+        parts = [self.by_escape(seen[i:i + PIECE // 8]) for i in range(0, len(seen), PIECE // 8)]
+        self.seen = Lookup(seen, np.concatenate(parts or [np.zeros(0)]))
 
     def by_escape(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last byte after the others."""
