@@ -38,7 +38,7 @@ def canonical_words(text: Column) -> Column:
     out = F.regexp_replace(F.lower(out), rf"(\d++(?:[.,]\d++)*+)(?:( ?)({UNITS})(?![\p{{L}}\p{{N}}]))?",
                            f" {NUMBER}$1 {UNIT}$3 ")
     # A comma or point stays within a number; a unit's mark goes where there was none.
-    out = F.regexp_replace(out, rf"(?:[^\p{{L}}\p{{N}}{_MARKS}.,]|[.,](?!\d)|{UNIT}(?= ))+", " ")
+    out = F.regexp_replace(out, rf"(?:[^\p{{L}}\p{{N}}{_MARKS}.,]|[.,](?!\d)|{UNIT}(?= ))++", " ")
     return F.trim(out)
 
 

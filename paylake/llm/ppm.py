@@ -223,17 +223,17 @@ class ContextTrie:
                 continue
             key = grams[open_] & np.uint64(256 ** (length + 1) - 1)
             at = np.minimum(np.searchsorted(contexts, key >> np.uint64(8)), len(contexts) - 1)
-            known = contexts[at] == key >> np.uint64(8)
+            present = contexts[at] == key >> np.uint64(8)
             left, left_kinds = total[at] - gone[open_], kinds[at] - gone_kinds[open_]
-            known &= left_kinds > 0
+            known = present & (left_kinds > 0)  # else all followers are excluded
             own = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             hit = known & (keys[own] == key)
             escaped = known & ~hit
             both = np.where(known, left + left_kinds, 1)
             out[open_] += np.log10(np.where(hit, n[own], np.where(escaped, left_kinds, 1)) / both)
-            passed = open_[escaped]
-            gone[passed] = given[at[escaped]] if length else 0
-            gone_kinds[passed] = kinds[at[escaped]]
+            passed = present & ~hit
+            gone[open_[passed]] = given[at[passed]] if length else 0
+            gone_kinds[open_[passed]] = kinds[at[passed]]
             open_ = open_[~hit]
         out[open_] -= np.log10(self.SYMBOLS - gone_kinds[open_])
         return out

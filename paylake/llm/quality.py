@@ -32,9 +32,9 @@ ZSTD_LEVEL = 3
 BANDS = (
     (256, 0.0, 3.0),
     (1_024, 0.9, 3.2),
-    (8_192, 1.15, 3.5),
-    (65_536, 1.25, 4.0),
-    (float("inf"), 1.25, 5.0),
+    (8_192, 1.3, 3.5),
+    (65_536, 1.5, 4.0),
+    (float("inf"), 1.5, 5.0),
 )
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
