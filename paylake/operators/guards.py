@@ -10,10 +10,10 @@ def check_year(year) -> int:
     return year
 
 
-def check_limit(limit, low: int = 1, high: int = 100) -> int:
-    """A row limit must be an integer in [low, high]."""
-    if isinstance(limit, bool) or not isinstance(limit, int) or not low <= limit <= high:
-        raise ValueError(f"limit must be an integer from {low} to {high}")
+def check_limit(limit, low: int = 1, high: int | None = 100) -> int:
+    """A row limit must be an integer of at least low and, unless high is None, at most high."""
+    if isinstance(limit, bool) or not isinstance(limit, int) or limit < low or high is not None and limit > high:
+        raise ValueError(f"limit must be an integer from {low}" + (f" to {high}" if high is not None else ""))
     return limit
 
 
@@ -24,10 +24,10 @@ def clamp(n, low: int, high: int) -> int:
     return max(low, min(high, n))
 
 
-def check_text(text, name: str = "text", max_length: int = 200) -> str:
-    """Search text must be non-blank and at most max_length characters."""
+def check_text(text, name: str = "text", max_length: int | None = None) -> str:
+    """Search text must be non-blank and, where a length is given, no longer."""
     if not isinstance(text, str) or not text.strip():
         raise ValueError(f"{name} must be non-blank text")
-    if len(text) > max_length:
+    if max_length is not None and len(text) > max_length:
         raise ValueError(f"{name} must be at most {max_length} characters")
     return text

@@ -108,7 +108,7 @@ def top_salaries(records: DataFrame, year: int, limit: int = 10) -> DataFrame:
 
 def top_salaries_by_year(records: DataFrame, k: int = 100) -> DataFrame:
     """Ranks 1..k of every year in one pass (partial top-k before the shuffle)."""
-    check_limit(k, 1, 1_000_000)
+    check_limit(k, high=None)
     w = Window.partitionBy("year").orderBy(*_salary_order())
     ranked = records.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("year").cast("int").alias("year"), F.col("rank").cast("int").alias("rank"),
@@ -132,7 +132,7 @@ def top_earners(records: DataFrame, year: int, employer: str | None = None, n: i
 
 def find_employers(records: DataFrame, text: str, year: int | None = None) -> DataFrame:
     """Employers containing text (literal, any case): counts and year span, top 20."""
-    check_text(text)
+    check_text(text, max_length=200)
     rows = records.where(contains_literal("employer", text))
     if year is not None:
         rows = rows.where(F.col("year") == check_year(year))
@@ -142,25 +142,16 @@ def find_employers(records: DataFrame, text: str, year: int | None = None) -> Da
     return agg.orderBy(F.col("disclosures").desc(), F.col("employer").asc()).limit(20)
 
 
-def approx_people_by_year(records: DataFrame, relative_error: float = 0.01,
-                          exact_below: int = 2000) -> DataFrame:
-    """Approximate distinct folded full names per year (HyperLogLog++).
+def approx_people_by_year(records: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct folded full names per year, by theta sketches in one pass.
 
-    With relative_error 0.01 the estimate stays within 5% with far more than
-    99% confidence.  Years whose estimate is below exact_below (comfortably
-    above the 1,000 names where exact counts are required) are recounted
-    exactly; those years are small, so the exact pass is cheap.
+    A sketch keeps up to 2**log_entries hashes: smaller years are counted
+    exactly, larger ones within about one percent.
     """
-    names = records.select("year", F.xxhash64(fold_name("first_name"), fold_name("last_name")).alias("h"),
-                           fold_name("first_name").alias("fk"), fold_name("last_name").alias("lk"))
-    approx = names.groupBy("year").agg(F.approx_count_distinct("h", relative_error).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("year")
-    # at most 10,000 years: a bounded broadcast
-    exact = (names.join(F.broadcast(small), "year")
-             .groupBy("year").agg(F.count_distinct("fk", "lk").alias("exact")))
-    out = approx.join(exact, "year", "left")
-    return out.select(F.col("year").cast("int").alias("year"),
-                      F.coalesce("exact", "approx").cast("bigint").alias("approx_people"))
+    name = F.concat_ws("\n", fold_name("first_name"), fold_name("last_name"))
+    sketches = records.groupBy("year").agg(F.theta_sketch_agg(name, log_entries).alias("sketch"))
+    return sketches.select(F.col("year").cast("int").alias("year"),
+                           F.theta_sketch_estimate("sketch").cast("bigint").alias("approx_people"))
 
 
 def salary_quantiles_by_year(records: DataFrame, quantiles=(0.5, 0.9, 0.99),

@@ -95,6 +95,8 @@ def serving_documents(records: DataFrame, titles_limit: int = 100, salaries_limi
     ys = yearly_summary(records).select(
         "year", "people", F.col("average_cents").alias("average_salary_cents"),
         F.col("average").alias("average_salary"))
+    if ys.isEmpty():
+        raise ValueError("no year is listed; nothing is served")
     years = ys.agg(F.array_sort(F.collect_list(F.struct("year", "people", "average_salary_cents",
                                                         "average_salary"))).alias("a"))
     years = years.select(F.lit("years").alias("path"), _json("a").alias("document"))

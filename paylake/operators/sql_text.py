@@ -14,13 +14,3 @@ def fold_sql(col: str) -> str:
 def cents_text_sql(col: str) -> str:
     """Cents as 'D.CC'."""
     return f"(({col}) // 100)::varchar || '.' || lpad((({col}) % 100)::varchar, 2, '0')"
-
-
-def title_key_sql(col: str) -> str:
-    """Title group key: folded words, filler dropped, plurals cut, sorted, joined."""
-    words = f"regexp_split_to_array({fold_sql(col)}, '[^a-z0-9]+')"
-    kept = (f"list_filter({words}, lambda w: w <> '' and w not in ('of', 'and', 'the', 'for', 'to', 'in'))")
-    stem = (f"list_transform({kept}, lambda w: case when regexp_matches(w, '.ies$') "
-            f"then regexp_replace(w, 'ies$', 'y') when regexp_matches(w, '[^s]s$') "
-            f"then left(w, length(w) - 1) else w end)")
-    return f"array_to_string(list_sort(list_distinct({stem})), ' ')"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.text import title_key
 from ..session import checkpoint_dir
 from .guards import check_limit
-from .sql_text import title_key_sql
 
 
 def title_key_map(records: DataFrame) -> DataFrame:
@@ -79,7 +78,7 @@ def heavy_title_groups(records: DataFrame, k: int = 100) -> DataFrame:
     Counting per spelling first makes the exact answer as cheap as a
     sketch: the counts are exact, so every accuracy bound holds.
     """
-    check_limit(k, 1, 1_000_000)
+    check_limit(k, high=None)
     return (title_groups(records)
             .orderBy(F.col("appearances").desc(), F.col("title_key").asc())
             .limit(k).select("title_key", "appearances"))
@@ -99,50 +98,3 @@ def employer_title_mix(records: DataFrame) -> DataFrame:
     return groups.join(totals, ["employer", "year"]).select(
         "employer", F.col("year").cast("int").alias("year"), "title_key", "records",
         (F.col("records") / F.col("total")).cast("double").alias("share"))
-
-
-# Reference SQL (DuckDB) stating what the queries above return.
-TITLE_KEY_MAP_SQL = f"""
-select job_title, {title_key_sql('job_title')} as title_key, count(*) as rows
-from salary_records group by job_title
-"""
-
-_GROUPS_SQL = f"""
-with spellings as (
-  select job_title, {title_key_sql('job_title')} as title_key, count(*) as n
-  from salary_records group by job_title),
-groups as (
-  select title_key, arg_min(job_title, (-n, job_title)) as label, sum(n)::bigint as appearances
-  from spellings where title_key <> '' group by title_key)
-"""
-
-TOP_JOB_TITLES_SQL = _GROUPS_SQL + """
-select label, title_key, appearances from groups order by appearances desc, label limit 10
-"""
-
-HEAVY_TITLE_GROUPS_SQL = _GROUPS_SQL + """
-select title_key, appearances from groups order by appearances desc, title_key limit 100
-"""
-
-CHART_TITLES_SQL = _GROUPS_SQL + """
-, top as (select * from groups order by appearances desc, label limit 10)
-select (row_number() over (order by appearances, label desc))::int as position, label, appearances,
-       (count(*) over ())::int as shown
-from top
-"""
-
-TITLE_GROUPS_BY_YEAR_SQL = _GROUPS_SQL + f"""
-, per as (
-  select title_key, year, count(*) as appearances
-  from (select {title_key_sql('job_title')} as title_key, year from salary_records)
-  where title_key <> '' group by title_key, year)
-select per.title_key, per.year, groups.label, per.appearances from per join groups using (title_key)
-"""
-
-EMPLOYER_TITLE_MIX_SQL = f"""
-with keyed as (select employer, year, {title_key_sql('job_title')} as title_key from salary_records),
-totals as (select employer, year, count(*) as total from keyed group by employer, year)
-select employer, year, title_key, count(*) as records, count(*) / any_value(total) as share
-from keyed join totals using (employer, year)
-where title_key <> '' group by employer, year, title_key
-"""

@@ -6,7 +6,7 @@ their names, and states independently what the query returns.
 
 from __future__ import annotations
 
-from .operators import audit, people, records, serving, titles
+from .operators import audit, people, records, serving
 from .sources import csv_landing, links
 
 ORACLE_SQL = {
@@ -22,12 +22,6 @@ ORACLE_SQL = {
     "top_earners": records.TOP_EARNERS_SQL,
     "find_employers": records.FIND_EMPLOYERS_SQL,
     "salary_bands_by_year": records.SALARY_BANDS_BY_YEAR_SQL,
-    "title_key_map": titles.TITLE_KEY_MAP_SQL,
-    "top_job_titles": titles.TOP_JOB_TITLES_SQL,
-    "heavy_title_groups": titles.HEAVY_TITLE_GROUPS_SQL,
-    "chart_titles": titles.CHART_TITLES_SQL,
-    "title_groups_by_year": titles.TITLE_GROUPS_BY_YEAR_SQL,
-    "employer_title_mix": titles.EMPLOYER_TITLE_MIX_SQL,
     "yearly_peak": people.YEARLY_PEAK_SQL,
     "salary_changes": people.SALARY_CHANGES_SQL,
     "person_history": people.PERSON_HISTORY_SQL,

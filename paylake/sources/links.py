@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+from urllib.parse import urljoin
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.catalog import url_path
 
-# Anchor tags with an href, in any case and either quote style.
-_HREF = r"""(?is)<a\s[^>]*?href\s*=\s*["']([^"']*)["']"""
-# Named and numeric HTML entities that appear in links, decoded in this order
-# ('&amp;' last, so '&amp;lt;' stays '&lt;').
-_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#34;", '"'), ("&apos;", "'"),
-             ("&#39;", "'"), ("&#x27;", "'"), ("&#47;", "/"), ("&#x2F;", "/"), ("&#x2f;", "/"),
-             ("&amp;", "&"))
 # Yearly disclosure pages: the compendium of all sectors and the addendum.
 _COMPENDIUM = r"/(\d{4})/all-sectors[^/]*/?$"
 _ADDENDUM = r"/(\d{4})/addendum/?$"
@@ -36,24 +32,40 @@ def resource_ids_from_urls(csv_files: DataFrame) -> DataFrame:
         F.coalesce(url_id == F.col("resource_id"), F.lit(False)).alias("matches"))
 
 
-def _unescape(c: Column) -> Column:
-    for entity, char in _ENTITIES:
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return c
+def _join(base: str | None, href: str | None) -> str | None:
+    """An absolute link, or null where there is none or it is malformed."""
+    try:
+        return None if href is None else urljoin(base or "", href.strip())
+    except ValueError:
+        return None
+
+
+class _Anchors(HTMLParser):
+    """The href of every anchor of a page, in page order."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.hrefs: list[str] = []
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        href = dict(reversed(attrs)).get("href") if tag == "a" else None
+        if href is not None:
+            self.hrefs.append(href)
 
 
 def resolve_link(base: Column, href: Column) -> Column:
-    """Absolute link of href on a page at base (scheme, host and path rules of URL joining)."""
-    origin = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)", 1)
-    scheme = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.-]*):", 1)
-    base_dir = F.regexp_replace(F.regexp_replace(base, r"[?#].*$", ""), r"[^/]*$", "")
-    return (F.when(href.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:"), href)
-            .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
-            .when(href.startswith("/"), F.concat(origin, href))
-            .when(href == "", base)
-            .when(href.startswith("?"), F.concat(F.regexp_replace(base, r"[?#].*$", ""), href))
-            .when(href.startswith("#"), F.concat(F.regexp_replace(base, r"#.*$", ""), href))
-            .otherwise(F.concat(base_dir, F.regexp_replace(href, r"^\./", ""))))
+    """Absolute link of href on a page at base."""
+    return F.udf(_join, "string", useArrow=True)(base, href)
+
+
+def page_links(html: str, url: str) -> Column:
+    """All links of a page, resolved against its URL."""
+    def links(text: str | None, base: str | None) -> list[str | None]:
+        return [_join(base, href) for href in _Anchors(text or "").hrefs]
+
+    return F.udf(links, "array<string>", useArrow=True)(html, url)
 
 
 def discover_resources(pages: DataFrame, marker: str = DISCLOSURE_RESOURCE_PATH) -> DataFrame:
@@ -64,9 +76,8 @@ def discover_resources(pages: DataFrame, marker: str = DISCLOSURE_RESOURCE_PATH)
     Yearly pages are classified as 'compendium' or 'addendum' with their
     year.  Raises ValueError when no link is kept.
     """
-    hrefs = pages.select("page_id", "url", F.posexplode(F.regexp_extract_all("html", F.lit(_HREF), 1)))
-    link = resolve_link(F.col("url"), _unescape(F.trim(F.col("col"))))
-    link = F.regexp_replace(F.regexp_replace(link, r"[?#].*$", ""), "/+$", "")
+    hrefs = pages.select("page_id", F.posexplode(page_links("html", "url")))
+    link = F.regexp_replace(F.regexp_replace("col", r"[?#].*$", ""), "/+$", "")
     found = hrefs.select("page_id", "pos", link.alias("link")).where(url_path(F.col("link")).rlike(marker))
     first = found.groupBy("link").agg(F.min(F.struct("page_id", "pos")).alias("f"))
     path = url_path(F.col("link"))
@@ -76,7 +87,7 @@ def discover_resources(pages: DataFrame, marker: str = DISCLOSURE_RESOURCE_PATH)
             .when(path.rlike(_ADDENDUM), F.regexp_extract(path, _ADDENDUM, 1))).cast("int")
     out = first.select("link", F.col("f.page_id").alias("page_id"), kind.alias("kind"), year.alias("year"))
     if out.limit(1).count() == 0:
-        raise ValueError("no disclosure resource links found; the source pages may have changed")
+        raise ValueError("none of the pages links to a disclosure resource")
     return out
 
 

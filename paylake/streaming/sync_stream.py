@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..lake import Lake
 from ..plans.sync import run_sync
-from ..tables import Tables
+from ..session import checkpoint_dir
 
 CSV_FILES_SCHEMA = ("resource_id string, source_url string, year_label string, http_status int, etag string, "
                     "last_modified string, content_sha256 string, byte_count bigint, header array<string>, "
@@ -51,7 +51,12 @@ def start_sync_stream(spark: SparkSession, landing_dir: str, lake: Lake, checkpo
                 .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
                 .select("resource_id", "fetched_at"))
     arrivals = files.unionByName(versions)
-    static = Tables(spark, landing_dir)
+
+    def landed(table: str) -> DataFrame:
+        """Everything that has landed of a table, in whichever files, as the stream sees it."""
+        return spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
+
+    checkpoint_dir(spark)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run_id = first_run_id + batch_id
@@ -62,10 +67,10 @@ def start_sync_stream(spark: SparkSession, landing_dir: str, lake: Lake, checkpo
             return
         ids = batch.select("resource_id").distinct().checkpoint(eager=True)
         landing = Landing(
-            csv_files=static.csv_files.join(ids, "resource_id", "left_semi"),
-            csv_rows=static.csv_rows.join(ids, "resource_id", "left_semi"),
-            api_pages=static.api_pages.join(ids, "resource_id", "left_semi"),
-            api_versions=static.api_versions.join(ids, "resource_id", "left_semi"))
+            csv_files=landed("csv_files").join(ids, "resource_id", "left_semi"),
+            csv_rows=landed("csv_rows").join(ids, "resource_id", "left_semi"),
+            api_pages=landed("api_pages").join(ids, "resource_id", "left_semi"),
+            api_versions=landed("api_versions").join(ids, "resource_id", "left_semi"))
         run_sync(landing, lake, stats["as_of"], run_id)
 
     query = (arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)

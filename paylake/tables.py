@@ -45,18 +45,3 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
-
-
-def spread(df: DataFrame, source: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a CPU-heavy result over the cluster's cores when its input is small.
-
-    source is the table scan df derives from.  A large table arrives in many
-    file splits and df is returned unchanged; a small one (a single Parquet
-    row group is a single split) would otherwise run the whole stage in one
-    task.  Only the scan's split count is looked at, which lists files but
-    runs nothing.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from paylake import jobs
@@ -146,6 +147,23 @@ def test_stream_load_equals_batch_load(spark, sf0001, tmp_path):
     assert os.path.isdir(str(tmp_path / "ckpt"))
 
 
+def test_stream_loses_nothing_of_split_landing_tables(spark, sf0001, tmp_path):
+    from paylake.streaming import sync_stream as ss
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("csv_files", "csv_rows", "api_pages", "api_versions"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        for part in range(2):
+            arrived = table.where(F.abs(F.hash("resource_id")) % 2 == part).toArrow()
+            pq.write_table(arrived, str(landing / f"{name}_{part}.parquet"))
+    lake = Lake(spark, str(tmp_path / "lake"), seed=sf0001)
+    ss.start_sync_stream(spark, str(landing), lake, str(tmp_path / "ckpt"), 500)
+    got = sorted(r.resource_id for r in ss.stream_outcomes(lake, 500).collect())
+    t = Tables(spark, sf0001)
+    landed = t.csv_files.select("resource_id").union(t.api_versions.select("resource_id")).distinct()
+    assert got == sorted(r.resource_id for r in landed.collect())
+
+
 def test_shard_sizes_cover_every_record(spark, sf001):
     recs = Tables(spark, sf001).salary_records
     ordered = serving.ordered_people(recs)

@@ -10,7 +10,49 @@ from paylake.lake import Lake
 from paylake.plans import sync
 from paylake.tables import Tables
 
-from .test_validation_sample import python_pages
+
+def python_pages(pages):
+    """Per resource: ok and the used records in order (page rules written out plainly)."""
+    by_res = {}
+    for p in pages:
+        by_res.setdefault(p.resource_id, []).append(p)
+    out = {}
+    for res, ps in by_res.items():
+        ps.sort(key=lambda p: p.page_offset)
+        limit0 = ps[0].page_limit
+        parsed, records, prev, reason, short = [], [], None, None, False
+        for idx, p in enumerate(ps):
+            try:
+                doc = json.loads(p.payload)
+            except ValueError:
+                reason = "bad_json"
+                break
+            recs = doc.get("result", {}).get("records") if isinstance(doc, dict) and isinstance(
+                doc.get("result"), dict) else None
+            if not isinstance(doc, dict) or doc.get("success") is not True:
+                reason = "not_success"
+                break
+            if not isinstance(recs, list):
+                reason = "no_records"
+                break
+            if len(recs) > p.page_limit:
+                reason = "too_long"
+                break
+            if len(recs) == limit0 and prev is not None and recs == prev:
+                reason = "repeated_page"
+                break
+            if p.page_offset != idx * limit0:
+                reason = "missing_page"
+                break
+            records.extend(recs)
+            prev = recs
+            if len(recs) < limit0:
+                short = True
+                break
+        if reason is None and not short:
+            reason = "missing_page"
+        out[res] = records if reason is None else None
+    return out
 
 
 def python_version(payload: str):
