@@ -8,7 +8,6 @@ import random
 import re
 from collections import Counter
 
-import pytest
 
 from paylake.llm import decontaminate, pii, quality, secret_scan, url_filter
 
