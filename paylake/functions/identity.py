@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # Version tag that starts every content-key array.
 CONTENT_KEY_VERSION = "disclosure-v1"
 
-# Control characters Spark escapes with upper-case hex digits; JSON text here
-# uses lower-case escapes (\u001b, not \u001B).
-_UPPER_HEX_ESCAPES = ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E", "001F")
+# Spark escapes control characters with upper-case hex digits; JSON text here has
+# lower-case ones (\u001b, not \u001B).  An escaped backslash before "u" is text.
+_UPPER_HEX_ESCAPES = ("0B", "0E", "0F", "1A", "1B", "1C", "1D", "1E", "1F")
+_BEFORE_ESCAPE = r"(?<!\\)((?:\\\\)*+\\u00)"
 
 
 def _col(c) -> Column:
@@ -19,10 +20,10 @@ def _col(c) -> Column:
 
 def lower_hex_escapes(json_text) -> Column:
     """Rewrite \\u00XX escapes of control characters with lower-case hex."""
-    out = _col(json_text)
+    text = out = _col(json_text)
     for code in _UPPER_HEX_ESCAPES:
-        out = F.replace(out, F.lit("\\u" + code), F.lit("\\u" + code.lower()))
-    return out
+        out = F.regexp_replace(out, _BEFORE_ESCAPE + code, "$1" + code.lower())
+    return F.when(F.contains(text, F.lit("\\u00")), out).otherwise(text)
 
 
 def json_strings(*cols) -> Column:
@@ -52,8 +53,10 @@ def content_key(first, last, title, employer, year, cents) -> Column:
 def content_key_sql(first: str, last: str, title: str, employer: str, year: str, cents: str) -> str:
     """content_key as a Spark SQL expression over the named columns."""
     arr = f"to_json(array(lower({first}), lower({last}), lower({title}), lower({employer})))"
+    lowered = "__t"
     for code in _UPPER_HEX_ESCAPES:
-        arr = f"replace({arr}, '\\\\u{code}', '\\\\u{code.lower()}')"
+        lowered = f"regexp_replace({lowered}, r'{_BEFORE_ESCAPE}{code}', '$1{code.lower()}')"
+    arr = f"transform(array({arr}), __t -> if(contains(__t, r'\\u00'), {lowered}, __t))[0]"
     inner = f"substring(__j, 2, length(__j) - 2)"
     body = (f"concat('[\"{CONTENT_KEY_VERSION}\",', {inner}, ',', cast({year} as string), ',', "
             f"cast({cents} as string), ']')")

@@ -292,7 +292,7 @@ def api_records(spark, tables_dir):
 
 def content_fingerprints(spark, tables_dir):
     pages = Tables(spark, tables_dir).api_pages
-    return datastore.content_fingerprints(datastore.api_records(pages, datastore.api_page_checks(pages)))
+    return datastore.content_fingerprints(pages, datastore.api_page_checks(pages))
 
 
 def resource_versions(spark, tables_dir):
@@ -363,7 +363,7 @@ def _catalog_inputs(spark, tables_dir):
     t = Tables(spark, tables_dir)
     checks = datastore.api_page_checks(t.api_pages)
     versions = datastore.resource_versions(t.api_versions)
-    prints = datastore.content_fingerprints(datastore.api_records(t.api_pages, checks))
+    prints = datastore.content_fingerprints(t.api_pages, checks)
     return t, versions, prints
 
 

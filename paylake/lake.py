@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 
 from .tables import table_path
 
+# A table spread over this many folders is written as one again.
+MAX_FOLDERS = 16
 _LOG_SCHEMA = "seq long, table_name string, path string, committed_at timestamp, note string"
 
 
@@ -63,13 +65,13 @@ class Lake:
             return self.spark.read.parquet(entry)
         manifest = json.loads(entry)
         col, parts = manifest["column"], manifest["parts"]
-        key = F.col(col).cast("string")
+        key = F.expr(col).cast("string")
         by_dir: dict[str, list[str]] = {}
         for value, folder in parts.items():
             by_dir.setdefault(folder, []).append(value)
         if manifest["base"] is not None:
             out = self.spark.read.parquet(manifest["base"])
-            out = out.where(~key.isin(list(parts))) if parts else out
+            out = out.where(~F.coalesce(key.isin(list(parts)), F.lit(False))) if parts else out
         else:
             out = None
         for folder, values in sorted(by_dir.items()):
@@ -83,10 +85,14 @@ class Lake:
                     snapshot: dict[str, str] | None = None, new_table: bool = False) -> str:
         """Write only the given partitions of a table; returns its new manifest.
 
+        column is a column or an SQL expression with few values; df holds all
+        rows of the partitions given.
         The table's other partitions keep their current files: the manifest
         names, per partition value, the folder holding it, on top of a base
         version for the values never rewritten (none for a table that starts
-        in the lake, new_table=True).
+        in the lake, new_table=True).  Once the parts lie in MAX_FOLDERS
+        folders, the whole table is written as a new base version instead, so
+        readers never combine more than that.
         """
         snap = self.snapshot() if snapshot is None else snapshot
         entry = snap.get(table)
@@ -98,7 +104,12 @@ class Lake:
             manifest = {"column": column, "base": entry or self._seed_path(table), "parts": {}}
         if values:
             keys = [str(v) for v in values]
-            folder = self.write(table, df.where(F.col(column).cast("string").isin(keys)), partition_by=[column])
+            key = F.expr(column).cast("string")
+            changed = df.where(key.isin(keys))
+            if len({f for v, f in manifest["parts"].items() if v not in keys}) >= MAX_FOLDERS:
+                kept = self.read(table, snap).where(~F.coalesce(key.isin(keys), F.lit(False)))
+                return self.write(table, kept.unionByName(changed.select(*kept.columns)))
+            folder = self.write(table, changed, partition_by=[column] if column in df.columns else None)
             for v in keys:
                 manifest["parts"][v] = folder
         return json.dumps(manifest, sort_keys=True)
@@ -108,7 +119,8 @@ class Lake:
         path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # few files per partition, with large partitions split over several tasks
+            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
         writer.parquet(path)
         return path
 

@@ -16,13 +16,11 @@ from ..functions.identity import content_key_sql
 from ..functions.money import with_parsed_cents
 from ..session import checkpoint_dir
 from ..sources.csv_landing import csv_file_checks, csv_raw_fields, header_positions
-from ..sources.datastore import api_page_checks, api_raw_fields, api_records
+from ..sources.datastore import api_page_checks, api_raw_fields, tagged_records
 
 # Rejection reasons, in the order they are checked.
 REASONS = ("not_object", "bad_year", "bad_text", "float_salary", "bad_salary", "salary_too_large",
            "missing_first_name", "missing_last_name", "missing_employer")
-# Number texts that are not finite: a name or title holding one is refused.
-_NON_FINITE_SQL = "('NaN', 'Infinity', '-Infinity', 'inf', '-inf', 'nan')"
 
 VALID_COLUMNS = ["resource_id", "position", "first_name", "last_name", "job_title", "employer", "year",
                  "salary_cents", "content_key"]
@@ -45,7 +43,7 @@ def raw_rows(csv_files: DataFrame, csv_rows: DataFrame, api_pages: DataFrame,
     ok_files = header_positions(csv_files).join(
         csv_checks.where(F.col("ok")).select("resource_id"), "resource_id")
     csv = csv_raw_fields(ok_files, csv_rows)
-    api = api_raw_fields(api_records(api_pages, page_checks))
+    api = api_raw_fields(tagged_records(api_pages, page_checks))
     return csv.unionByName(api)
 
 
@@ -59,7 +57,7 @@ def judge(raw: DataFrame, stage: bool = True) -> DataFrame:
     materialized copy.
     """
     names = ("first_name", "last_name", "job_title", "employer")
-    bad_text = " or ".join(f"{_not_scalar(f)} or coalesce(k_{f} = 'float' and t_{f} in {_NON_FINITE_SQL}, false)"
+    bad_text = " or ".join(f"{_not_scalar(f)} or coalesce(k_{f} = 'float' and abs(double(t_{f})) = double('Infinity'), false)"
                            for f in names)
     df = raw.selectExpr(
         "resource_id", "position", "not_object", *[f"{_text(f)} as {f}" for f in names],

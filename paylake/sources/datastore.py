@@ -12,14 +12,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.identity import lower_hex_escapes
+from ..functions.identity import json_strings, lower_hex_escapes
 from ..functions import sqlexpr as sql
 from ..functions.text import WHITESPACE_CLASS
 from .csv_landing import FIELD_ALIASES, FIELDS
 
-_RECORDS_SCHEMA = "struct<result: struct<records: array<string>>>"
 _EDGE_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+# JSON text is read with every string and number as a string that starts with
+# "s" or "n".  So numbers keep their digits, and a string can't be mistaken for
+# a number, an object or null.
+_STRING_REST = r'[\s\S]*?(?<!\\)(?:\\\\)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![0-9.eE+-])"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PAGE_SCHEMA = "array<struct<ssuccess: boolean, sresult: struct<srecords: array<string>>>>"
+_OPEN, _CLOSE = "\u0001", "\u0002"  # not allowed in JSON text
+
+
+def _tagged(json_text: str) -> Column:
+    """JSON text with its strings and numbers tagged."""
+    out = F.regexp_replace(json_text, f'(")({_STRING_REST})|({_NUMBER})', f"$1{_OPEN}$2$3{_CLOSE}")
+    for mark, text in ((f'"{_CLOSE}', '"'), (f'"{_OPEN}', '"s'), (_OPEN, '"n'), (_CLOSE, '"')):
+        out = F.replace(out, F.lit(mark), F.lit(text))
+    return out
+
+
+def _untagged(element: Column) -> Column:
+    """Compact JSON text of one tagged list element."""
+    kind, rest = F.left(element, F.lit(1)), F.substring(element, 2, 2**31 - 1)
+    return (F.when(element.isNull(), F.lit("null")).when(kind == "s", json_strings(rest)).when(kind == "n", rest)
+            .otherwise(lower_hex_escapes(F.regexp_replace(element, f'"n([^"]*+)"|(")s({_STRING_REST})', "$1$2$3"))))
 
 
 def _success(v: Column) -> Column:
@@ -27,17 +49,27 @@ def _success(v: Column) -> Column:
     return F.coalesce(F.to_json(F.try_variant_get(v, "$.success", "variant")) == "true", F.lit(False))
 
 
+def _parsed_pages(api_pages: DataFrame) -> DataFrame:
+    """Each page with bad_json, success and its tagged records (null unless a list)."""
+    pages = api_pages.select("resource_id", "page_offset", "page_limit",
+                             F.concat(F.lit("["), _tagged("payload"), F.lit("]")).alias("text"))
+    pages = pages.withColumn("page", F.from_json("text", _PAGE_SCHEMA, _STRICT))
+    first = F.get("page", 0)
+    records = first["sresult"]["srecords"]
+    # A page of another form than expected is read again to tell it from broken JSON.
+    values = F.when(first["ssuccess"].isNotNull() & records.isNotNull(), F.size("page")).otherwise(
+        F.size(F.from_json("text", "array<string>", _STRICT)))
+    return pages.select("resource_id", "page_offset", "page_limit",
+                        (F.coalesce(values, F.lit(-1)) != 1).alias("bad_json"),
+                        F.coalesce(first["ssuccess"], F.lit(False)).alias("success"), records.alias("records"))
+
+
 def page_facts(api_pages: DataFrame) -> DataFrame:
     """One lean row per page: parse verdict, record count and a records digest."""
-    parsed = api_pages.select("resource_id", "page_offset", "page_limit",
-                              F.try_parse_json("payload").alias("v"))
-    recs = F.try_variant_get(F.col("v"), "$.result.records", "array<variant>")
-    return parsed.select(
-        "resource_id", "page_offset", "page_limit",
-        F.col("v").isNull().alias("bad_json"),
-        _success(F.col("v")).alias("success"),
-        F.when(recs.isNotNull(), F.size(recs)).alias("n"),
-        F.sha2(F.to_json(F.try_variant_get(F.col("v"), "$.result.records", "variant")), 256).alias("digest"))
+    return _parsed_pages(api_pages).select(
+        "resource_id", "page_offset", "page_limit", "bad_json", "success",
+        F.when(F.col("records").isNotNull(), F.size("records")).alias("n"),
+        F.sha2(F.to_json("records"), 256).alias("digest"))
 
 
 def api_page_checks(api_pages: DataFrame) -> DataFrame:
@@ -78,39 +110,47 @@ def api_page_checks(api_pages: DataFrame) -> DataFrame:
                       "last_offset")
 
 
-def api_records(api_pages: DataFrame, checks: DataFrame) -> DataFrame:
-    """One row per record of every passing resource, in source order.
+def tagged_records(api_pages: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per record of every passing resource, in source order, with tagged strings and numbers.
 
     position = page offset + index in page: every used page before the last
     is full and sits at offset k*L, so the offset counts the records before
-    it.  record is the record re-serialized as compact JSON, keys in source
-    order, strings unescaped.
+    it.
     """
     ok = checks.where(F.col("ok")).select("resource_id", "last_offset")
     pages = api_pages.join(ok, "resource_id").where(F.col("page_offset") <= F.col("last_offset"))
-    parsed = pages.select("resource_id", "page_offset",
-                          F.from_json("payload", _RECORDS_SCHEMA).alias("j"))
-    exploded = parsed.select("resource_id", "page_offset", F.posexplode("j.result.records"))
+    exploded = _parsed_pages(pages).select("resource_id", "page_offset", F.posexplode("records"))
     return exploded.select("resource_id", (F.col("page_offset") + F.col("pos")).cast("bigint").alias("position"),
-                           lower_hex_escapes(F.col("col")).alias("record"))
+                           F.col("col").alias("tagged"))
 
 
-def content_fingerprints(records: DataFrame) -> DataFrame:
-    """A 64-hex digest of each resource's ordered record list.
+def api_records(api_pages: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per record of every passing resource: its position and its compact JSON text.
+
+    Keys keep their order and numbers their digits; strings are unescaped.
+    """
+    return tagged_records(api_pages, checks).select("resource_id", "position", _untagged(F.col("tagged")).alias("record"))
+
 
-    Each record is canonicalized (object keys sorted, values as parsed) and
+def content_fingerprints(api_pages: DataFrame, checks: DataFrame) -> DataFrame:
+    """A 64-hex digest of each passing resource's ordered record list.
+
+    Each record is canonicalized (object keys sorted, numbers as written) and
     hashed with its position; the four 64-bit lanes of those hashes are
     summed per resource and the sums hashed again with the record count.
     Equal lists give equal digests; a changed value, order or count changes
     them.  The sums are a partial aggregation, so no resource is gathered
-    into one row whatever its size.
+    into one row whatever its size.  An empty list has a digest too.
     """
-    canon = F.to_json(F.parse_json("record"))
+    text = F.coalesce("tagged", F.lit("null"))
+    # what can't be sorted (a plain string, an object with a repeated key) counts as it is
+    canon = F.coalesce(F.to_json(F.try_parse_json(text)), text)
     h = F.sha2(F.concat(F.col("position").cast("string"), F.lit(":"), canon), 256)
     lanes = [F.conv(F.substring(h, 16 * i + 1, 16), 16, 10).cast("decimal(20,0)") for i in range(4)]
-    agg = records.groupBy("resource_id").agg(
-        F.count(F.lit(1)).alias("records"), *[F.sum(lane).alias(f"s{i}") for i, lane in enumerate(lanes)])
-    digest = F.sha2(F.concat_ws(":", F.lit("records-v1"), F.col("records").cast("string"),
+    sums = tagged_records(api_pages, checks).groupBy("resource_id").agg(
+        *[F.sum(lane).alias(f"s{i}") for i, lane in enumerate(lanes)])
+    agg = checks.where(F.col("ok")).select("resource_id", "records").join(sums, "resource_id", "left")
+    digest = F.sha2(F.concat_ws(":", F.lit("records-v2"), F.col("records").cast("string"),
                                 *[F.col(f"s{i}").cast("string") for i in range(4)]), 256)
     return agg.select("resource_id", digest.alias("fingerprint"), "records")
 
@@ -131,50 +171,35 @@ def resource_versions(api_versions: DataFrame) -> DataFrame:
 
 
 def api_raw_fields(records: DataFrame) -> DataFrame:
-    """Raw typed field values of every datastore record.
+    """Raw typed field values of every tagged datastore record.
 
     Record keys are normalized like CSV labels (the last duplicate key
     wins); a field's value is its first alias whose value exists, is not
     JSON null and is not a blank string.  Per field the result has
     k_<field> (string, int, float, bool, container) and t_<field> (text),
     both null when absent; not_object marks records that are not objects.
-    The work is staged in projections so each value is parsed once.
     """
-    df = records.selectExpr("resource_id", "position", "from_json(record, 'map<string,variant>') as m")
+    fields = "case when startswith(tagged, '{') then from_json(tagged, 'map<string,string>') end"
+    df = records.selectExpr("resource_id", "position", f"{fields} as m")
     df = df.selectExpr(
         "resource_id", "position", "m is null as not_object",
-        f"transform(map_entries(m), x -> named_struct('k', {sql.normalize_label('x.key')}, 'v', x.value)) as e")
+        f"transform(map_entries(m), x -> named_struct('k', {sql.normalize_label('substring(x.key, 2)')}, "
+        "'v', x.value)) as e")
     options = {f: [f"o_{f}_{i}" for i in range(len(FIELD_ALIASES[f]))] for f in FIELDS}
     df = df.selectExpr("resource_id", "position", "not_object", *[
         f"try_element_at(filter(e, x -> x.k = {sql.lit(alias)}), -1).v as o_{f}_{i}"
         for f in FIELDS for i, alias in enumerate(FIELD_ALIASES[f])])
-    names = [n for f in FIELDS for n in options[f]]
-    df = df.selectExpr("*", *[f"schema_of_variant({n}) as ty_{n}" for n in names],
-                       *[f"try_variant_get({n}, '$', 'string') as tx_{n}" for n in names])
 
     def present(n: str) -> str:
-        return f"({n} is not null and ty_{n} != 'VOID' and not (ty_{n} = 'STRING' and {sql.is_blank('tx_' + n)}))"
+        return f"case when not (startswith({n}, 's') and {sql.is_blank(f'substring({n}, 2)')}) then {n} end"
 
-    chosen = []
-    for f in FIELDS:
-        chosen.append("coalesce(" + ", ".join(f"case when {present(n)} then ty_{n} end" for n in options[f])
-                      + f") as ty_{f}")
-        chosen.append("coalesce(" + ", ".join(f"case when {present(n)} then tx_{n} end" for n in options[f])
-                      + f") as tx_{f}")
-    df = df.selectExpr("resource_id", "position", "not_object", *chosen)
-    decimal = r"'^DECIMAL\\((\\d+),(\\d+)\\)$'"
+    df = df.selectExpr("resource_id", "position", "not_object", *[
+        f"coalesce({', '.join(map(present, options[f]))}) as v_{f}" for f in FIELDS])
     out = []
     for f in FIELDS:
-        t, x = f"ty_{f}", f"tx_{f}"
-        precision = f"try_cast(regexp_extract({t}, {decimal}, 1) as int)"
-        scale = f"try_cast(regexp_extract({t}, {decimal}, 2) as int)"
-        whole = f"(startswith({t}, 'DECIMAL') and {scale} = 0)"
-        ints = ", ".join(f"'{i}'" for i in _INT_TYPES)
-        out.append(f"""case when {t} = 'STRING' then 'string' when {t} = 'BOOLEAN' then 'bool'
-            when startswith({t}, 'OBJECT') or startswith({t}, 'ARRAY') then 'container'
-            when {t} in ({ints}) then 'int' when {whole} and {precision} > 18 then 'int'
-            when startswith({t}, 'DECIMAL') or {t} in ('DOUBLE', 'FLOAT') then 'float'
-            when {t} is not null then 'other' end as k_{f}""")
-        # a JSON float without fraction digits ('2019.0') reads back as a whole decimal
-        out.append(f"case when {whole} and {precision} <= 18 then concat({x}, '.0') else {x} end as t_{f}")
+        v = f"v_{f}"
+        out.append(f"""case when startswith({v}, 's') then 'string' when {v} rlike '^n-?[0-9]+$' then 'int'
+            when startswith({v}, 'n') then 'float' when {v} in ('true', 'false') then 'bool'
+            when {v} is not null then 'container' end as k_{f}""")
+        out.append(f"case when left({v}, 1) in ('s', 'n') then substring({v}, 2) end as t_{f}")
     return df.selectExpr("resource_id", "position", "not_object", *out)
