@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from .lake import Lake
 from .operators import audit, catalog, merge, people, ratelimit, records, serving, titles, validate
-from .plans import export, publish, refresh, sync
-from .session import fresh_dir
+from .plans import daily, export, publish, refresh, sync
+from .session import checkpoint_dir, fresh_dir
 from .sources import csv_landing, datastore, links
 from .streaming import rate_audit_stream as ras
 from .streaming import sync_stream as ss
@@ -140,6 +140,14 @@ def heavy_title_groups(spark, tables_dir):
     return titles.heavy_title_groups(_records(spark, tables_dir), 100)
 
 
+def pay_gap_by_title(spark, tables_dir):
+    return titles.pay_gap_by_title(_records(spark, tables_dir))
+
+
+def unusual_salaries(spark, tables_dir):
+    return titles.unusual_salaries(_records(spark, tables_dir))
+
+
 # --- people -----------------------------------------------------------------
 
 def person_history(spark, tables_dir):
@@ -184,6 +192,23 @@ def correction_suspects(spark, tables_dir):
     return people.correction_suspects(_records(spark, tables_dir))
 
 
+def employer_turnover(spark, tables_dir):
+    return people.employer_turnover(_records(spark, tables_dir))
+
+
+def search_suggestions(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return people.search_suggestions(t.salary_records, t.name_queries)
+
+
+def search_alerts(spark, tables_dir):
+    lake = _lake(spark, tables_dir, "alerts")
+    t = Tables(spark, tables_dir)
+    before = lake.read("salary_records")
+    sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake))
+    return people.search_alerts(before, lake.read("salary_records"), t.name_queries)
+
+
 def career_links(spark, tables_dir):
     return people.career_links(_records(spark, tables_dir))
 
@@ -200,7 +225,8 @@ def people_strings(spark, tables_dir):
 
 def people_index(spark, tables_dir):
     ordered = serving.ordered_people(_records(spark, tables_dir))
-    return serving.people_index(ordered, serving.people_strings(ordered)).drop("ordinal")
+    index = serving.people_index(ordered, serving.people_strings(ordered)).drop("ordinal")
+    return _stored(spark, tables_dir, "people_index", index, partition_by=["shard"])
 
 
 def shard_lookup(spark, tables_dir):
@@ -211,13 +237,17 @@ def shard_lookup(spark, tables_dir):
 
 
 def serving_json(spark, tables_dir):
-    return serving.serving_documents(_records(spark, tables_dir))
+    return publish.write_documents(_records(spark, tables_dir), fresh_dir(spark, "documents"),
+                                   dt.datetime.now(dt.timezone.utc))
 
 
 def shard_budget(spark, tables_dir):
     ordered = serving.ordered_people(_records(spark, tables_dir))
     strings = serving.people_strings(ordered)
-    return serving.shard_sizes(serving.people_index(ordered, strings), strings)
+    checkpoint_dir(spark)
+    sizes = serving.shard_sizes(serving.people_index(ordered, strings), strings).checkpoint()
+    publish.check_budget(sizes)
+    return sizes
 
 
 # --- audits -----------------------------------------------------------------
@@ -228,6 +258,13 @@ def constraint_audit(spark, tables_dir):
                                   t.source_state)
 
 
+def withdrawn_disclosures(spark, tables_dir):
+    t, csv_checks, page_checks, judged = _landing(spark, tables_dir)
+    sources = csv_checks.where("ok and data_rows > 0").select("resource_id").unionByName(
+        page_checks.where("ok and records > 0").select("resource_id"))
+    return audit.withdrawn_disclosures(t.record_sources, t.salary_records, sources, validate.valid_rows(judged))
+
+
 def source_overlap(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return audit.source_overlap(t.record_sources, t.salary_records)
@@ -299,12 +336,21 @@ def resource_versions(spark, tables_dir):
     return datastore.resource_versions(Tables(spark, tables_dir).api_versions)
 
 
+def _staging(spark, tables_dir) -> Lake:
+    """A lake with the landed rows: valid ones staged for the merge, the others in quarantine."""
+    judged = _landing(spark, tables_dir)[3]
+    lake = _lake(spark, tables_dir, "staging")
+    lake.commit({"staged_rows": lake.write("staged_rows", validate.valid_rows(judged)),
+                 "rejected_rows": lake.write("rejected_rows", validate.rejected_rows(judged))}, "staging")
+    return lake
+
+
 def validate_rows(spark, tables_dir):
-    return validate.valid_rows(_landing(spark, tables_dir)[3])
+    return _staging(spark, tables_dir).read("staged_rows")
 
 
 def rejected_rows(spark, tables_dir):
-    return validate.rejected_rows(_landing(spark, tables_dir)[3])
+    return _staging(spark, tables_dir).read("rejected_rows")
 
 
 def rejection_summary(spark, tables_dir):
@@ -318,6 +364,13 @@ def _lake(spark, tables_dir, purpose):
     return Lake(spark, fresh_dir(spark, purpose), seed=tables_dir)
 
 
+def _stored(spark, tables_dir, table, df, partition_by=None):
+    """Write df as a new version of a table, publish it and read it back."""
+    lake = _lake(spark, tables_dir, table)
+    lake.commit({table: lake.write(table, df, partition_by)}, table)
+    return lake.read(table).select(*df.columns)
+
+
 def sync_batch(spark, tables_dir):
     lake = _lake(spark, tables_dir, "sync")
     t = Tables(spark, tables_dir)
@@ -349,14 +402,14 @@ def load_counts(spark, tables_dir):
 
 def merge_records(spark, tables_dir):
     t, valid = _staged(spark, tables_dir)
-    return merge.merge_records(t.salary_records, valid, landing_time(t))
+    return _stored(spark, tables_dir, "salary_records", merge.merge_records(t.salary_records, valid, landing_time(t)))
 
 
 def merge_sources(spark, tables_dir):
     t, valid = _staged(spark, tables_dir)
     as_of = landing_time(t)
     merged = merge.merge_records(t.salary_records, valid, as_of)
-    return merge.merge_sources(t.record_sources, valid, merged, as_of)
+    return _stored(spark, tables_dir, "record_sources", merge.merge_sources(t.record_sources, valid, merged, as_of))
 
 
 def _catalog_inputs(spark, tables_dir):
@@ -377,6 +430,12 @@ def register_sources(spark, tables_dir):
     return catalog.register_sources(t.source_state, t.csv_files, t.api_versions)
 
 
+def daily_update(spark, tables_dir):
+    lake = _lake(spark, tables_dir, "daily")
+    t = Tables(spark, tables_dir)
+    return daily.daily_update(t, lake, fresh_dir(spark, "daily-outputs"), landing_time(t), sync.next_run_id(lake))
+
+
 def update_source_state(spark, tables_dir):
     lake = _lake(spark, tables_dir, "state")
     t = Tables(spark, tables_dir)
@@ -401,6 +460,20 @@ def discover_resources(spark, tables_dir):
     return links.discover_resources(Tables(spark, tables_dir).pages, SAMPLE_LINK_MARKER)
 
 
+def resource_catalogue(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    checkpoint_dir(spark)
+    advertised = links.advertised_resources(t.landing_pages, t.download_manifests).checkpoint()
+    landed = t.csv_files.select("resource_id").unionByName(t.api_versions.select("resource_id"))
+    lake = _lake(spark, tables_dir, "catalogue")
+    lake.commit({"resource_catalogue": lake.write("resource_catalogue", links.resource_catalogue(advertised, landed)),
+                 "failed_sites": lake.write("failed_sites", links.failed_sites(advertised))}, "catalogue")
+    found = lake.read("resource_catalogue")
+    if found.isEmpty():
+        raise ValueError("no publisher advertises a disclosure resource")
+    return found
+
+
 def refresh_report(spark, tables_dir):
     return refresh.refresh_report(_records(spark, tables_dir), fresh_dir(spark, "report"))
 

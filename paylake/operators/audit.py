@@ -105,6 +105,29 @@ def source_overlap(sources: DataFrame, records: DataFrame) -> DataFrame:
                       (F.col("records") - F.col("shared")).alias("only_here"), "orphan_links")
 
 
+def withdrawn_disclosures(links: DataFrame, records: DataFrame, judged: DataFrame, valid: DataFrame) -> DataFrame:
+    """Stored disclosures that their source no longer publishes.
+
+    judged names the sources that could be read and have rows (resource_id);
+    valid has their typed rows.  replacements counts the source's new rows of
+    the same person, employer and year: above 0 the disclosure was corrected,
+    at 0 withdrawn.  elsewhere tells whether another source still has it.
+    """
+    same = {"p_first": F.lower("first_name"), "p_last": F.lower("last_name"), "p_employer": F.lower("employer")}
+    known = records.select("record_id", "content_key", "year", *(c.alias(n) for n, c in same.items()))
+    linked = links.select("record_id", "resource_id").distinct().join(judged, "resource_id", "left_semi")
+    published = valid.select("resource_id", "content_key").distinct()
+    gone = linked.join(known, "record_id").join(published, ["resource_id", "content_key"], "left_anti")
+    group = ["resource_id", "year", *same]
+    new = (valid.select("resource_id", "content_key", "year", *(c.alias(n) for n, c in same.items())).distinct()
+           .join(records.select("content_key"), "content_key", "left_anti")
+           .groupBy(*group).agg(F.count(F.lit(1)).alias("replacements")))
+    still = published.select("content_key").distinct().withColumn("elsewhere", F.lit(True))
+    return gone.join(new, group, "left").join(still, "content_key", "left").select(
+        "record_id", "resource_id", F.coalesce("replacements", F.lit(0)).cast("bigint").alias("replacements"),
+        F.coalesce("elsewhere", F.lit(False)).alias("elsewhere"))
+
+
 def first_source(sources: DataFrame) -> DataFrame:
     """The first resource of each linked record by (first_seen_at, resource_id)."""
     first = F.min_by(F.struct("resource_id", "first_seen_at"), F.struct("first_seen_at", "resource_id"))

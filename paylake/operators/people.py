@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.money import format_cents, format_change
 from ..functions.text import WHITESPACE_CLASS, WHITESPACE_RUN, fold_name, title_key
 from ..session import checkpoint_dir
-from .guards import check_text
+from .guards import check_limit, check_text
 from .ordering import with_ordinal
 from .sql_text import fold_sql
 
@@ -84,11 +84,13 @@ def name_candidates(queries: DataFrame) -> DataFrame:
 
 
 def _matches(records: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query_id, record row) for every record of any candidate, once per record."""
+    """(query_id, record row) for every record of any candidate.
+
+    A record has one name and a search names each person once, so no pair repeats.
+    """
     cands = name_candidates(queries).select(
         "query_id", fold_name("first").alias("first_key"), fold_name("last").alias("last_key")).distinct()
-    keyed = with_name_keys(records)
-    return keyed.join(cands, ["first_key", "last_key"]).dropDuplicates(["query_id", "record_id"])
+    return with_name_keys(records).join(cands, ["first_key", "last_key"])
 
 
 def search_people(records: DataFrame, queries: DataFrame) -> DataFrame:
@@ -102,10 +104,18 @@ def search_people(records: DataFrame, queries: DataFrame) -> DataFrame:
         "salary_cents", "change_cents")
 
 
+def _found(records: DataFrame, queries: DataFrame) -> DataFrame:
+    """The query_id of every search that matches any record."""
+    cands = name_candidates(queries).select(
+        "query_id", fold_name("first").alias("first_key"), fold_name("last").alias("last_key"))
+    names = with_name_keys(records).select("first_key", "last_key").distinct()
+    return cands.join(names, ["first_key", "last_key"], "left_semi").select("query_id").distinct()
+
+
 def search_hit_rate(records: DataFrame, queries: DataFrame) -> DataFrame:
     """Per UTC day: searches, unusable (no candidates), hits and misses."""
     usable = name_candidates(queries).select("query_id").distinct().withColumn("usable", F.lit(True))
-    hits = _matches(records, queries).select("query_id").distinct().withColumn("hit", F.lit(True))
+    hits = _found(records, queries).withColumn("hit", F.lit(True))
     # the UTC calendar day, whatever the session time zone
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("asked_at") / 86_400_000_000).cast("int"))
     q = queries.select("query_id", utc_day.alias("day")) \
@@ -225,6 +235,80 @@ def correction_suspects(records: DataFrame, max_cents: int = 1) -> DataFrame:
                        (F.col("salary_cents") - F.col("prev_cents")).alias("difference_cents"))
 
 
+def employer_turnover(records: DataFrame) -> DataFrame:
+    """Per employer and year, the people who stayed, moved in or out, or joined or left the list.
+
+    Every person at an employer counts in that year (here) and in the next
+    (before); the person's other employers of the two years tell a move from
+    an entry or exit.
+    """
+    person = ["first_key", "last_key"]
+    at = with_name_keys(records).where(F.col("year").isNotNull()).select(
+        *person, "employer", F.col("year").cast("int").alias("year")).distinct()
+    both = at.select("*", F.lit(True).alias("here"), F.lit(False).alias("before")).unionByName(
+        at.select(*person, "employer", (F.col("year") + 1).alias("year"), F.lit(False).alias("here"),
+                  F.lit(True).alias("before")))
+    both = both.groupBy(*person, "employer", "year").agg(F.max("here").alias("here"), F.max("before").alias("before"))
+    anywhere = Window.partitionBy(*person, "year")  # one row per employer of a person
+    both = both.withColumns({"listed": F.max("here").over(anywhere), "was_listed": F.max("before").over(anywhere)})
+    here, before, listed, was_listed = map(F.col, ("here", "before", "listed", "was_listed"))
+    return both.groupBy("employer", "year").agg(
+        F.count_if(here).alias("people"), F.count_if(here & before).alias("stayed"),
+        F.count_if(here & ~before & was_listed).alias("moved_in"), F.count_if(here & ~was_listed).alias("newly_listed"),
+        F.count_if(before & ~here & listed).alias("moved_out"), F.count_if(before & ~listed).alias("dropped"),
+    ).where(F.col("people") > 0)
+
+
+def search_suggestions(records: DataFrame, queries: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For searches that find nobody, the stored names spelled most like the typed one.
+
+    A stored name is cut into max_distance + 1 pieces.  At most max_distance
+    edits leave one piece whole and move it by no more than that many places,
+    so only names that share such a piece are compared.
+    """
+    check_limit(max_distance, low=0, high=None)
+    d, pieces = max_distance, max_distance + 1
+    missed = name_candidates(queries).join(_found(records, queries), "query_id", "left_anti")
+    missed = missed.select("query_id", fold_name(F.concat_ws(" ", "first", "last")).alias("typed")).distinct()
+    people = with_name_keys(records).groupBy("first_key", "last_key").agg(
+        F.count(F.lit(1)).alias("disclosures"), F.max("year").cast("int").alias("latest_year"))
+    people = people.withColumn("stored", F.concat_ws(" ", "first_key", "last_key")).withColumn(
+        "size", F.length("stored"))
+
+    def piece(text: str, shift: str) -> str:
+        start, end = f"size * i div {pieces}", f"size * (i + 1) div {pieces}"
+        return f"substring({text}, cast({start} + {shift} + 1 as int), cast({end} - {start} as int))"
+
+    filed = people.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(d)))).withColumn(
+        "piece", F.expr(piece("stored", "0")))
+    looked = (missed.select("typed").distinct()
+              .withColumn("size", F.explode(F.sequence(F.greatest(F.length("typed") - d, F.lit(0)), F.length("typed") + d)))
+              .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(d))))
+              .withColumn("shift", F.explode(F.sequence(F.lit(-d), F.lit(d))))
+              .where(F.expr(f"size * i div {pieces} + shift >= 0"))
+              .withColumn("piece", F.expr(piece("typed", "shift"))).drop("shift").distinct())
+    near = (looked.join(filed, ["size", "i", "piece"])
+            .withColumn("distance", F.levenshtein("typed", "stored", d)).where(F.col("distance") >= 0)
+            .select("typed", "first_key", "last_key", "distance", "disclosures", "latest_year").distinct())
+    best = near.groupBy("typed").agg(F.min("distance").alias("distance"))
+    return missed.join(near.join(best, ["typed", "distance"]), "typed").select(
+        "query_id", "first_key", "last_key", "distance", "disclosures", "latest_year")
+
+
+def search_alerts(before: DataFrame, after: DataFrame, queries: DataFrame) -> DataFrame:
+    """For every name search, the disclosures of that name that after has and before lacks.
+
+    earlier is the number of records that the search found before.
+    """
+    new = after.join(before.select("content_key"), "content_key", "left_anti")
+    hits = _matches(new, queries)
+    earlier = _matches(before, queries.join(hits.select("query_id").distinct(), "query_id", "left_semi")).groupBy(
+        "query_id").agg(F.count(F.lit(1)).alias("earlier"))
+    return hits.join(earlier, "query_id", "left").select(
+        "query_id", "content_key", "first_name", "last_name", "job_title", "employer", "year", "salary_cents",
+        F.coalesce("earlier", F.lit(0)).cast("bigint").alias("earlier"))
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 _PEAKS_SQL = f"""
 with keyed as (
@@ -335,3 +419,38 @@ select day, count(*) as searches, count(*) filter (where not usable) as unusable
        count(*) - count(*) filter (where not usable) - count(*) filter (where hit) as misses
 from q group by day
 """
+
+EMPLOYER_TURNOVER_SQL = f"""
+with a as (
+  select distinct {fold_sql('first_name')} as f, {fold_sql('last_name')} as l, employer, year from salary_records),
+now as (
+  select employer, year, count(*) as people,
+         count(*) filter (where exists (
+           from a b where b.f = a.f and b.l = a.l and b.year = a.year - 1 and b.employer = a.employer)) as stayed,
+         count(*) filter (where not exists (from a b where b.f = a.f and b.l = a.l and b.year = a.year - 1)) as new
+  from a group by employer, year),
+gone as (
+  select employer, year + 1 as year,
+         count(*) filter (where exists (from a b where b.f = a.f and b.l = a.l and b.year = a.year + 1)) as moved_out,
+         count(*) filter (where not exists (from a b where b.f = a.f and b.l = a.l and b.year = a.year + 1)) as dropped
+  from a where not exists (
+    from a b where b.f = a.f and b.l = a.l and b.year = a.year + 1 and b.employer = a.employer)
+  group by employer, year)
+select employer, year, people, stayed, people - stayed - new as moved_in, new as newly_listed,
+       coalesce(moved_out, 0) as moved_out, coalesce(dropped, 0) as dropped
+from now left join gone using (employer, year)
+"""
+
+SEARCH_SUGGESTIONS_SQL = _MATCHES_SQL + """
+, missed as (select distinct query_id, fk || ' ' || lk as typed from keys where query_id not in (select query_id from m)),
+people as (
+  select """ + f"{fold_sql('first_name')} as first_key, {fold_sql('last_name')} as last_key" + """,
+         count(*) as disclosures, max(year) as latest_year
+  from salary_records group by all),
+near as (
+  select query_id, first_key, last_key, levenshtein(typed, first_key || ' ' || last_key) as distance, disclosures,
+         latest_year
+  from missed cross join people where abs(len(typed) - len(first_key) - len(last_key) - 1) <= 2)
+select * from near where distance <= 2
+qualify distance = min(distance) over (partition by query_id)
+"""

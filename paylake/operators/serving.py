@@ -21,6 +21,8 @@ from .titles import top_job_titles
 # Size limits of the people shards, in bytes.
 MAX_SHARD_BYTES = 20 * 1024 * 1024
 MAX_TOTAL_BYTES = 500 * 1024 * 1024
+# History rows, employers and titles in one rendered document.
+PART_ROWS = 50_000
 
 def _people_order() -> list:
     return [F.col("shard").asc(), F.col("last_key").asc(), F.col("first_key").asc(),
@@ -72,7 +74,7 @@ def shard_lookup(index: DataFrame, strings: DataFrame, queries: DataFrame) -> Da
         "query_id", fold_name("first").alias("fk"), fold_name("last").alias("lk"))
     cands = cands.select("query_id", shard_key("lk").alias("shard"),
                          F.concat_ws("|", "lk", "fk").alias("person_key")).distinct()
-    rows = index.join(cands, ["shard", "person_key"]).dropDuplicates(["query_id", "record_id"])
+    rows = index.join(cands, ["shard", "person_key"])
     emp = strings.where(F.col("kind") == "employer").select(
         "shard", F.col("ix").alias("employer_ix"), F.col("value").alias("employer"))
     tit = strings.where(F.col("kind") == "title").select(
@@ -155,27 +157,33 @@ def shard_sizes(index: DataFrame, strings: DataFrame) -> DataFrame:
     return total.withColumn("within_budget", F.col("bytes") <= MAX_SHARD_BYTES)
 
 
-def render_shards(index: DataFrame, strings: DataFrame) -> DataFrame:
-    """(shard, document) with the whole shard JSON; call only after the size check."""
-    rows = shard_rows(index)
-    persons = rows.groupBy("shard", "person_key").agg(
+def render_shards(index: DataFrame, strings: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """(shard, part, document): each people shard as JSON documents of bounded size.
+
+    A part holds at most part_rows history rows, employers and titles.  Its
+    lists continue those of the part before, also within a person, so a shard
+    of any size is the concatenation of its parts.
+    """
+    starts = index.groupBy("shard").agg(F.min("ordinal").alias("start"))
+    rows = shard_rows(index).join(starts, "shard").withColumn("part", F.expr(f"(ordinal - start) div {part_rows}"))
+    persons = rows.groupBy("shard", "part", "person_key").agg(
         F.min("ordinal").alias("first"),
         F.array_sort(F.collect_list(F.struct("ordinal", "row_json"))).alias("rows"))
-    persons = persons.select("shard", "first", F.concat(
+    persons = persons.select("shard", "part", "first", F.concat(
         json_strings("person_key"), F.lit(":["),
         F.array_join(F.transform("rows", lambda r: r["row_json"]), ","), F.lit("]")).alias("entry"))
-    people = persons.groupBy("shard").agg(
+    people = persons.groupBy("shard", "part").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("first", "entry"))),
                                  lambda p: p["entry"]), ",").alias("people"))
-    dicts = strings.groupBy("shard").agg(
+    dicts = strings.withColumn("part", F.expr(f"bigint(ix) div {part_rows}")).groupBy("shard", "part").agg(
         F.array_sort(F.collect_list(F.when(F.col("kind") == "employer", F.struct("ix", "value")))).alias("e"),
         F.array_sort(F.collect_list(F.when(F.col("kind") == "title", F.struct("ix", "value")))).alias("t"))
-    dicts = dicts.select("shard",
+    dicts = dicts.select("shard", "part",
                          _json(F.transform("e", lambda x: x["value"])).alias("employers"),
                          _json(F.transform("t", lambda x: x["value"])).alias("titles"))
-    doc = F.concat(F.lit('{"employers":'), F.col("employers"), F.lit(',"titles":'), F.col("titles"),
-                   F.lit(',"people":{'), F.col("people"), F.lit("}}"))
-    return people.join(dicts, "shard").select("shard", doc.alias("document"))
+    doc = F.concat(F.lit('{"employers":'), F.coalesce("employers", F.lit("[]")), F.lit(',"titles":'),
+                   F.coalesce("titles", F.lit("[]")), F.lit(',"people":{'), F.coalesce("people", F.lit("")), F.lit("}}"))
+    return people.join(dicts, ["shard", "part"], "full_outer").select("shard", "part", doc.alias("document"))
 
 
 # Reference SQL (DuckDB) stating what the queries above return.

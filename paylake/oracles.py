@@ -37,6 +37,8 @@ ORACLE_SQL = {
     "stale_sources": audit.STALE_SOURCES_SQL,
     "constraint_audit": audit.CONSTRAINT_AUDIT_SQL,
     "correction_suspects": people.CORRECTION_SUSPECTS_SQL,
+    "employer_turnover": people.EMPLOYER_TURNOVER_SQL,
+    "search_suggestions": people.SEARCH_SUGGESTIONS_SQL,
     "name_candidates": people.NAME_CANDIDATES_SQL,
     "search_people": people.SEARCH_PEOPLE_SQL,
     "search_hit_rate": people.SEARCH_HIT_RATE_SQL,

@@ -53,12 +53,29 @@ def served_build(spark: SparkSession, site_root: str) -> str | None:
     return row["b"]
 
 
+def _stamp(at: dt.datetime) -> str:
+    return at.astimezone(dt.timezone.utc).replace(microsecond=0).isoformat().replace("+00:00", "Z")
+
+
+def write_documents(records: DataFrame, out_dir: str, generated_at: dt.datetime) -> DataFrame:
+    """Write the JSON documents and, once they are complete, when they were generated.
+
+    Returns the written (path, document) rows.  Nothing is written when no
+    year is listed (ValueError).
+    """
+    spark = records.sparkSession
+    docs = serving.serving_documents(records)
+    docs.write.partitionBy("path").text(f"{out_dir}/documents")
+    meta = spark.createDataFrame([(f'{{"generated_at":"{_stamp(generated_at)}"}}',)], "value string")
+    meta.coalesce(1).write.text(f"{out_dir}/meta")
+    return spark.read.schema("document string, path string").text(f"{out_dir}/documents").select("path", "document")
+
+
 def publish_site(records: DataFrame, site_root: str, generated_at: dt.datetime) -> DataFrame:
     """Build every serving dataset into a new folder and make it the served build.
 
     Returns one row per dataset written.  Refuses (ValueError) when no year
-    is listed or the shards exceed their size budget; the served build then
-    stays as it was.
+    is listed; the served build then stays as it was.
     """
     spark = records.sparkSession
     if records.limit(1).count() == 0:
@@ -67,16 +84,12 @@ def publish_site(records: DataFrame, site_root: str, generated_at: dt.datetime)
     ordered = serving.ordered_people(records)
     strings = serving.people_strings(ordered)
     index = serving.people_index(ordered, strings)
-    check_budget(serving.shard_sizes(index, strings))
 
-    docs = serving.serving_documents(records)
-    docs.write.partitionBy("path").text(f"{build}/documents")
+    write_documents(records, build, generated_at)
     index.drop("ordinal").write.partitionBy("shard").parquet(f"{build}/people_index")
     strings.write.partitionBy("shard").parquet(f"{build}/people_strings")
-    serving.render_shards(index, strings).write.partitionBy("shard").text(f"{build}/people")
-    stamp = generated_at.astimezone(dt.timezone.utc).replace(microsecond=0).isoformat().replace("+00:00", "Z")
-    meta = spark.createDataFrame([(f'{{"generated_at":"{stamp}"}}',)], "value string")
-    meta.coalesce(1).write.text(f"{build}/meta")
+    serving.render_shards(index, strings).write.partitionBy("shard", "part").text(f"{build}/people")
+    stamp = _stamp(generated_at)
     spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.text(f"{build}/{MARKER}")
 
     log = _site_log(spark, site_root)

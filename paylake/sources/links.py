@@ -17,15 +17,19 @@ _ADDENDUM = r"/(\d{4})/addendum/?$"
 DISCLOSURE_RESOURCE_PATH = r"(?i)public-sector-salary-disclosure.*/resource/[^/]+$"
 
 
-def resource_ids_from_urls(csv_files: DataFrame) -> DataFrame:
-    """The resource id each file URL names, its kind, and whether it matches the landed id."""
-    path = F.regexp_replace(url_path(F.col("source_url")), "/+$", "")
-    parts = F.split(path, "/")
+def url_resource_id(url: Column) -> Column:
+    """The resource id that a URL names: its last path segment, or the one before a .csv file."""
+    parts = F.split(F.regexp_replace(url_path(url), "/+$", ""), "/")
     last = F.element_at(parts, -1)
-    is_csv = F.lower(path).endswith(".csv")
     before = F.when(F.size(parts) >= 2, F.element_at(parts, -2))
     raw_id = F.when(F.lower(last).endswith(".csv"), before).otherwise(last)
-    url_id = F.when((F.coalesce(raw_id, F.lit("")) != "") & (F.lower(raw_id) != "resource"), raw_id)
+    return F.when((F.coalesce(raw_id, F.lit("")) != "") & (F.lower(raw_id) != "resource"), raw_id)
+
+
+def resource_ids_from_urls(csv_files: DataFrame) -> DataFrame:
+    """The resource id each file URL names, its kind, and whether it matches the landed id."""
+    is_csv = F.lower(F.regexp_replace(url_path(F.col("source_url")), "/+$", "")).endswith(".csv")
+    url_id = url_resource_id(F.col("source_url"))
     return csv_files.select(
         "resource_id", url_id.alias("url_id"),
         F.when(is_csv, F.lit("csv")).otherwise(F.lit("ckan")).alias("kind"),
@@ -116,6 +120,63 @@ def resolve_manifest(advertised: DataFrame, manifest: DataFrame, manifest_url: s
                          reason.isNull().alias("ok"), reason.alias("reason"))
 
 
+# Pages that stand for the yearly file named in the site's manifest.
+_YEARLY_PAGE = r"^/public-sector-salary-disclosure/(\d{4})/(all-sectors-and-seconded-employees|addendum)/?$"
+_RESOURCE_PAGE = r"(?i)^(?=.*public-sector-salary-disclosure).*/resource/[^/]+/?$"
+
+
+def advertised_resources(landing_pages: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Every disclosure resource a publisher's page advertises, directly or through its manifest.
+
+    Returns site, page_id, pos (place on the page), origin, link, resource_id
+    and the problem that makes the link unusable (null when there is none).
+    """
+    found = landing_pages.select("site", "page_id", F.posexplode(page_links("html", "url")).alias("pos", "link"))
+    path = url_path(F.col("link"))
+    yearly = path.rlike(_YEARLY_PAGE)
+    found = found.where(yearly | path.rlike(_RESOURCE_PAGE)).withColumns({
+        "year": F.when(yearly, F.regexp_extract(path, _YEARLY_PAGE, 1)),
+        "kind": F.when(yearly, F.when(F.regexp_extract(path, _YEARLY_PAGE, 2) == "addendum", F.lit("Addendum"))
+                       .otherwise(F.lit("Compendium")))})
+    files = manifests.select(
+        "site", "manifest_url", F.explode(F.from_json(
+            "payload", "map<string,map<string,map<string,map<string,string>>>>")).alias("year", "kinds")).select(
+        "site", "manifest_url", "year", F.explode("kinds").alias("kind", "langs")).select(
+        "site", "manifest_url", "year", "kind", F.trim(F.col("langs")["en"]["csv"]).alias("file"))
+    joined = found.join(files, ["site", "year", "kind"], "left")
+    from_manifest = F.col("year").isNotNull()
+    joined = joined.withColumn("target", F.when(from_manifest, resolve_link(F.col("manifest_url"), F.col("file")))
+                               .otherwise(F.col("link")))
+    is_file = F.col("target").rlike("(?i)^https?://") & F.lower(url_path(F.col("target"))).endswith(".csv")
+    problem = (F.when(from_manifest & F.col("file").isNull(), F.lit("no file in the manifest"))
+               .when(from_manifest & (F.col("file") == ""), F.lit("blank file in the manifest"))
+               .when(from_manifest & ~F.coalesce(is_file, F.lit(False)), F.lit("manifest file is not a CSV download"))
+               .when(url_resource_id(F.col("target")).isNull(), F.lit("link names no resource")))
+    return joined.select("site", "page_id", "pos",
+                         F.when(from_manifest, F.lit("manifest")).otherwise(F.lit("page")).alias("origin"),
+                         F.col("target").alias("link"), url_resource_id(F.col("target")).alias("resource_id"),
+                         problem.alias("problem"))
+
+
+def failed_sites(advertised: DataFrame) -> DataFrame:
+    """Sites with an unusable link, and the first problem by page and place."""
+    return advertised.where(F.col("problem").isNotNull()).groupBy("site").agg(
+        F.min_by("problem", F.struct("page_id", "pos")).alias("reason"))
+
+
+def resource_catalogue(advertised: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each advertised resource of the sites without a problem, once, and whether it has landed.
+
+    Page links go before manifest files, then the first place counts.
+    """
+    good = advertised.join(failed_sites(advertised), "site", "left_anti")
+    first = good.groupBy("resource_id").agg(F.min_by(F.struct("link", "origin"), F.struct(
+        (F.col("origin") != "page").alias("later"), "page_id", "pos")).alias("f"))
+    here = landed.select("resource_id").distinct().withColumn("landed", F.lit(True))
+    return first.join(here, "resource_id", "left").select(
+        "resource_id", "f.link", "f.origin", F.coalesce("landed", F.lit(False)).alias("landed"))
+
+
 # Reference SQL (DuckDB) stating what resource_ids_from_urls returns.
 RESOURCE_IDS_FROM_URLS_SQL = """
 with p as (
