@@ -30,8 +30,8 @@ ORDER = 5
 BEGIN, END = 0xFE, 0xFF  # bytes that UTF-8 never uses
 MAX_GRAMS = 1_000_000
 MAX_HEAD_WORDS = 500_000
-PIECE = 1 << 20
-FLUSH = 1 << 21
+PIECE = 1 << 18  # small enough that arrays over a piece reuse memory
+FLUSH = 1 << 23
 HELD_OUT_FOLD, FOLDS = 2, 7
 
 _WHITE = np.zeros(256, bool)
@@ -112,39 +112,55 @@ def pieces(texts: Iterable[bytes], size: int = PIECE) -> Iterator[Piece]:
         yield Piece(parts, owner)
 
 
-def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and the sum of their counts."""
-    if counts is None:
-        return np.unique(keys, return_counts=True)
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+class Counter:
+    """Counts keys; they wait in one buffer, which is sorted in place when it is full."""
+
+    def __init__(self, size: int = FLUSH):
+        self.keys, self.held = np.empty(size, np.uint64), 0
+
+    def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Take keys in; gives (distinct keys, counts) each time the buffer fills up."""
+        while len(keys):
+            part, keys = np.split(keys, [len(self.keys) - self.held])
+            self.keys[self.held:self.held + len(part)] = part
+            self.held += len(part)
+            if self.held == len(self.keys):
+                yield from self.flush()
+
+    def flush(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.held:
+            keys = self.keys[:self.held]
+            keys.sort()
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            yield keys[first], np.diff(first, append=self.held)
+            self.held = 0
+
+
 def count_training(docs: DataFrame) -> DataFrame:
     """(is_word, code, n): how often the texts hold each word and each packed gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bool, list] = {True: [], False: []}
+        words, grams = Counter(), Counter()
 
-        def flush(is_word: bool) -> pa.RecordBatch:
-            keys, counts = (np.concatenate(x) for x in zip(*held[is_word]))
-            keys, counts = _tally(keys, counts)
-            held[is_word] = []
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), is_word)), pa.array(keys.view(np.int64)), pa.array(counts)],
-                names=["is_word", "code", "n"])
+        def rows(is_word: bool, counted: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            for keys, n in counted:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), is_word)), pa.array(keys.view(np.int64)), pa.array(n)],
+                    names=["is_word", "code", "n"])
 
         for batch in batches:
             for piece in pieces(t.as_py() for t in batch.column(1)):
-                held[True].append(_tally(piece.words()[0]))
-                held[False].append(_tally(piece.grams()))
-                for is_word in held:
-                    if sum(len(keys) for keys, _ in held[is_word]) > FLUSH:
-                        yield flush(is_word)
-        for is_word in held:
-            if held[is_word]:
-                yield flush(is_word)
+                yield from rows(True, words.add(piece.words()[0]))
+                yield from rows(False, grams.add(piece.grams()))
+        yield from rows(True, words.flush())
+        yield from rows(False, grams.flush())
 
     return (id_and_bytes(docs).mapInArrow(run, "is_word boolean, code long, n long")
             .groupBy("is_word", "code").agg(F.sum("n").alias("n")))
@@ -209,7 +225,7 @@ class ContextTrie:
             self.levels.append((keys, n, contexts, sums(n), np.diff(np.append(first, len(keys))), given))
             shorter = keys, n
         seen = self.levels[ORDER][0]
-        parts = [self.by_escape(seen[i:i + PIECE // 8]) for i in range(0, len(seen), PIECE // 8)]
+        parts = [self.by_escape(seen[i:i + PIECE // 2]) for i in range(0, len(seen), PIECE // 2)]
         self.seen = Lookup(seen, np.concatenate(parts or [np.zeros(0)]))
 
     def by_escape(self, grams: np.ndarray) -> np.ndarray:
