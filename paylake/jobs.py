@@ -500,8 +500,7 @@ def rate_audit_stream(spark, tables_dir):
 
 def sync_stream(spark, tables_dir):
     lake = _lake(spark, tables_dir, "sync-stream")
-    first = sync.next_run_id(lake)
-    ss.start_sync_stream(spark, tables_dir, lake, f"{lake.root}/_stream_checkpoint", first)
+    first = ss.run_sync_stream(spark, tables_dir, lake, f"{lake.root}/_stream_checkpoint", last=True)
     return ss.stream_outcomes(lake, first)
 
 

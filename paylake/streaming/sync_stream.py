@@ -1,82 +1,137 @@
 """The incremental load as a restartable stream over newly landed resources.
 
-A resource counts as arrived when its catalogue row (a csv_files row or an
-api_versions row) lands; its data lines or pages land before it.  Every
-micro-batch runs the batch load for exactly the resources that arrived in
-it, against the lake as the previous batches left it, so the load order is
-the arrival order (ties by resource_id).  The stream's checkpoint records
-which files were consumed; each batch's run id is derived from the batch id
-and a batch whose run is already committed is skipped, so a restart never
-loads a resource twice.
+Every file that lands in csv_files, csv_rows, api_pages or api_versions wakes
+the stream.  It then loads the resources that are complete and that it has not
+loaded yet, with the batch load, against the lake as earlier batches left it.
+The load order is thus the arrival order (ties by resource_id).
+
+A datastore resource is complete when no page is missing.  A CSV file is
+complete when its lines are there; they land in one file, before or after the
+catalogue row in csv_files.  What is still incomplete waits for the next file.
+
+The lake remembers the first run of each stream, and its ledger says what has
+been loaded since.  A batch that is repeated after a restart, even after its
+commit, therefore finds nothing left to load.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..lake import Lake
-from ..plans.sync import run_sync
+from ..plans.sync import next_run_id, run_sync
 from ..session import checkpoint_dir
+from ..sources.datastore import api_page_checks
 
-CSV_FILES_SCHEMA = ("resource_id string, source_url string, year_label string, http_status int, etag string, "
-                    "last_modified string, content_sha256 string, byte_count bigint, header array<string>, "
-                    "fetched_at timestamp")
-API_VERSIONS_SCHEMA = "resource_id string, payload string, fetched_at timestamp"
+SCHEMAS = {
+    "csv_files": "resource_id string, source_url string, year_label string, http_status int, etag string, "
+                 "last_modified string, content_sha256 string, byte_count bigint, header array<string>, "
+                 "fetched_at timestamp",
+    "csv_rows": "resource_id string, line_no bigint, cells array<string>",
+    "api_pages": "resource_id string, page_offset bigint, page_limit int, payload string, fetched_at timestamp",
+    "api_versions": "resource_id string, payload string, fetched_at timestamp",
+}
 
 
 @dataclass
 class Landing:
-    """The landing tables restricted to one batch of arrived resources."""
+    """Landing tables, whole or restricted to some resources."""
 
     csv_files: DataFrame
     csv_rows: DataFrame
     api_pages: DataFrame
     api_versions: DataFrame
 
+    def only(self, ids: DataFrame) -> Landing:
+        return Landing(*(getattr(self, table).join(ids, "resource_id", "left_semi") for table in SCHEMAS))
 
-def _committed(lake: Lake, run_id: int) -> bool:
-    return lake.read("sync_runs").where(F.col("run_id") == run_id).limit(1).count() > 0
+    def catalogue(self) -> DataFrame:
+        """(resource_id, fetched_at) of every resource that a catalogue table names."""
+        return self.csv_files.select("resource_id", "fetched_at").unionByName(
+            self.api_versions.select("resource_id", "fetched_at"))
 
 
-def start_sync_stream(spark: SparkSession, landing_dir: str, lake: Lake, checkpoint: str,
-                      first_run_id: int, files_per_batch: int = 1):
-    """Consume every landed catalogue file (available-now) and load each batch."""
-    files = (spark.readStream.schema(CSV_FILES_SCHEMA).option("pathGlobFilter", "csv_files*.parquet")
-             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-             .select("resource_id", "fetched_at"))
-    versions = (spark.readStream.schema(API_VERSIONS_SCHEMA).option("pathGlobFilter", "api_versions*.parquet")
-                .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-                .select("resource_id", "fetched_at"))
-    arrivals = files.unionByName(versions)
+def _pattern(landing_dir: str, table: str) -> str:
+    return f"{landing_dir.rstrip('/')}/{table}*.parquet"
 
-    def landed(table: str) -> DataFrame:
-        """Everything that has landed of a table, in whichever files, as the stream sees it."""
-        return spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}*.parquet")
 
-    checkpoint_dir(spark)
+def read_landing(spark: SparkSession, landing_dir: str) -> Landing:
+    """Everything that has landed so far, in whichever files; a table without any is empty."""
+    def landed(table: str) -> DataFrame:
+        try:
+            return spark.read.schema(SCHEMAS[table]).parquet(_pattern(landing_dir, table))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], SCHEMAS[table])
+
+    return Landing(*map(landed, SCHEMAS))
+
+
+def complete(landing: Landing) -> DataFrame:
+    """Ids of the resources that have all their lines or pages."""
+    files = landing.csv_files
+    no_lines = files.where("http_status is distinct from 200").select("resource_id")
+    with_lines = files.join(landing.csv_rows, "resource_id", "left_semi").select("resource_id")
+    paged = api_page_checks(landing.api_pages).where("reason is distinct from 'missing_page'").select("resource_id")
+    return no_lines.union(with_lines).union(
+        landing.api_versions.select("resource_id").join(paged, "resource_id", "left_semi")).distinct()
+
+
+def _first_run(lake: Lake, checkpoint: str) -> int:
+    """The run id from which the stream with this checkpoint folder counts its own runs."""
+    streams = None
+    if "sync_streams" in lake.snapshot():
+        streams = lake.read("sync_streams")
+        known = streams.where(F.col("checkpoint") == checkpoint).first()
+        if known is not None:
+            return known["first_run_id"]
+    first = next_run_id(lake)
+    row = lake.spark.createDataFrame([(checkpoint, first)], "checkpoint string, first_run_id long")
+    lake.commit({"sync_streams": lake.write("sync_streams", row if streams is None else streams.unionByName(row))},
+                "stream")
+    return first
+
+
+def load_waiting(landing: Landing, lake: Lake, first_run_id: int, incomplete: bool = False) -> None:
+    """Load what has landed and has no outcome since first_run_id; incomplete resources only if told so."""
+    checkpoint_dir(lake.spark)
+    done = lake.read("run_resources").where(F.col("run_id") >= first_run_id)
+    waiting = landing.catalogue().join(done, "resource_id", "left_anti").checkpoint()
+    if waiting.isEmpty():
+        return
+    if not incomplete:
+        waiting = waiting.join(complete(landing.only(waiting)), "resource_id", "left_semi").checkpoint()
+    as_of = waiting.agg(F.max("fetched_at").alias("at")).first()["at"]
+    if not waiting.isEmpty():
+        run_sync(landing.only(waiting), lake, as_of, next_run_id(lake))
+
+
+def run_sync_stream(spark: SparkSession, landing_dir: str, lake: Lake, checkpoint: str, last: bool = False) -> int:
+    """Load everything that has landed since the stream last ran, then stop; returns its first run id.
+
+    last says that nothing more will land: resources that are still incomplete
+    are then judged as they are, as a batch load would.
+    """
+    first = _first_run(lake, checkpoint)
+    arrivals = None
+    for table in SCHEMAS:
+        ids = spark.readStream.schema("resource_id string").parquet(_pattern(landing_dir, table))
+        arrivals = ids if arrivals is None else arrivals.union(ids)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        run_id = first_run_id + batch_id
-        if _committed(lake, run_id):
-            return
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("fetched_at").alias("as_of")).first()
-        if stats["n"] == 0:
-            return
-        ids = batch.select("resource_id").distinct().checkpoint(eager=True)
-        landing = Landing(
-            csv_files=landed("csv_files").join(ids, "resource_id", "left_semi"),
-            csv_rows=landed("csv_rows").join(ids, "resource_id", "left_semi"),
-            api_pages=landed("api_pages").join(ids, "resource_id", "left_semi"),
-            api_versions=landed("api_versions").join(ids, "resource_id", "left_semi"))
-        run_sync(landing, lake, stats["as_of"], run_id)
+        load_waiting(read_landing(spark, landing_dir), lake, first)
 
     query = (arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return query
+    if last:
+        load_waiting(read_landing(spark, landing_dir), lake, first, incomplete=True)
+    return first
 
 
 def stream_outcomes(lake: Lake, first_run_id: int) -> DataFrame:

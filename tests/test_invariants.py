@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -137,31 +136,36 @@ def test_stream_load_equals_batch_load(spark, sf0001, tmp_path):
     batch_lake = Lake(spark, str(tmp_path / "batch"), seed=sf0001)
     sync.run_sync(t, batch_lake, jobs.landing_time(t), 500)
     stream_lake = Lake(spark, str(tmp_path / "stream"), seed=sf0001)
-    ss.start_sync_stream(spark, sf0001, stream_lake, str(tmp_path / "ckpt"), 500)
+    first = ss.run_sync_stream(spark, sf0001, stream_lake, str(tmp_path / "ckpt"), last=True)
     cols = ["content_key", "first_name", "last_name", "job_title", "employer", "year", "salary_cents"]
     assert sorted(stream_lake.read("salary_records").select(*cols).collect()) == sorted(
         batch_lake.read("salary_records").select(*cols).collect())
-    # a restart with nothing new changes nothing
-    ss.start_sync_stream(spark, sf0001, stream_lake, str(tmp_path / "ckpt"), 500)
-    assert stream_lake.read("sync_runs").where("run_id >= 500").count() == 1
-    assert os.path.isdir(str(tmp_path / "ckpt"))
+    outcomes = ss.stream_outcomes(stream_lake, first)
+    assert sorted(outcomes.collect(), key=str) == sorted(
+        batch_lake.read("run_resources").where("run_id = 500").select(*outcomes.columns).collect(), key=str)
 
 
-def test_stream_loses_nothing_of_split_landing_tables(spark, sf0001, tmp_path):
+def test_stream_waits_for_whole_resources_and_resumes(spark, sf0001, tmp_path):
+    """Three arrivals, catalogue rows before, with and after their data, and a batch repeated after its commit."""
     from paylake.streaming import sync_stream as ss
     landing = tmp_path / "landing"
     landing.mkdir()
-    for name in ("csv_files", "csv_rows", "api_pages", "api_versions"):
-        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
-        for part in range(2):
-            arrived = table.where(F.abs(F.hash("resource_id")) % 2 == part).toArrow()
-            pq.write_table(arrived, str(landing / f"{name}_{part}.parquet"))
-    lake = Lake(spark, str(tmp_path / "lake"), seed=sf0001)
-    ss.start_sync_stream(spark, str(landing), lake, str(tmp_path / "ckpt"), 500)
-    got = sorted(r.resource_id for r in ss.stream_outcomes(lake, 500).collect())
     t = Tables(spark, sf0001)
-    landed = t.csv_files.select("resource_id").union(t.api_versions.select("resource_id")).distinct()
-    assert got == sorted(r.resource_id for r in landed.collect())
+    lake = Lake(spark, str(tmp_path / "lake"), seed=sf0001)
+    part = F.abs(F.hash("resource_id")) % 3
+    arrival = {"csv_files": part, "api_versions": part, "csv_rows": (part + 1) % 3,
+               "api_pages": F.abs(F.hash("resource_id", "page_offset")) % 3}
+    for step in range(3):
+        for name, when in arrival.items():
+            pq.write_table(getattr(t, name).where(when == step).toArrow(), str(landing / f"{name}_{step}.parquet"))
+        first = ss.run_sync_stream(spark, str(landing), lake, str(tmp_path / "ckpt"), last=step == 2)
+        ss.load_waiting(ss.read_landing(spark, str(landing)), lake, first)
+    got = {r.resource_id: r for r in ss.stream_outcomes(lake, first).collect()}
+    assert ss.stream_outcomes(lake, first).count() == len(got)
+    assert lake.read("sync_runs").where(F.col("run_id") >= first).count() > 1
+    batch = {r.resource_id: r for r in jobs.sync_batch(spark, sf0001).collect()}
+    same = ["status", "rows_fetched", "rows_valid", "rows_rejected"]
+    assert {k: [r[c] for c in same] for k, r in got.items()} == {k: [r[c] for c in same] for k, r in batch.items()}
 
 
 def test_shard_sizes_cover_every_record(spark, sf001):
