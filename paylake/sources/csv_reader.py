@@ -1,75 +1,99 @@
 """Read downloaded CSV files into the landing shape (csv_files, csv_rows).
 
-A CSV file with quoted line breaks cannot be split safely, so each file is
-one unit of work: the files are listed and read as binary by Spark, and one
-Arrow-batched task per file decodes it as strict UTF-8 (a leading byte-order
-mark is kept on the first label, where header normalization removes it),
-parses it with Python's csv module and emits the header, the SHA-256 of the
-bytes and one row per data line.  Undecodable bytes or an unclosed quote
-fail the whole file: it gets a read_error and no rows.
+Files of any size are read in splits, line by line.  A line break inside quotes
+does not end a record: a line begins a record if an even number of quotes
+stands before it in its file.  Quotes are counted within each split, and a
+small table with one row per split carries the counts on to the next.
+
+A file with undecodable bytes or broken quoting fails as a whole: it gets a
+read_error and no rows.  Blank lines are skipped.
 """
 
 from __future__ import annotations
 
-import csv
-import hashlib
-import io
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# data lines per emitted Arrow batch
-_CHUNK = 50_000
-_PARSED = ("path string, kind string, header array<string>, content_sha256 string, byte_count long, "
-           "read_error string, line_no long, cells array<string>")
-
-
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content)
-            digest = hashlib.sha256(data).hexdigest()
-            header, rows, error = None, [], None
-            try:
-                text = data.decode("utf-8")
-                reader = csv.reader(io.StringIO(text, newline=""), strict=True)
-                parsed = list(reader)
-                if parsed:
-                    header, rows = parsed[0], parsed[1:]
-            except UnicodeDecodeError:
-                error = "file is not valid UTF-8"
-            except csv.Error as exc:
-                error = f"bad CSV quoting: {exc}"
-            if error is not None:
-                header, rows = None, []
-            yield pd.DataFrame([{"path": path, "kind": "file", "header": header, "content_sha256": digest,
-                                 "byte_count": len(data), "read_error": error, "line_no": None, "cells": None}])
-            for start in range(0, len(rows), _CHUNK):
-                yield pd.DataFrame([{"path": path, "kind": "row", "header": None, "content_sha256": None,
-                                     "byte_count": None, "read_error": None, "line_no": start + i + 1,
-                                     "cells": cells} for i, cells in enumerate(rows[start:start + _CHUNK])])
+from ..session import checkpoint_dir
+
+# A comma and the cell after it: quoted (with doubled quotes inside) or plain.
+_CELL = r',(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+
+
+def _so_far(lines: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Add the sum of amount over all earlier lines of the file."""
+    earlier = (Window.unboundedPreceding, -1)
+    lines = lines.withColumn("__amount", amount.cast("long"))
+    splits = lines.groupBy("path", "split").agg(F.sum("__amount").alias("__sum"))
+    of_file = Window.partitionBy("path").orderBy("split").rowsBetween(*earlier)  # one row per split
+    splits = splits.select("path", "split", F.coalesce(F.sum("__sum").over(of_file), F.lit(0)).alias("__before"))
+    of_split = Window.partitionBy("path", "split").orderBy("place").rowsBetween(*earlier)
+    within = F.coalesce(F.sum("__amount").over(of_split), F.lit(0))
+    return lines.withColumn("__within", within).join(splits, ["path", "split"]).withColumn(
+        name, F.col("__before") + F.col("__within")).drop("__amount", "__within", "__before")
+
+
+def _unquote(cell: Column) -> Column:
+    quoted = F.replace(F.substr(cell, F.lit(3), F.length(cell) - 3), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith(',"'), quoted).otherwise(F.substr(cell, F.lit(2)))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """(path, record, cells, problem) of every record; record 0 is the header."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = _so_far(lines.withColumn("quotes", quotes), F.col("quotes"), "quotes_before")
+    starts = F.col("quotes_before") % 2 == 0
+    lines = lines.withColumn("starts", starts).where(~(F.col("starts") & F.col("value").isin("", "\r")))
+    lines = _so_far(lines, F.col("starts"), "starts_before")
+    number = F.col("starts_before") + F.col("starts").cast("long") - 1
+    joined = lines.groupBy("path", number.alias("record")).agg(
+        F.array_sort(F.collect_list(F.struct("split", "place", "value"))).alias("lines"),
+        (F.sum("quotes") % 2 == 1).alias("open"), F.bool_and(F.is_valid_utf8("value")).alias("valid"))
+    text = F.concat(F.lit(","), F.regexp_replace(F.array_join(F.col("lines.value"), "\n"), "\r$", ""))
+    cells = joined.withColumn("text", text).withColumn("cells", F.regexp_extract_all("text", F.lit(_CELL), F.lit(0)))
+    problem = (F.when(~F.col("valid"), F.lit("file is not valid UTF-8"))
+               .when(F.col("open"), F.lit("a quote is never closed"))
+               .when(F.array_join("cells", "") != F.col("text"), F.lit("text follows a closing quote")))
+    return cells.select("path", "record", F.transform("cells", _unquote).alias("cells"), problem.alias("problem"))
+
+
+def _resource_ids(files: DataFrame, root: str) -> DataFrame:
+    """Name each file after its folder; after itself at the top, and after both where a folder holds several."""
+    folder = F.regexp_replace("path", "/[^/]*$", "")
+    name = F.regexp_replace(F.element_at(F.split("path", "/"), -1), r"(?i)\.csv$", "")
+    files = files.withColumns({"folder": folder, "name": name})
+    alone = files.groupBy("folder").agg((F.count(F.lit(1)) == 1).alias("alone"))
+    last = F.element_at(F.split("folder", "/"), -1)
+    return files.join(alone, "folder").withColumn(
+        "resource_id", F.when(F.col("folder").endswith(root.rstrip("/")), F.col("name"))
+        .when(F.col("alone"), last).otherwise(F.concat_ws("/", last, "name"))).drop("folder", "name", "alone")
 
 
 def read_csv_landing(spark: SparkSession, path: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
     """(files, rows) for every CSV file under path.
 
-    files: resource_id (the file's parent folder, or its name without
-    .csv when it sits at the top), source_url, header, content_sha256,
-    byte_count, read_error.  rows: resource_id, line_no (1 = first data
-    line), cells.  Both are checkpointed once parsed, so the files are
-    read a single time.
+    files: resource_id, source_url, header, content_sha256, byte_count,
+    read_error.  rows: resource_id, line_no (1 = first data record), cells.
+    A byte-order mark is dropped, and a file without any bytes is left out.
+    The parsed records are checkpointed.
     """
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-           .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    parsed = raw.mapInPandas(_parse_files, _PARSED).checkpoint(eager=True)
-    parts = F.split(F.regexp_replace("path", "/+$", ""), "/")
-    folder = F.element_at(parts, -2)
-    name = F.regexp_replace(F.element_at(parts, -1), r"(?i)\.csv$", "")
-    rid = F.when(F.size(parts) >= 2, folder).otherwise(name)
-    files = parsed.where(F.col("kind") == "file").select(
-        rid.alias("resource_id"), F.col("path").alias("source_url"), "header", "content_sha256",
-        "byte_count", "read_error")
-    rows = parsed.where(F.col("kind") == "row").select(rid.alias("resource_id"), "line_no", "cells")
-    return files, rows
+    checkpoint_dir(spark)
+
+    def reader(kind: str):
+        return spark.read.format(kind).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+
+    lines = reader("text").option("lineSep", "\n").load(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), "value")
+    records = _records(lines).checkpoint()
+    files = _resource_ids(reader("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("path"), F.sha2("content", 256).alias("content_sha256"),
+        F.col("length").alias("byte_count")), path).checkpoint()
+    of_file = records.groupBy("path").agg(F.min("problem").alias("read_error"),
+                                          F.first(F.when(F.col("record") == 0, F.col("cells")), True).alias("header"))
+    files = files.join(of_file, "path", "left")
+    rows = records.where("record > 0").join(files.where("read_error is null").select("path", "resource_id"), "path")
+    return (files.select("resource_id", F.col("path").alias("source_url"),
+                         F.when(F.col("read_error").isNull(), F.col("header")).alias("header"), "content_sha256",
+                         "byte_count", "read_error"),
+            rows.select("resource_id", F.col("record").alias("line_no"), "cells"))

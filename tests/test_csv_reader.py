@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import hashlib
 import os
+import random
 
 from paylake.sources import csv_landing, csv_reader
 
@@ -30,7 +31,7 @@ def test_csv_files_round_trip(spark, tmp_path):
     assert set(got_files) == {"r1", "r2", "bad"}
     for rid, rows_in in lists.items():
         data = open(tmp_path / rid / "list.csv", "rb").read()
-        assert got_files[rid].header == rows_in[0]
+        assert got_files[rid].header == [label.lstrip("\ufeff") for label in rows_in[0]]
         assert got_files[rid].content_sha256 == hashlib.sha256(data).hexdigest()
         assert got_files[rid].byte_count == len(data) and got_files[rid].read_error is None
     assert got_files["bad"].read_error is not None and got_files["bad"].header is None
@@ -41,3 +42,32 @@ def test_csv_files_round_trip(spark, tmp_path):
                               "content_sha256", "byte_count", "header", "current_timestamp() as fetched_at")
     checks = {r.resource_id: (r.ok, r.reason) for r in csv_landing.csv_file_checks(landed, rows).collect()}
     assert checks == {"r1": (True, None), "r2": (False, "ragged_row"), "bad": (False, "missing_column")}
+
+
+def test_records_do_not_depend_on_splits(spark, tmp_path):
+    """Made-up cells with quotes, commas and line breaks, in files cut every few hundred bytes."""
+    rng = random.Random(5)
+    texts = ["", "a", 'say "x"', "1,5", "two\nlines", "\n\n", '"', "é", "end\r\nstart", " "]
+    expected = {}
+    for name in ("one", "two"):
+        rows = [["x", *rng.choices(texts, k=2)] for _ in range(300)]
+        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n")  # blank lines are no records
+            csv.writer(fh).writerows(rows)
+            fh.write("\r\n")
+        expected |= {(name, i): row for i, row in enumerate(rows)}
+    (tmp_path / "f").mkdir()
+    for name, text in {"open": 'a,b\n1,"2\n', "after": 'a,b\n"1"2,3\n', "none": ""}.items():
+        (tmp_path / "f" / f"{name}.csv").write_text(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        files, rows = csv_reader.read_csv_landing(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {r.resource_id: r for r in files.collect()}
+    assert {k: r.read_error for k, r in found.items()} == {
+        "one": None, "two": None, "f/open": "a quote is never closed", "f/after": "text follows a closing quote"}
+    got = {(r.resource_id, r.line_no): r.cells for r in rows.collect()}
+    got |= {(k, 0): r.header for k, r in found.items() if r.header}
+    assert got == expected
