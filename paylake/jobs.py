@@ -1,6 +1,7 @@
 """Runnable jobs: each takes (spark, tables_dir) and returns a DataFrame.
 
-tables_dir is a folder holding one Parquet dataset per table.  Jobs with
+tables_dir is a folder holding one Parquet dataset per table, or a lake, which
+is read as its last commit left it.  Jobs with
 parameters use the documented defaults, and take data-dependent parameters
 (a year, a name) from the tables themselves, so every job's work grows with
 the data it reads.
@@ -13,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .lake import Lake
+from .lake import Lake, open_tables
 from .operators import audit, catalog, merge, people, ratelimit, records, serving, titles, validate
 from .plans import daily, export, publish, refresh, sync
 from .session import checkpoint_dir, fresh_dir
@@ -24,7 +25,7 @@ from .tables import Tables
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).salary_records
+    return open_tables(spark, tables_dir).salary_records
 
 
 def latest_year(recs: DataFrame) -> int:
@@ -163,16 +164,16 @@ def search_by_name(spark, tables_dir):
 
 
 def name_candidates(spark, tables_dir):
-    return people.name_candidates(Tables(spark, tables_dir).name_queries)
+    return people.name_candidates(open_tables(spark, tables_dir).name_queries)
 
 
 def search_people(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return people.search_people(t.salary_records, t.name_queries)
 
 
 def search_hit_rate(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return people.search_hit_rate(t.salary_records, t.name_queries)
 
 
@@ -197,13 +198,13 @@ def employer_turnover(spark, tables_dir):
 
 
 def search_suggestions(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return people.search_suggestions(t.salary_records, t.name_queries)
 
 
 def search_alerts(spark, tables_dir):
     lake = _lake(spark, tables_dir, "alerts")
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     before = lake.read("salary_records")
     sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake))
     return people.search_alerts(before, lake.read("salary_records"), t.name_queries)
@@ -220,20 +221,20 @@ def people_ordered(spark, tables_dir):
 
 
 def people_strings(spark, tables_dir):
-    return serving.people_strings(serving.ordered_people(_records(spark, tables_dir)))
+    return serving.people_strings(serving.keyed_people(_records(spark, tables_dir)))
 
 
 def people_index(spark, tables_dir):
-    ordered = serving.ordered_people(_records(spark, tables_dir))
-    index = serving.people_index(ordered, serving.people_strings(ordered)).drop("ordinal")
+    keyed = serving.keyed_people(_records(spark, tables_dir))
+    index = serving.people_index(keyed, serving.people_strings(keyed))
     return _stored(spark, tables_dir, "people_index", index, partition_by=["shard"])
 
 
 def shard_lookup(spark, tables_dir):
-    t = Tables(spark, tables_dir)
-    ordered = serving.ordered_people(t.salary_records)
-    strings = serving.people_strings(ordered)
-    return serving.shard_lookup(serving.people_index(ordered, strings), strings, t.name_queries)
+    t = open_tables(spark, tables_dir)
+    keyed = serving.keyed_people(t.salary_records)
+    strings = serving.people_strings(keyed)
+    return serving.shard_lookup(serving.people_index(keyed, strings), strings, t.name_queries)
 
 
 def serving_json(spark, tables_dir):
@@ -253,7 +254,7 @@ def shard_budget(spark, tables_dir):
 # --- audits -----------------------------------------------------------------
 
 def constraint_audit(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.constraint_audit(t.salary_records, t.record_sources, t.sync_runs, t.run_resources,
                                   t.source_state)
 
@@ -266,43 +267,43 @@ def withdrawn_disclosures(spark, tables_dir):
 
 
 def source_overlap(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.source_overlap(t.record_sources, t.salary_records)
 
 
 def first_source(spark, tables_dir):
-    return audit.first_source(Tables(spark, tables_dir).record_sources)
+    return audit.first_source(open_tables(spark, tables_dir).record_sources)
 
 
 def sync_ledger_report(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.sync_ledger_report(t.sync_runs, t.run_resources)
 
 
 def failing_sources(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.failing_sources(t.run_resources, t.sync_runs)
 
 
 def stale_sources(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return audit.stale_sources(t.source_state, t.csv_files, t.api_versions, landing_time(t), 30)
 
 
 # --- request log ------------------------------------------------------------
 
 def rate_audit(spark, tables_dir):
-    return ratelimit.rate_audit(Tables(spark, tables_dir).api_requests)
+    return ratelimit.rate_audit(open_tables(spark, tables_dir).api_requests)
 
 
 def rate_limit_report(spark, tables_dir):
-    return ratelimit.rate_limit_report(Tables(spark, tables_dir).api_requests)
+    return ratelimit.rate_limit_report(open_tables(spark, tables_dir).api_requests)
 
 
 # --- landed sources and validation ------------------------------------------
 
 def _landing(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     csv_checks = csv_landing.csv_file_checks(t.csv_files, t.csv_rows)
     page_checks = datastore.api_page_checks(t.api_pages)
     raw = validate.raw_rows(t.csv_files, t.csv_rows, t.api_pages, csv_checks, page_checks)
@@ -310,30 +311,30 @@ def _landing(spark, tables_dir):
 
 
 def csv_file_checks(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return csv_landing.csv_file_checks(t.csv_files, t.csv_rows)
 
 
 def csv_header_map(spark, tables_dir):
-    return csv_landing.csv_header_map(Tables(spark, tables_dir).csv_files)
+    return csv_landing.csv_header_map(open_tables(spark, tables_dir).csv_files)
 
 
 def api_page_checks(spark, tables_dir):
-    return datastore.api_page_checks(Tables(spark, tables_dir).api_pages).drop("last_offset")
+    return datastore.api_page_checks(open_tables(spark, tables_dir).api_pages).drop("last_offset")
 
 
 def api_records(spark, tables_dir):
-    pages = Tables(spark, tables_dir).api_pages
+    pages = open_tables(spark, tables_dir).api_pages
     return datastore.api_records(pages, datastore.api_page_checks(pages))
 
 
 def content_fingerprints(spark, tables_dir):
-    pages = Tables(spark, tables_dir).api_pages
+    pages = open_tables(spark, tables_dir).api_pages
     return datastore.content_fingerprints(pages, datastore.api_page_checks(pages))
 
 
 def resource_versions(spark, tables_dir):
-    return datastore.resource_versions(Tables(spark, tables_dir).api_versions)
+    return datastore.resource_versions(open_tables(spark, tables_dir).api_versions)
 
 
 def _staging(spark, tables_dir) -> Lake:
@@ -373,13 +374,13 @@ def _stored(spark, tables_dir, table, df, partition_by=None):
 
 def sync_batch(spark, tables_dir):
     lake = _lake(spark, tables_dir, "sync")
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake))
 
 
 def full_refresh(spark, tables_dir):
     lake = _lake(spark, tables_dir, "refresh")
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     out = sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake), full_refresh=True)
     return out.select("resource_id", "status", "rows_fetched", "rows_valid", "rows_rejected",
                       "rows_inserted", "rows_refreshed")
@@ -413,7 +414,7 @@ def merge_sources(spark, tables_dir):
 
 
 def _catalog_inputs(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     checks = datastore.api_page_checks(t.api_pages)
     versions = datastore.resource_versions(t.api_versions)
     prints = datastore.content_fingerprints(t.api_pages, checks)
@@ -426,19 +427,19 @@ def detect_changes(spark, tables_dir):
 
 
 def register_sources(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return catalog.register_sources(t.source_state, t.csv_files, t.api_versions)
 
 
 def daily_update(spark, tables_dir):
     lake = _lake(spark, tables_dir, "daily")
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return daily.daily_update(t, lake, fresh_dir(spark, "daily-outputs"), landing_time(t), sync.next_run_id(lake))
 
 
 def update_source_state(spark, tables_dir):
     lake = _lake(spark, tables_dir, "state")
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     sync.run_sync(t, lake, landing_time(t), sync.next_run_id(lake))
     state = lake.read("source_state")
     return state.select("resource_id", "etag", "last_modified", "content_sha256", "last_row_count",
@@ -453,15 +454,20 @@ SAMPLE_LINK_MARKER = r"^/[^/]+$"
 
 
 def resource_ids_from_urls(spark, tables_dir):
-    return links.resource_ids_from_urls(Tables(spark, tables_dir).csv_files)
+    return links.resource_ids_from_urls(open_tables(spark, tables_dir).csv_files)
 
 
 def discover_resources(spark, tables_dir):
-    return links.discover_resources(Tables(spark, tables_dir).pages, SAMPLE_LINK_MARKER)
+    return links.discover_resources(open_tables(spark, tables_dir).pages, SAMPLE_LINK_MARKER)
+
+
+def resolve_manifest(spark, tables_dir):
+    t = open_tables(spark, tables_dir)
+    return links.resolve_manifest(links.advertised_resources(t.landing_pages, t.download_manifests))
 
 
 def resource_catalogue(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     checkpoint_dir(spark)
     advertised = links.advertised_resources(t.landing_pages, t.download_manifests).checkpoint()
     landed = t.csv_files.select("resource_id").unionByName(t.api_versions.select("resource_id"))
@@ -479,12 +485,12 @@ def refresh_report(spark, tables_dir):
 
 
 def publish_site(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return publish.publish_site(t.salary_records, fresh_dir(spark, "site"), landing_time(t))
 
 
 def publish_site_swap(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     site = fresh_dir(spark, "site")
     publish.publish_site(t.salary_records, site, landing_time(t))
     publish.publish_site(t.salary_records, site, landing_time(t))
@@ -507,12 +513,12 @@ def sync_stream(spark, tables_dir):
 # --- export -----------------------------------------------------------------
 
 def export_records(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return export.export_records(t.salary_records, t.record_sources)
 
 
 def export_tsv(spark, tables_dir):
-    t = Tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     out = fresh_dir(spark, "export")
     export.write_tsv(export.export_records(t.salary_records, t.record_sources), out)
     return export.read_tsv(spark, out)

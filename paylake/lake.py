@@ -5,7 +5,11 @@ of the tables it changes and then appends one small file to the commit log
 naming them.  Readers resolve the log once (a snapshot) and read only the
 named folders, so they see a whole load or none of it; a failed load leaves
 only unreferenced folders behind.  Tables never written to the lake are read
-from the seed folder (the tables as they were handed over).
+from the seed folder (the tables as they were handed over).  The seed may be
+another lake; a new one then starts from its last commit.
+
+open_tables() gives the tables of a plain folder or of a lake alike, so every
+query can run on what a load has just stored.
 """
 
 from __future__ import annotations
@@ -18,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from .tables import table_path
+from .tables import Tables, table_path
 
 # A table spread over this many folders is written as one again.
 MAX_FOLDERS = 16
+# The commit log's entry for the folder of the tables that no load has written.
+SEED = "(seed)"
 _LOG_SCHEMA = "seq long, table_name string, path string, committed_at timestamp, note string"
 
 
@@ -44,23 +50,25 @@ class Lake:
             return None
 
     def snapshot(self) -> dict[str, str]:
-        """Latest committed folder of every lake table (the log is a few rows per load)."""
+        """Latest committed folder of every lake table, and the seed (the log is a few rows per load)."""
         log = self._log()
-        if log is None:
+        if log is None and self.seed is None:
             return {}
+        if log is None:
+            return Lake(self.spark, self.seed).snapshot() or {SEED: self.seed}
         latest = log.groupBy("table_name").agg(F.max_by("path", "seq").alias("path"))
         return {r["table_name"]: r["path"] for r in latest.collect()}
 
-    def _seed_path(self, table: str) -> str:
-        if self.seed is None:
+    def _seed_path(self, table: str, snapshot: dict[str, str]) -> str:
+        if SEED not in snapshot:
             raise FileNotFoundError(f"table {table} has no committed version")
-        return table_path(self.seed, table)
+        return table_path(snapshot[SEED], table)
 
     def read(self, table: str, snapshot: dict[str, str] | None = None) -> DataFrame:
         snap = self.snapshot() if snapshot is None else snapshot
         entry = snap.get(table)
         if entry is None:
-            return self.spark.read.parquet(self._seed_path(table))
+            return self.spark.read.parquet(self._seed_path(table, snap))
         if not entry.startswith("{"):
             return self.spark.read.parquet(entry)
         manifest = json.loads(entry)
@@ -101,7 +109,7 @@ class Lake:
         elif entry is None and new_table:
             manifest = {"column": column, "base": None, "parts": {}}
         else:
-            manifest = {"column": column, "base": entry or self._seed_path(table), "parts": {}}
+            manifest = {"column": column, "base": entry or self._seed_path(table, snap), "parts": {}}
         if values:
             keys = [str(v) for v in values]
             key = F.expr(column).cast("string")
@@ -131,6 +139,28 @@ class Lake:
         if log is not None:
             row = log.agg(F.max("seq").alias("m")).first()
             seq = (row["m"] or 0) + 1
+        else:
+            paths = self.snapshot() | paths
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(seq, t, p, now, note) for t, p in paths.items()]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
+
+class StoredTables(Tables):
+    """The tables of a lake as one commit left them."""
+
+    def __init__(self, lake: Lake, snapshot: dict[str, str]):
+        super().__init__(lake.spark, lake.root)
+        self.lake, self.snapshot = lake, snapshot
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.lake.read(name, self.snapshot)
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables of a folder, or of a lake as its last commit left them."""
+    lake = Lake(spark, folder)
+    snapshot = lake.snapshot()
+    return StoredTables(lake, snapshot) if snapshot else Tables(spark, folder)

@@ -7,6 +7,8 @@ summary flags.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,27 +186,27 @@ def career_links(records: DataFrame) -> DataFrame:
     triples; each triple starts labelled with its smallest record id and
     labels spread to the minimum over every shared employer node and title
     node until nothing changes.  Each round is two aggregations and joins
-    over the triples, checkpointed so lineage stays short.  The result is a
+    over the triples of the persons that changed in the round before,
+    checkpointed so lineage stays short.  The result is a
     function of the graph only.
     """
     checkpoint_dir(records.sparkSession)
     keyed = with_name_keys(records).withColumn("tk", title_key("job_title"))
     person = ["first_key", "last_key"]
     node = person + ["employer", "tk"]
-    triples = keyed.groupBy(*node).agg(F.min("record_id").alias("label")).checkpoint(eager=True)
-    while True:
-        by_emp = triples.groupBy(*person, "employer").agg(F.min("label").alias("le"))
-        by_title = (triples.where(F.col("tk") != "").groupBy(*person, "tk")
+    moving = keyed.groupBy(*node).agg(F.min("record_id").alias("label")).checkpoint()
+    settled = []
+    while not moving.isEmpty():
+        by_emp = moving.groupBy(*person, "employer").agg(F.min("label").alias("le"))
+        by_title = (moving.where(F.col("tk") != "").groupBy(*person, "tk")
                     .agg(F.min("label").alias("lt")))
-        nxt = (triples.withColumnRenamed("label", "old")
-               .join(by_emp, person + ["employer"])
-               .join(by_title, person + ["tk"], "left")
-               .select(*node, "old", F.least("old", "le", F.coalesce("lt", "old")).alias("label")))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.where(F.col("label") != F.col("old")).limit(1).count()
-        triples = nxt.drop("old")
-        if changed == 0:
-            break
+        new = F.least("label", "le", F.coalesce("lt", "label"))
+        spread = (moving.join(by_emp, person + ["employer"]).join(by_title, person + ["tk"], "left")
+                  .select(*node, new.alias("label"), (new != F.col("label")).alias("changed")))
+        spread = spread.withColumn("changed", F.max("changed").over(Window.partitionBy(*person))).checkpoint()
+        settled.append(spread.where("not changed").drop("changed"))
+        moving = spread.where("changed").drop("changed")
+    triples = reduce(DataFrame.union, settled, moving)
     labelled = keyed.join(triples, node).select("record_id", "year", F.col("label").alias("career_id"))
     size = labelled.groupBy("career_id").agg(
         F.count(F.lit(1)).alias("career_size"),
@@ -213,26 +215,23 @@ def career_links(records: DataFrame) -> DataFrame:
 
 
 def correction_suspects(records: DataFrame, max_cents: int = 1) -> DataFrame:
-    """Records that look like a republished correction of another record.
+    """Records that look like republished corrections of each other, grouped.
 
-    Two records of the same folded full name, employer (any case) and year
-    whose salaries differ by at most max_cents are listed as a pair, once,
-    with the smaller record id first.  Only neighbours in salary order are
-    compared (a window per group), so no group emits all its pairs; a chain
-    of near-equal salaries gives one pair per neighbour.
+    The records of one folded full name, employer (any case) and year are put
+    in order of salary and parted wherever two neighbours differ by more than
+    max_cents.  Every part of two or more records is a group, named by its
+    smallest record id.
     """
+    same = ["first_key", "last_key", "employer_key", "year"]
+    by_salary = Window.partitionBy(*same).orderBy("salary_cents", "record_id")
+    step = F.col("salary_cents") - F.lag("salary_cents").over(by_salary)
     keyed = with_name_keys(records).withColumn("employer_key", F.lower("employer"))
-    group = ["first_key", "last_key", "employer_key", "year"]
-    w = Window.partitionBy(*group).orderBy("salary_cents", "record_id")
-    paired = keyed.select(*group, "record_id", "salary_cents",
-                          F.lag("record_id").over(w).alias("prev_id"),
-                          F.lag("salary_cents").over(w).alias("prev_cents"))
-    near = paired.where(F.col("prev_id").isNotNull()
-                        & (F.col("salary_cents") - F.col("prev_cents") <= max_cents))
-    return near.select(F.least("record_id", "prev_id").alias("record_id"),
-                       F.greatest("record_id", "prev_id").alias("other_record_id"),
-                       F.col("year").cast("int").alias("year"),
-                       (F.col("salary_cents") - F.col("prev_cents")).alias("difference_cents"))
+    parted = keyed.withColumn("parts", (step > max_cents).cast("int")).withColumn("part", F.coalesce(
+        F.sum("parts").over(by_salary), F.lit(0)))
+    part = Window.partitionBy(*same, "part")
+    return parted.withColumns({"group_id": F.min("record_id").over(part), "records": F.count(F.lit(1)).over(part)}).where(
+        F.col("records") > 1).select("record_id", "group_id", "records", F.col("year").cast("int").alias("year"),
+                                     "salary_cents")
 
 
 def employer_turnover(records: DataFrame) -> DataFrame:
@@ -357,13 +356,12 @@ order by last_year desc, first_name, employer limit 20
 CORRECTION_SUSPECTS_SQL = f"""
 with k as (
   select record_id, year, salary_cents,
-         lag(record_id) over w as prev_id, lag(salary_cents) over w as prev_cents
-  from salary_records
-  window w as (partition by {fold_sql('first_name')}, {fold_sql('last_name')}, lower(employer), year
-               order by salary_cents, record_id))
-select least(record_id, prev_id) as record_id, greatest(record_id, prev_id) as other_record_id, year,
-       salary_cents - prev_cents as difference_cents
-from k where prev_id is not null and salary_cents - prev_cents <= 1
+         concat_ws('|', {fold_sql('first_name')}, {fold_sql('last_name')}, lower(employer), year) as same
+  from salary_records),
+s as (select *, salary_cents - lag(salary_cents) over (partition by same order by salary_cents, record_id) as step from k),
+p as (select *, count(*) filter (step > 1) over (partition by same order by salary_cents, record_id) as part from s),
+g as (select same, part, min(record_id) as group_id, count(*) as records from p group by same, part having count(*) > 1)
+select record_id, group_id, records, year, salary_cents from p join g using (same, part)
 """
 
 # Unicode white space as an RE2 class (DuckDB's \s is ASCII-only).

@@ -29,13 +29,17 @@ def _people_order() -> list:
                  F.col("year").desc(), F.col("salary_cents").desc(), F.col("record_id").asc()]
 
 
-def ordered_people(records: DataFrame) -> DataFrame:
-    """Every record with folded keys, shard and its 1-based ordinal in shard order."""
+def keyed_people(records: DataFrame) -> DataFrame:
+    """Every record with folded keys and its shard."""
     keyed = records.select("record_id", "first_name", "last_name", "job_title", "employer", "year",
                            "salary_cents", fold_name("last_name").alias("last_key"),
                            fold_name("first_name").alias("first_key"))
-    keyed = keyed.withColumn("shard", shard_key("last_key"))
-    return with_ordinal(keyed, _people_order(), "ordinal")
+    return keyed.withColumn("shard", shard_key("last_key"))
+
+
+def ordered_people(records: DataFrame) -> DataFrame:
+    """keyed_people with each record's 1-based ordinal in shard order."""
+    return with_ordinal(keyed_people(records), _people_order(), "ordinal")
 
 
 def people_ordered(records: DataFrame) -> DataFrame:
@@ -44,28 +48,39 @@ def people_ordered(records: DataFrame) -> DataFrame:
                                           "year", "salary_cents")
 
 
-def people_strings(ordered: DataFrame) -> DataFrame:
-    """Per shard dictionaries: distinct employers and titles, indexed by first sighting."""
-    values = ordered.select("shard", "ordinal", F.explode(F.array(
+def people_strings(people: DataFrame) -> DataFrame:
+    """Per shard dictionaries: distinct employers and titles, indexed by first sighting.
+
+    people comes from keyed_people or ordered_people.  Only the distinct
+    strings are sorted, not the records.
+    """
+    # Sorts like _people_order within a shard.
+    place = F.struct("last_key", "first_key", F.isnull("year").alias("no_year"), (-F.col("year")).alias("year"),
+                     F.isnull("salary_cents").alias("no_salary"), (-F.col("salary_cents")).alias("salary"), "record_id")
+    values = people.select("shard", place.alias("place"), F.explode(F.array(
         F.struct(F.lit("employer").alias("kind"), F.col("employer").alias("value")),
         F.struct(F.lit("title").alias("kind"), F.col("job_title").alias("value")))).alias("v"))
     first = values.groupBy("shard", F.col("v.kind").alias("kind"), F.col("v.value").alias("value")).agg(
-        F.min("ordinal").alias("first_ordinal"))
-    w = Window.partitionBy("shard", "kind").orderBy("first_ordinal")
-    return first.select("shard", "kind", (F.row_number().over(w) - 1).cast("int").alias("ix"), "value")
+        F.min("place").alias("place"))
+    ranked = with_ordinal(first, [F.col("shard"), F.col("kind"), F.col("place")], "rank")
+    starts = ranked.groupBy(F.col("shard").alias("of_shard"), F.col("kind").alias("of_kind")).agg(
+        F.min("rank").alias("start"))
+    here = F.col("shard").eqNullSafe(F.col("of_shard")) & (F.col("kind") == F.col("of_kind"))
+    return ranked.join(starts, here).select(
+        "shard", "kind", (F.col("rank") - F.col("start")).cast("int").alias("ix"), "value")
 
 
-def people_index(ordered: DataFrame, strings: DataFrame) -> DataFrame:
-    """Compact history rows per record with dictionary indexes."""
+def people_index(people: DataFrame, strings: DataFrame) -> DataFrame:
+    """Compact history rows per record with dictionary indexes, and the ordinal if people has it."""
     emp = strings.where(F.col("kind") == "employer").select(
         "shard", F.col("value").alias("employer"), F.col("ix").alias("employer_ix"))
     tit = strings.where(F.col("kind") == "title").select(
         "shard", F.col("value").alias("job_title"), F.col("ix").alias("title_ix"))
-    joined = ordered.join(emp, ["shard", "employer"]).join(tit, ["shard", "job_title"])
+    joined = people.join(emp, ["shard", "employer"]).join(tit, ["shard", "job_title"])
     return joined.select("record_id", "shard",
                          F.concat_ws("|", "last_key", "first_key").alias("person_key"),
                          "first_name", "last_name", "year", "salary_cents", "title_ix", "employer_ix",
-                         "ordinal")
+                         *[c for c in people.columns if c == "ordinal"])
 
 
 def shard_lookup(index: DataFrame, strings: DataFrame, queries: DataFrame) -> DataFrame:

@@ -95,31 +95,6 @@ def discover_resources(pages: DataFrame, marker: str = DISCLOSURE_RESOURCE_PATH)
     return out
 
 
-def resolve_manifest(advertised: DataFrame, manifest: DataFrame, manifest_url: str) -> DataFrame:
-    """English CSV link for every advertised (year, kind) through a nested JSON manifest.
-
-    manifest has one row with a JSON text column ``manifest`` shaped
-    {year: {kind: {lang: {format: path}}}}.  A year and kind map to
-    manifest[year][kind].en.csv resolved against manifest_url.  ok is false
-    (with a reason) when the entry is missing, blank, not http(s) or not a
-    .csv path; only advertised pairs are looked up.
-    """
-    typed = F.from_json("manifest", "map<string,map<string,map<string,map<string,string>>>>")
-    entries = manifest.select(F.explode(typed).alias("year", "kinds")).select(
-        "year", F.explode("kinds").alias("kind", "langs")).select(
-        "year", "kind", F.col("langs")["en"]["csv"].alias("path"))
-    joined = advertised.select(F.col("year").cast("string").alias("year"), "kind").join(
-        entries, ["year", "kind"], "left")
-    url = resolve_link(F.lit(manifest_url), F.trim(F.col("path")))
-    reason = (F.when(F.col("path").isNull(), F.lit("missing"))
-              .when(F.trim(F.col("path")) == "", F.lit("blank"))
-              .when(~url.rlike("^https?://"), F.lit("not_http"))
-              .when(~F.lower(url_path(url)).endswith(".csv"), F.lit("not_csv")))
-    return joined.select(F.col("year").cast("int").alias("year"), "kind",
-                         F.when(reason.isNull(), url).alias("csv_url"),
-                         reason.isNull().alias("ok"), reason.alias("reason"))
-
-
 # Pages that stand for the yearly file named in the site's manifest.
 _YEARLY_PAGE = r"^/public-sector-salary-disclosure/(\d{4})/(all-sectors-and-seconded-employees|addendum)/?$"
 _RESOURCE_PAGE = r"(?i)^(?=.*public-sector-salary-disclosure).*/resource/[^/]+/?$"
@@ -129,7 +104,8 @@ def advertised_resources(landing_pages: DataFrame, manifests: DataFrame) -> Data
     """Every disclosure resource a publisher's page advertises, directly or through its manifest.
 
     Returns site, page_id, pos (place on the page), origin, link, resource_id
-    and the problem that makes the link unusable (null when there is none).
+    and the problem that makes the link unusable (null when there is none),
+    for manifest files also the year and kind.
     """
     found = landing_pages.select("site", "page_id", F.posexplode(page_links("html", "url")).alias("pos", "link"))
     path = url_path(F.col("link"))
@@ -155,7 +131,14 @@ def advertised_resources(landing_pages: DataFrame, manifests: DataFrame) -> Data
     return joined.select("site", "page_id", "pos",
                          F.when(from_manifest, F.lit("manifest")).otherwise(F.lit("page")).alias("origin"),
                          F.col("target").alias("link"), url_resource_id(F.col("target")).alias("resource_id"),
-                         problem.alias("problem"))
+                         problem.alias("problem"), F.col("year").cast("int").alias("year"), "kind")
+
+
+def resolve_manifest(advertised: DataFrame) -> DataFrame:
+    """The English CSV file of every yearly list that a site advertises, or why there is none."""
+    lists = advertised.where("origin = 'manifest'").select("site", "year", "kind", "link", "problem").distinct()
+    return lists.select("site", "year", "kind", F.when(F.col("problem").isNull(), F.col("link")).alias("csv_url"),
+                        F.col("problem").isNull().alias("ok"), F.col("problem").alias("reason"))
 
 
 def failed_sites(advertised: DataFrame) -> DataFrame:

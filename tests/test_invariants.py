@@ -130,6 +130,20 @@ def test_second_load_inserts_nothing(spark, sf0001, tmp_path):
     assert {100, 101, 102, 103} <= set(runs)
 
 
+def test_queries_run_on_a_lake(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    root = str(tmp_path / "lake")
+    lake = Lake(spark, root, seed=sf0001)
+    sync.run_sync(t, lake, jobs.landing_time(t), 900)
+    stored = lake.read("salary_records").count()
+    assert stored > t.salary_records.count()
+    assert jobs.count_records(spark, root).first()[0] == stored
+    assert jobs.search_people(spark, root).count() >= jobs.search_people(spark, sf0001).count() > 0
+    # a lake that starts from another one has nothing new to load
+    again = jobs.sync_batch(spark, root)
+    assert again.where("status = 'loaded'").isEmpty() and not again.where("status = 'unchanged'").isEmpty()
+
+
 def test_stream_load_equals_batch_load(spark, sf0001, tmp_path):
     from paylake.streaming import sync_stream as ss
     t = Tables(spark, sf0001)
@@ -180,22 +194,15 @@ def test_shard_sizes_cover_every_record(spark, sf001):
     assert sum(r.records for r in sizes.collect()) == recs.count()
 
 
-def test_correction_suspects_match_brute_force(spark, sf001):
-    recs = Tables(spark, sf001).salary_records
-    rows = people.with_name_keys(recs).select("record_id", "first_key", "last_key", "employer", "year",
-                                              "salary_cents").collect()
-    groups = defaultdict(list)
-    for r in rows:
-        groups[(r.first_key, r.last_key, r.employer.lower(), r.year)].append((r.salary_cents, r.record_id))
-    expected = set()
-    for members in groups.values():
-        members.sort()
-        for (c0, i0), (c1, i1) in zip(members, members[1:]):
-            if c1 - c0 <= 1:
-                expected.add((min(i0, i1), max(i0, i1), c1 - c0))
-    got = {(r.record_id, r.other_record_id, r.difference_cents)
-           for r in people.correction_suspects(recs).collect()}
-    assert got == expected
+def test_correction_suspects_are_whole_groups(spark):
+    # made-up disclosures: id, employer and salary of one person in one year
+    rows = [(1, "City", 100), (2, "CITY", 100), (3, "City", 101), (4, "City", 103), (5, "Town", 100), (6, "City", 500),
+            (7, "City", 501)]
+    recs = spark.createDataFrame([(i, "Ana", "Roe", e, 2020, c) for i, e, c in rows],
+                                 "record_id long, first_name string, last_name string, employer string, year int, "
+                                 "salary_cents long")
+    got = {r.record_id: (r.group_id, r.records) for r in people.correction_suspects(recs).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 6: (6, 2), 7: (6, 2)}
 
 
 def test_partitioned_writes_keep_every_row(spark, sf0001, tmp_path):
