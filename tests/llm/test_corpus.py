@@ -123,6 +123,17 @@ def test_scores_equal_a_plain_model(spark, odd_docs, head):
     assert np.allclose([g[5:] for g in got], [e[5:] for e in expected])
 
 
+def test_rare_grams_and_bytes_count_in_the_model(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "PART_GRAMS", 50, raising=False)
+    docs = table(spark, [(i, prose(i, 40) + " " + chr(0x13A0 + i) * 3, "a") for i in range(40)])
+    held_out = lambda i: zlib.crc32(str(i).encode()) % 7 == 2
+    rows = {r.doc_id: r.text.encode() for r in docs.select("doc_id", "text").collect()}
+    score = plain_ppm([t for i, t in rows.items() if not held_out(i)])
+    for most in (0, 300):
+        got = {r.doc_id: r.score for r in ppm.score_texts(docs, max_grams=most).collect()}
+        assert got.keys() == rows.keys() and all(math.isclose(got[i], score(t), rel_tol=1e-6) for i, t in rows.items())
+
+
 def test_model_probabilities_of_a_context_add_up_to_one():
     data = [prose(i, 60).encode() for i in range(5)]
     grams = np.concatenate([p.grams() for p in ppm.pieces(data)])
