@@ -5,14 +5,16 @@ same after someone changed its figures or people.  Windows of five such words
 are hashed and joined with those of the benchmark.  A document leaks a question
 if it holds at least four fifths of the question's windows and if the values
 behind the placeholders correspond: wherever the question repeats a value, the
-document repeats its own value there.
+document repeats its own value there.  Each place where the document may hold the
+question is judged by itself, and so is the document as a whole, for a question
+whose parts are scattered.
 
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -20,6 +22,7 @@ from .common import ROW_KEY, broadcast_if_small, rows_of, text_key, with_row_key
 
 WINDOW = 5
 MIN_SHARE = 0.8
+MAX_SHIFT = 8  # words that one copy of a question may gain or lose on its way
 MAX_BROADCAST_WINDOWS = 2_000_000
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|l|gal|s|sec|min|h|hr|hrs|ms|kb|mb|gb|tb|w|kw|kwh|v|a|hz|khz|mhz|"
          "ghz|c|f|k|usd|eur|gbp|percent|meters?|metres?|kilometers?|kilometres?|miles?|feet|inches|grams?|kilograms?|"
@@ -56,11 +59,28 @@ def _with_windows(df: DataFrame) -> DataFrame:
     return df.withColumn("windows", _windows("template"))
 
 
+def _copies(matched: DataFrame, pair: list[str]) -> DataFrame:
+    """(copy, share, places) of each place where a document may hold an item, and of the whole document.
+
+    matched has the item's windows (item_pos) and where they are in the
+    document (doc_pos).  Those of one copy lie at almost the same distance.  A
+    window found several times counts where most of its neighbours are.
+    """
+    shift = F.col("doc_pos") - F.col("item_pos")
+    matched = matched.withColumn("shift", shift).withColumn("near", F.count(F.lit(1)).over(Window.partitionBy(*pair, "shift")))
+    band = F.floor(F.col("shift") / MAX_SHIFT)
+    return (matched.withColumn("copy", F.explode(F.array(band - 1, band, F.lit(None))))
+            .groupBy(*pair, "n_windows", "copy", "item_pos")
+            .agg(F.max_by("doc_pos", F.struct("near", "shift")).alias("doc_pos"))
+            .groupBy(*pair, "n_windows", "copy").agg(F.collect_list(F.struct("item_pos", "doc_pos")).alias("places"))
+            .select(*pair, "copy", (F.size("places") / F.col("n_windows")).alias("share"), "places"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Each document (doc_id, text) and benchmark item (item_id, text) that it leaks.
 
-    share is the part of the item's windows that the document holds and
-    consistency the part of the matched values that correspond.  Items of
+    share is the part of the item's windows that the document's best copy holds
+    and consistency the part of its values that correspond.  Items of
     fewer than WINDOW words match only a document of just those words; null
     and empty texts match nothing.  Repeated rows give one result, as do
     repeated items; empty tables give an empty result.
@@ -77,20 +97,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     shares = (hits.select(*ROW_KEY, "window").distinct().join(items, "window").groupBy(*pair)
               .agg((F.count(F.lit(1)) / F.first("n_windows")).alias("share")).where(F.col("share") >= min_share))
     shares = shares.checkpoint()
-    # The values behind the placeholders, for the pairs that have any.
-    with_values = items.where(F.col("canon").rlike(f"[{_MARKS}]")).select(*item, "canon", "item_pos", "window")
+    matched = hits.join(shares.select(*pair), ROW_KEY).join(items.drop("canon"), [*item, "window"])
+    copies = _copies(matched, pair).where(F.col("share") >= min_share)
+    # The values behind the placeholders; a copy without any has one null.
     texts = keyed.join(shares.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
     texts = texts.select(*ROW_KEY, F.split(canonical_words(F.col("text")), " ").alias("doc_words"))
-    matched = (hits.join(shares.select(*pair), ROW_KEY).join(with_values, [*item, "window"]).join(texts, ROW_KEY)
-               .withColumn("item_words", F.split("canon", " ")))
-    values = matched.select(*pair, F.explode(F.expr(
-        f"filter(transform(sequence(0, {WINDOW - 1}), k -> struct(get(item_words, item_pos + k) as asked, "
-        f"get(doc_words, doc_pos + k) as found)), x -> x.asked rlike '^[{_MARKS}]')")).alias("value"))
-    agree = (values.groupBy(*pair, "value").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy(*pair, "value.asked").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-             .groupBy(*pair).agg((F.sum("most") / F.sum("n")).alias("consistency")))
-    found = shares.join(agree, pair, "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-    return found.where(F.col("consistency") >= min_share).select(
+    asked = items.where("item_pos = 0").select(*item, F.split("canon", " ").alias("item_words"))
+    copy = [*pair, "copy", "share"]
+    values = copies.join(texts, ROW_KEY).join(asked, item).select(*copy, F.explode_outer(F.expr(
+        f"filter(flatten(transform(places, p -> transform(sequence(0, {WINDOW - 1}), k -> struct("
+        f"get(item_words, p.item_pos + k) as asked, get(doc_words, p.doc_pos + k) as found)))), "
+        f"x -> x.asked rlike '^[{_MARKS}]')")).alias("value"))
+    agree = (values.groupBy(*copy, "value").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*copy, "value.asked").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+             .groupBy(*copy).agg((F.sum("most") / F.sum("n")).alias("consistency")))
+    found = (agree.where(F.col("consistency") >= min_share)
+             .groupBy(*pair).agg(F.max(F.struct("share", "consistency")).alias("best")).select(*pair, "best.*"))
+    return found.select(
         F.when(F.col(ROW_KEY[0]) != -2**63, F.col(ROW_KEY[0])).alias("doc_id"), "item_id", "share", "consistency",
         F.col(ROW_KEY[1]).alias("text_hash"))
 

@@ -115,6 +115,16 @@ def test_inconsistent_values_are_no_leak(spark):
     assert [r.doc_id for r in decontaminate.find_leaks(docs, benchmark).collect()] == [1]
 
 
+def test_each_copy_of_a_question_is_judged_by_itself(spark):
+    numbers = "what is the median of the numbers 3 5 7 9 11 13 15 17"
+    sheet = "\n".join(QUESTION.replace("120", str(n)).replace("Maria", name) for n, name in
+                      ((120, "Maria"), (310, "Ines"), (95, "Olga"), (77, "Vera")))
+    benchmark = spark.createDataFrame([(1, numbers), (2, QUESTION)], "item_id long, text string")
+    docs = table(spark, [(1, numbers, "a"), (2, prose(3, 40) + "\n" + sheet + "\n" + prose(4, 40), "a"),
+                         (3, prose(5, 60) + " 1 2 3 4 5 6 7 8 9", "a")])
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 2)}
+
+
 def finding(rng, secret):
     """An invented credential or checksum with its surroundings."""
     value = "".join(rng.choice("0123456789abcdef") for _ in range(40))
