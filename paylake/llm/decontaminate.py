@@ -7,7 +7,8 @@ if it holds at least four fifths of the question's windows and if the values
 behind the placeholders correspond: wherever the question repeats a value, the
 document repeats its own value there.  Each place where the document may hold the
 question is judged by itself, and so is the document as a whole, for a question
-whose parts are scattered.
+whose parts are scattered.  A part of a long question is a leak too, if it is an
+unbroken run of MIN_RUN windows.
 
 Everything is built from Spark's own functions.
 """
@@ -22,6 +23,7 @@ from .common import ROW_KEY, broadcast_if_small, rows_of, text_key, with_row_key
 
 WINDOW = 5
 MIN_SHARE = 0.8
+MIN_RUN = 9  # windows, so 13 words; texts that quote nothing hardly share three in a row
 MAX_SHIFT = 8  # words that one copy of a question may gain or lose on its way
 MAX_BROADCAST_WINDOWS = 2_000_000
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|l|gal|s|sec|min|h|hr|hrs|ms|kb|mb|gb|tb|w|kw|kwh|v|a|hz|khz|mhz|"
@@ -73,32 +75,51 @@ def _copies(matched: DataFrame, pair: list[str]) -> DataFrame:
             .groupBy(*pair, "n_windows", "copy", "item_pos")
             .agg(F.max_by("doc_pos", F.struct("near", "shift")).alias("doc_pos"))
             .groupBy(*pair, "n_windows", "copy").agg(F.collect_list(F.struct("item_pos", "doc_pos")).alias("places"))
-            .select(*pair, "copy", (F.size("places") / F.col("n_windows")).alias("share"), "places"))
+            .select(*pair, F.col("copy").cast("string").alias("copy"), (F.size("places") / F.col("n_windows")).alias("share"), "places"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def _runs(matched: DataFrame, pair: list[str], min_run: int) -> DataFrame:
+    """(copy, share, places) of each unbroken run of an item's windows in a document.
+
+    Windows of nothing but values do not count for its length: lists of numbers
+    are alike everywhere.
+    """
+    matched = matched.withColumn("shift", F.col("doc_pos") - F.col("item_pos"))
+    rank = F.dense_rank().over(Window.partitionBy(*pair, "shift").orderBy("item_pos"))
+    return (matched.withColumn("run", F.col("item_pos") - rank).groupBy(*pair, "n_windows", "shift", "run")
+            .agg(F.collect_set(F.struct("item_pos", "doc_pos", "plain")).alias("places"))
+            .where(F.size(F.filter("places", lambda p: p["plain"])) >= min_run)
+            .select(*pair, F.concat_ws(" ", "shift", "run").alias("copy"), (F.size("places") / F.col("n_windows")).alias("share"),
+                    F.transform("places", lambda p: F.struct(p["item_pos"], p["doc_pos"])).alias("places")))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_run: int = MIN_RUN) -> DataFrame:
     """Each document (doc_id, text) and benchmark item (item_id, text) that it leaks.
 
     share is the part of the item's windows that the document's best copy holds
-    and consistency the part of its values that correspond.  Items of
+    (less than min_share only for a run of min_run windows) and consistency the
+    part of its values that correspond.  Items of
     fewer than WINDOW words match only a document of just those words; null
     and empty texts match nothing.  Repeated rows give one result, as do
     repeated items; empty tables give an empty result.
     """
     checkpoint_dir(docs.sparkSession)
     items = _with_windows(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropDuplicates())
-    items = items.select("item_id", text_key("text").alias("item_text"), "canon", F.size("windows").alias("n_windows"),
-                         F.posexplode_outer("windows").alias("item_pos", "window")).checkpoint()
+    items = items.select("item_id", text_key("text").alias("item_text"), "canon", "template", F.size("windows").alias("n_windows"),
+                         F.posexplode_outer("windows").alias("item_pos", "window"))
+    plain = F.expr(f"exists(slice(template, item_pos + 1, {WINDOW}), w -> w not rlike '^[{_MARKS}]')")
+    items = items.withColumn("plain", plain).drop("template").checkpoint()
     wanted = broadcast_if_small(items.select("window").distinct(), MAX_BROADCAST_WINDOWS)
     keyed = with_row_key(docs.select("doc_id", "text"), text_key("text"))
     hits = (_with_windows(keyed).select(*ROW_KEY, F.posexplode_outer("windows").alias("doc_pos", "window"))
             .join(wanted, "window", "left_semi").checkpoint())
     item, pair = ["item_id", "item_text"], [*ROW_KEY, "item_id", "item_text"]
     shares = (hits.select(*ROW_KEY, "window").distinct().join(items, "window").groupBy(*pair)
-              .agg((F.count(F.lit(1)) / F.first("n_windows")).alias("share")).where(F.col("share") >= min_share))
+              .agg((F.count(F.lit(1)) / F.first("n_windows")).alias("share"), F.count_if("plain").alias("plain"))
+              .where((F.col("share") >= min_share) | (F.col("plain") >= min_run)))
     shares = shares.checkpoint()
     matched = hits.join(shares.select(*pair), ROW_KEY).join(items.drop("canon"), [*item, "window"])
-    copies = _copies(matched, pair).where(F.col("share") >= min_share)
+    copies = _copies(matched, pair).where(F.col("share") >= min_share).union(_runs(matched, pair, min_run))
     # The values behind the placeholders; a copy without any has one null.
     texts = keyed.join(shares.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
     texts = texts.select(*ROW_KEY, F.split(canonical_words(F.col("text")), " ").alias("doc_words"))

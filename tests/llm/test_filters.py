@@ -125,6 +125,15 @@ def test_each_copy_of_a_question_is_judged_by_itself(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 2)}
 
 
+def test_a_long_quoted_part_of_a_question_is_a_leak(spark):
+    item = QUESTION + " " + prose(8, 60) + " 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20 21 22 23 24 25 26 27 28"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = table(spark, [(1, prose(3, 40) + "\n" + QUESTION + "\n" + prose(4, 40), "a"), (2, QUESTION[:60] + prose(5, 40), "a"),
+                         (3, " ".join(map(str, range(50, 90))), "a")])
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)] and 0.2 < found[0].share < 0.5
+
+
 def finding(rng, secret):
     """An invented credential or checksum with its surroundings."""
     value = "".join(rng.choice("0123456789abcdef") for _ in range(40))
