@@ -1,7 +1,8 @@
 """Scanning text for credentials, with a random forest against false alarms.
 
 A pattern proposes every string that could be a key, token or password: long runs
-of mixed characters, and whatever stands right behind an equals sign.
+of mixed characters, and whatever is assigned by an equals sign or a colon, with
+or without spaces and quotes.
 Most such strings in ordinary text are harmless (numbers, checksums, shouted
 words).  A random forest tells them apart by length, character transitions, how
 much of the string dictionary words cover, the path of the document and the
@@ -28,6 +29,8 @@ from ..session import checkpoint_dir
 _RUN = r"[A-Za-z0-9+/_-]"
 PATTERN = (rf"(?<==)[^\s\"'<>&=]{{8,}}+"
            rf"|(?<!{_RUN})(?={_RUN}{{16}})(?=[A-Za-z+/_-]*+[0-9]|[a-z+/_-]*+[A-Z][a-z+/_-]*+[A-Z]){_RUN}++={{0,2}}+")
+# A quoted value ends with its quote.  What follows the colon of a URL is no value.
+ASSIGNED = r"""[=:][ \t]*+(?:"([^\s"]{8,}+)|'([^\s']{8,}+)|(?!//)([^\s"'<>&;,]{8,}+))"""
 DICTIONARY = frozenset(
     "access account address admin album author build cache change check class client cloud color commit config content "
     "count create data date default delete demo design device document domain download dummy email error event example "
@@ -43,6 +46,7 @@ WORD_BUCKETS = 24
 PATH_BUCKETS = 8
 MAX_LABELLED = 20_000
 TREES, DEPTH = 40, 8
+_PATTERN, _ASSIGNED = re.compile(PATTERN), re.compile(ASSIGNED)
 _CLASSES = (str.isdigit, str.isupper, str.islower)
 
 
@@ -75,21 +79,30 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
     return out + [float(before.rstrip()[-1:] in tuple("=:\"'"))] + words + parts
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every string that could be a secret; a long run may lie within an assigned value."""
+    spans = {m.span() for m in _PATTERN.finditer(text)}
+    for m in _ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:  # without quotes, the sentence may go on
+            end = start + len(m[3].rstrip(".:)]}"))
+        if end - start >= 8:
+            spans.add((start, end))
+    return sorted(spans)
+
+
 def propose(docs: DataFrame, path_col: str = "source") -> DataFrame:
     """Every string of docs (doc_id, text) that could be a secret.
 
     Returns doc_id, start and end (code points, end exclusive), path, before,
     value and after.  Null and empty texts have none.
     """
-    pattern = re.compile(PATTERN)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, path, text in zip(*(c.to_pylist() for c in batch.columns[:2]), map(lambda t: t.as_py(), batch.column(2))):
-                for m in pattern.finditer(text):
-                    start, end = m.span()
-                    rows.append((doc_id, start, end, path, text[max(0, start - CONTEXT_CHARS):start], m.group(),
+                for start, end in candidates(text):
+                    rows.append((doc_id, start, end, path, text[max(0, start - CONTEXT_CHARS):start], text[start:end],
                                  text[end:end + CONTEXT_CHARS]))
             if rows:
                 yield pa.RecordBatch.from_arrays(
@@ -98,7 +111,7 @@ def propose(docs: DataFrame, path_col: str = "source") -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), F.col("text").cast("string").alias("text"))
-    return rows.where(F.col("text").rlike(PATTERN)).mapInArrow(
+    return rows.where(F.col("text").rlike(f"{PATTERN}|{ASSIGNED}")).mapInArrow(
         run, "doc_id long, start long, end long, path string, before string, value string, after string")
 
 

@@ -142,6 +142,17 @@ def finding(rng, secret):
     return value, prose(rng.randint(0, 999), 5) + " " + before, " " + prose(rng.randint(0, 999), 3), "notes/a", int(secret)
 
 
+def test_short_and_punctuated_values_are_proposed(spark):
+    # Invented credentials.
+    texts = {"password: hunter2024.": "hunter2024", 'api_key = "abc123def456"': "abc123def456",
+             '{"password": "P@ss!w0rd#2024", "n": 1}': "P@ss!w0rd#2024", "a:b1;pwd:qwerty-99": "qwerty-99",
+             "see https://example.org/a?token=zxcv8765&b=1": "zxcv8765", "at 10:30 we met: all": None}
+    docs = table(spark, [(i, t, "a") for i, t in enumerate(texts)])
+    found = {r.doc_id: r for r in secret_scan.propose(docs).collect()}
+    assert [found[i].value if i in found else None for i in range(len(texts))] == list(texts.values())
+    assert all(t[found[i].start:found[i].end] == v for i, (t, v) in enumerate(texts.items()) if v)
+
+
 def test_forest_separates_held_out_findings(spark, odd_docs):
     rng = random.Random(2)
     schema = "value string, before string, after string, path string, is_secret int"
