@@ -506,8 +506,9 @@ def rate_audit_stream(spark, tables_dir):
 
 def sync_stream(spark, tables_dir):
     lake = _lake(spark, tables_dir, "sync-stream")
-    first = ss.run_sync_stream(spark, tables_dir, lake, f"{lake.root}/_stream_checkpoint", last=True)
-    return ss.stream_outcomes(lake, first)
+    progress = f"{lake.root}/_stream_checkpoint"
+    ss.run_sync_stream(spark, tables_dir, lake, progress, last=True)
+    return ss.stream_outcomes(lake, progress)
 
 
 # --- export -----------------------------------------------------------------

@@ -49,15 +49,26 @@ class Lake:
         except AnalysisException:
             return None
 
-    def snapshot(self) -> dict[str, str]:
-        """Latest committed folder of every lake table, and the seed (the log is a few rows per load)."""
+    def snapshot(self, until: int | None = None) -> dict[str, str]:
+        """Latest committed folder of every lake table, and the seed (the log is a few rows per load).
+
+        until is the number of a commit: later ones don't count, and before the
+        first the tables are those of the seed.
+        """
         log = self._log()
-        if log is None and self.seed is None:
+        if log is not None:
+            known = log if until is None else log.where(F.col("seq") <= until)
+            latest = known.groupBy("table_name").agg(F.max_by("path", "seq").alias("path")).collect()
+            if latest or until is None:
+                return {r["table_name"]: r["path"] for r in latest}
+        if self.seed is None:
             return {}
-        if log is None:
-            return Lake(self.spark, self.seed).snapshot() or {SEED: self.seed}
-        latest = log.groupBy("table_name").agg(F.max_by("path", "seq").alias("path"))
-        return {r["table_name"]: r["path"] for r in latest.collect()}
+        return Lake(self.spark, self.seed).snapshot() or {SEED: self.seed}
+
+    def commits(self) -> dict[int, str]:
+        """The note of every commit, by number from 0 (one entry per load)."""
+        log = self._log()
+        return {} if log is None else {r["seq"]: r["note"] for r in log.select("seq", "note").distinct().collect()}
 
     def _seed_path(self, table: str, snapshot: dict[str, str]) -> str:
         if SEED not in snapshot:

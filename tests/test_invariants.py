@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from paylake import jobs
@@ -14,7 +15,7 @@ from paylake.operators import people, records, serving
 from paylake.plans import sync
 from paylake.tables import Tables
 
-from .conftest import duck_rows
+from .conftest import duck_rows, rows_of
 
 
 def test_shard_lookup_answers_like_search(spark, sf001):
@@ -150,11 +151,11 @@ def test_stream_load_equals_batch_load(spark, sf0001, tmp_path):
     batch_lake = Lake(spark, str(tmp_path / "batch"), seed=sf0001)
     sync.run_sync(t, batch_lake, jobs.landing_time(t), 500)
     stream_lake = Lake(spark, str(tmp_path / "stream"), seed=sf0001)
-    first = ss.run_sync_stream(spark, sf0001, stream_lake, str(tmp_path / "ckpt"), last=True)
+    ss.run_sync_stream(spark, sf0001, stream_lake, str(tmp_path / "ckpt"), last=True)
     cols = ["content_key", "first_name", "last_name", "job_title", "employer", "year", "salary_cents"]
     assert sorted(stream_lake.read("salary_records").select(*cols).collect()) == sorted(
         batch_lake.read("salary_records").select(*cols).collect())
-    outcomes = ss.stream_outcomes(stream_lake, first)
+    outcomes = ss.stream_outcomes(stream_lake, str(tmp_path / "ckpt"))
     assert sorted(outcomes.collect(), key=str) == sorted(
         batch_lake.read("run_resources").where("run_id = 500").select(*outcomes.columns).collect(), key=str)
 
@@ -165,23 +166,57 @@ def test_stream_waits_for_whole_resources_and_resumes(spark, sf0001, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     t = Tables(spark, sf0001)
-    lake = Lake(spark, str(tmp_path / "lake"), seed=sf0001)
+    lake, progress = Lake(spark, str(tmp_path / "lake"), seed=sf0001), str(tmp_path / "ckpt")
     part = F.abs(F.hash("resource_id")) % 3
     arrival = {"csv_files": part, "api_versions": part, "csv_rows": (part + 1) % 3,
                "api_pages": F.abs(F.hash("resource_id", "page_offset")) % 3}
     for step in range(3):
         for name, when in arrival.items():
             pq.write_table(getattr(t, name).where(when == step).toArrow(), str(landing / f"{name}_{step}.parquet"))
-        first = ss.run_sync_stream(spark, str(landing), lake, str(tmp_path / "ckpt"), last=step == 2)
-        ss.load_waiting(ss.read_landing(spark, str(landing)), lake, first)
-    got = {r.resource_id: r for r in ss.stream_outcomes(lake, first).collect()}
-    assert ss.stream_outcomes(lake, first).count() == len(got)
-    assert lake.read("sync_runs").where(F.col("run_id") >= first).count() > 1
+        ss.run_sync_stream(spark, str(landing), lake, progress, last=step == 2)
+        ss.load_waiting(ss.read_landing(spark, str(landing)), lake, progress)
+    got = {r.resource_id: r for r in ss.stream_outcomes(lake, progress).collect()}
+    assert ss.stream_outcomes(lake, progress).count() == len(got)
+    assert lake.read("stream_arrivals").select("run_id").distinct().count() > 1
     batch = {r.resource_id: r for r in jobs.sync_batch(spark, sf0001).collect()}
     same = ["status", "rows_fetched", "rows_valid", "rows_rejected"]
     assert {k: [r[c] for c in same] for k, r in got.items()} == {k: [r[c] for c in same] for k, r in batch.items()}
 
 
+@pytest.mark.parametrize("first", ["first lines", "last lines"])
+def test_stream_takes_back_loads_of_files_that_grow(spark, sf0001, tmp_path, first):
+    """Half of every file's lines land first, the rest after a restart: the same as one load of whole files."""
+    from paylake.streaming import sync_stream as ss
+    landing, t = tmp_path / "landing", Tables(spark, sf0001)
+    landing.mkdir()
+    lake, progress = Lake(spark, str(tmp_path / "lake"), seed=sf0001), str(tmp_path / "ckpt")
+    for name in ("csv_files", "api_versions", "api_pages"):
+        pq.write_table(getattr(t, name).toArrow(), str(landing / f"{name}_0.parquet"))
+    middle = t.csv_rows.groupBy("resource_id").agg(F.median("line_no").alias("middle"))
+    early = t.csv_rows.join(middle, "resource_id").withColumn("early", F.col("line_no") <= F.col("middle"))
+    for step, half in enumerate([first == "first lines", first != "first lines"]):
+        pq.write_table(early.where(F.col("early") == half).select(*t.csv_rows.columns).toArrow(),
+                       str(landing / f"csv_rows_{step}.parquet"))
+        ss.run_sync_stream(spark, str(landing), lake, progress, last=True)
+    batch = Lake(spark, str(tmp_path / "batch"), seed=sf0001)
+    sync.run_sync(t, batch, jobs.landing_time(t), 500)
+    outcomes = ss.stream_outcomes(lake, progress)
+    expected = batch.read("run_resources").where("run_id = 500").select(*outcomes.columns)
+    # datastore resources were whole at the first arrival, so they come first where a record is in both kinds of source
+    assert rows_of(outcomes.drop("rows_inserted", "rows_refreshed")) == rows_of(expected.drop("rows_inserted", "rows_refreshed"))
+    for count in ("rows_inserted", "rows_refreshed"):
+        assert outcomes.agg(F.sum(count)).first() == expected.agg(F.sum(count)).first()
+    content = ["content_key", "year", "salary_cents"]
+    records, batch_records = (x.read("salary_records") for x in (lake, batch))
+    assert rows_of(records.select(*content)) == rows_of(batch_records.select(*content))
+    links = [x.read("record_sources").join(r.select("record_id", "content_key"), "record_id").select("content_key", "resource_id")
+             for x, r in ((lake, records), (batch, batch_records))]
+    assert rows_of(links[0]) == rows_of(links[1])
+    state = ["resource_id", "content_sha256", "etag", "last_modified", "last_row_count"]
+    assert rows_of(lake.read("source_state").select(*state)) == rows_of(batch.read("source_state").select(*state))
+    assert records.select("record_id").distinct().count() == records.count()
+
+
 def test_shard_sizes_cover_every_record(spark, sf001):
     recs = Tables(spark, sf001).salary_records
     ordered = serving.ordered_people(recs)
