@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.identity import json_strings, lower_hex_escapes
 from ..functions import sqlexpr as sql
 from ..functions.text import WHITESPACE_CLASS
+from ..operators.digest import ordered_sha256
 from .csv_landing import FIELD_ALIASES, FIELDS
 
 _EDGE_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
@@ -133,26 +134,20 @@ def api_records(api_pages: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def content_fingerprints(api_pages: DataFrame, checks: DataFrame) -> DataFrame:
-    """A 64-hex digest of each passing resource's ordered record list.
-
-    Each record is canonicalized (object keys sorted, numbers as written) and
-    hashed with its position; the four 64-bit lanes of those hashes are
-    summed per resource and the sums hashed again with the record count.
-    Equal lists give equal digests; a changed value, order or count changes
-    them.  The sums are a partial aggregation, so no resource is gathered
-    into one row whatever its size.  An empty list has a digest too.
+    """The SHA-256 of each passing resource's record list, and the number of records.
+
+    The list is hashed as compact JSON text in UTF-8: records in order, object
+    keys sorted, numbers as landed, and only those characters escaped that must
+    be.  So any system that stores the hash of the same content stores the same
+    hash.  Each record is hashed as it passes; no row or task holds a resource.
     """
-    text = F.coalesce("tagged", F.lit("null"))
+    tagged = F.col("tagged")
     # what can't be sorted (a plain string, an object with a repeated key) counts as it is
-    canon = F.coalesce(F.to_json(F.try_parse_json(text)), text)
-    h = F.sha2(F.concat(F.col("position").cast("string"), F.lit(":"), canon), 256)
-    lanes = [F.conv(F.substring(h, 16 * i + 1, 16), 16, 10).cast("decimal(20,0)") for i in range(4)]
-    sums = tagged_records(api_pages, checks).groupBy("resource_id").agg(
-        *[F.sum(lane).alias(f"s{i}") for i, lane in enumerate(lanes)])
-    agg = checks.where(F.col("ok")).select("resource_id", "records").join(sums, "resource_id", "left")
-    digest = F.sha2(F.concat_ws(":", F.lit("records-v2"), F.col("records").cast("string"),
-                                *[F.col(f"s{i}").cast("string") for i in range(4)]), 256)
-    return agg.select("resource_id", digest.alias("fingerprint"), "records")
+    in_order = _untagged(F.coalesce(F.to_json(F.try_parse_json(tagged)), tagged))
+    records = tagged_records(api_pages, checks).select("resource_id", "position", in_order.alias("fingerprint"))
+    digests = ordered_sha256(records, ["resource_id"], [F.col("position")], "fingerprint", ",", "[", "]")
+    return checks.where(F.col("ok")).select("resource_id", "records").join(digests, "resource_id", "left").select(
+        "resource_id", F.coalesce("fingerprint", F.sha2(F.lit("[]"), 256)).alias("fingerprint"), "records")
 
 
 def resource_versions(api_versions: DataFrame) -> DataFrame:
