@@ -5,13 +5,16 @@ is links.  The article lies where the densities of a node's children add up to
 the most.  From there the selection widens to the surrounding nodes as long as
 they stay as dense as the sparsest node between the article and the page body.
 Parts that are never article text (menus, forms, scripts, notices, adverts,
-reader comments and the like) are left out from the start.
+reader comments and the like) are left out from the start.  A class or id name
+alone drops no element that holds an article, or most of the text of a page
+without one.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -34,6 +37,11 @@ FURNITURE = frozenset(
     "navigation breadcrumb breadcrumbs footer masthead cookie cookies consent gdpr notice notices popup modal overlay "
     "newsletter subscribe subscription signup login share sharing social related recommended comment comments "
     "commentlist disqus respond reply replies pagination pager toolbar widget".split())
+# Words that may stand beside them; with any other word a name says nothing ("related-work", "share-price").
+GENERIC = frozenset(
+    "area articles bar block body bottom box btn button buttons center col column container content footer form global "
+    "group header icons inner item items left links list main message module news outer page panel posts primary right "
+    "row secondary section site slot social stories text thread title top unit wrap wrapper".split())
 _NAME_PART = re.compile(r"[^a-z0-9]+|(?<=[a-z])(?=[A-Z])")
 # Start tags that end an open paragraph or list item.
 _ENDS_P = frozenset(
@@ -45,22 +53,23 @@ _HOLDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td":
           "option": {"select"}}
 
 
-def is_furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
-    """Whether an element is page furniture by its tag, role, class or id."""
+def is_skipped(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether an element is never article text, by its tag, role or style."""
     if tag in SKIPPED or tag == "header" and not in_article:
         return True
     if tag in ARTICLE or tag in ("html", "body"):
         return False
+    return any(name == "hidden" or name == "role" and (value or "").lower() in ROLES
+               or name == "style" and "display:none" in (value or "").replace(" ", "").lower() for name, value in attrs)
+
+
+def is_named_furniture(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class or id name consists of words for page furniture."""
     for name, value in attrs:
-        value = value or ""
-        if name == "hidden" or name == "role" and value.lower() in ROLES:
-            return True
-        if name == "style" and "display:none" in value.replace(" ", "").lower():
-            return True
         if name in ("class", "id"):
-            for label in value.split():
-                parts = [p.lower() for p in _NAME_PART.split(label) if p]
-                if parts and parts[0] not in ("has", "no", "with") and (parts[0] in FURNITURE or parts[-1] in FURNITURE):
+            for label in (value or "").split():
+                parts = {p.lower() for p in _NAME_PART.split(label) if p and not p.isdigit()}
+                if parts & FURNITURE and parts <= FURNITURE | GENERIC:
                     return True
     return False
 
@@ -71,7 +80,9 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.skipped, self.article = ["#page"], [0], [False], [False]
+        self.named = [False]
         self.open = [0]
+        self.n_open: Counter[str] = Counter()
         self.block = 0
         self.text: list[tuple[int, int, str]] = []  # node, block, characters
         self.feed(html)
@@ -79,9 +90,12 @@ class Page(HTMLParser):
 
     def _leave(self, wanted: set[str] | frozenset[str], barrier: set[str] | frozenset[str] = frozenset()) -> None:
         """Close the innermost open element of the wanted tags and all within it."""
+        if not any(self.n_open[tag] for tag in wanted):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in wanted:
+                self.n_open.subtract(self.tags[node] for node in self.open[depth:])
                 del self.open[depth:]
                 return
             if tag in barrier:
@@ -99,11 +113,13 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         self.article.append(self.article[parent] or tag in ARTICLE)
-        self.skipped.append(self.skipped[parent] or is_furniture(tag, attrs, self.article[parent]))
+        self.skipped.append(self.skipped[parent] or is_skipped(tag, attrs, self.article[parent]))
+        self.named.append(tag not in ("html", "body") and is_named_furniture(attrs))
         if tag == "br" and not self.skipped[node]:
             self.text.append((node, self.block, " "))
         if tag not in VOID:
             self.open.append(node)
+            self.n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -128,14 +144,31 @@ def _density(chars: int, links: int, tags: int, link_tags: int, body_chars: int,
     return chars / max(tags, 1) * max(math.log(plain), 0.0) / base
 
 
-def main_text(html: str) -> str:
-    """The article of a page: its blocks, joined by an empty line."""
-    page = Page(html)
+def drop_named_furniture(page: Page) -> None:
+    """Skip what its class or id name calls furniture, unless the article is in it."""
+    n = len(page.tags)
+    plain, holds_article = [0] * n, [False] * n
+    for node, _, piece in page.text:
+        plain[node] += len(piece) - piece.count(" ")
+    for node in range(n - 1, 0, -1):  # children come after their parents
+        if not page.skipped[node]:
+            parent = page.parents[node]
+            holds_article[node] |= page.tags[node] in ARTICLE and not page.named[node]
+            holds_article[parent] |= holds_article[node]
+            plain[parent] += plain[node] if page.tags[node] != "a" else 0
+    for node in range(1, n):
+        needed = holds_article[node] if holds_article[0] else 2 * plain[node] > plain[0]
+        page.skipped[node] |= page.skipped[page.parents[node]] or page.named[node] and not needed
+    page.text = [piece for piece in page.text if not page.skipped[piece[0]]]
+
+
+def densities(page: Page) -> tuple[list[float], list[float], list[int], list[int]]:
+    """Per node its density, the sum of its children's densities, its characters and those in links."""
     n = len(page.tags)
     chars, links, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
     for node, _, piece in page.text:
         chars[node] += len(piece) - piece.count(" ")
-    for node in range(n - 1, 0, -1):  # children come after their parents
+    for node in range(n - 1, 0, -1):
         if page.skipped[node]:
             continue
         if page.tags[node] == "a":
@@ -149,6 +182,15 @@ def main_text(html: str) -> str:
     sums = [0.0] * n
     for node in range(1, n):
         sums[page.parents[node]] += density[node]
+    return density, sums, chars, links
+
+
+def main_text(html: str) -> str:
+    """The article of a page: its blocks, joined by an empty line."""
+    page = Page(html)
+    drop_named_furniture(page)
+    n = len(page.tags)
+    density, sums, chars, links = densities(page)
     best = max(range(n), key=lambda i: (sums[i], chars[i], -i))
     path = [best]
     while path[-1] and page.tags[path[-1]] != "body":
