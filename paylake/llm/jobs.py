@@ -26,7 +26,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, compression ratio and verdict of every document."""
-    return quality.judge_quality(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents")
+    return quality.judge_quality(docs, quality.fit_limits(docs, read_table(spark, tables_dir, "labels")))
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,19 +2,24 @@
 
 Repetitive text compresses far better than prose of the same length, and
 random or encoded text far worse.  Longer prose compresses better than short
-prose, so the accepted band depends on the length.  Plain counts (words,
+prose, so the accepted band depends on the length.  fit_limits() learns it from
+documents that are known to be good; without those, wide general bands hold.
+Plain counts (words,
 symbols, repeated lines, repeated five-word windows) come along and reject
 very short and self-repeating documents outright.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .common import each_text, id_and_bytes
 
@@ -27,7 +32,14 @@ CHUNK_BYTES = 8192
 MAX_BAD_CHUNK_SHARE = 0.2
 ZSTD_LEVEL = 3
 
-# (bytes below, least ratio, greatest ratio) of raw to compressed size.  The
+# Good documents that limits are fitted to: this many at most, and per doubling of the length at least.
+MAX_FITTED = 20_000
+MIN_PER_OCTAVE = 20
+# How many times the usual spread a ratio may lie below and above that of good documents.  Numbers,
+# names and links in prose lower the ratio, so the lower limit is loose.
+BELOW, ABOVE = 8.0, 3.2
+
+# (bytes below, least ratio, greatest ratio) of raw to compressed size, for any prose.  The
 # compressor's frame weighs on short texts, so they have a wide band.
 BANDS = (
     (256, 0.0, 3.0),
@@ -41,9 +53,72 @@ SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lin
           "base_failed boolean, kept boolean, ratio double, n_chunks long, n_bad_chunks long")
 
 
-def in_band(n_bytes: int, ratio: float, bands=BANDS) -> bool:
-    """Whether a compression ratio is normal for prose of this length."""
-    return next(low <= ratio <= high for below, low, high in bands if n_bytes < below)
+def general_limits(n_bytes: int) -> tuple[float, float]:
+    """The least and greatest ratio of prose of this length."""
+    return next((low, high) for below, low, high in BANDS if n_bytes < below)
+
+
+Limits = Callable[[int], tuple[float, float]]
+
+
+@dataclass(frozen=True)
+class FittedLimits:
+    """Limits around the usual ratio of good documents, which follows the logarithm of the length.
+
+    Shorter and longer texts than those fitted have the general limits.
+    """
+
+    curve: tuple[float, ...]
+    octaves: tuple[float, ...]
+    spreads: tuple[float, ...]
+    shortest: int
+    longest: int
+
+    def __call__(self, n_bytes: int) -> tuple[float, float]:
+        if not self.shortest <= n_bytes <= self.longest:
+            return general_limits(n_bytes)
+        length = math.log2(n_bytes)
+        usual = float(np.polyval(self.curve, length))
+        spread = float(np.interp(length, self.octaves, self.spreads))
+        return usual - BELOW * spread, usual + ABOVE * spread
+
+
+def fit_limits(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FITTED) -> Limits:
+    """Limits from the rows of docs that labels (doc_id, quality) calls good (quality 1).
+
+    Of more than max_rows good documents, those with the smallest hash of their
+    id are taken.  With too few of them the general limits are returned.
+    """
+    good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
+        for _, texts in each_text(batches):
+            sizes = [(len(t), len(compressor.compress(t))) for t in texts if t]
+            yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in sizes], pa.int64()) for i in (0, 1)],
+                                             names=["n_bytes", "compressed"])
+
+    sizes = id_and_bytes(docs).join(good, "doc_id", "left_semi").mapInArrow(
+        run, "n_bytes long, compressed long").limit(max_rows).toPandas()
+    lengths, ratios = np.log2(sizes["n_bytes"].to_numpy(float)), (sizes["n_bytes"] / sizes["compressed"]).to_numpy(float)
+    octave = np.floor(lengths)
+    octaves = [o for o in np.unique(octave) if np.count_nonzero(octave == o) >= MIN_PER_OCTAVE]
+    if len(octaves) < 2:
+        return general_limits
+    fitted = (octaves[0] <= octave) & (octave <= octaves[-1])
+    curve = np.polyfit(lengths[fitted], ratios[fitted], min(3, len(octaves) - 1))
+    off = ratios - np.polyval(curve, lengths)
+    # Half the width of the middle two thirds: a few odd documents don't widen it.
+    spreads = [max(float(np.subtract(*np.quantile(off[octave == o], [5 / 6, 1 / 6]))) / 2, 0.01) for o in octaves]
+    return FittedLimits(tuple(curve), tuple(float(o) + 0.5 for o in octaves), tuple(spreads),
+                        math.ceil(2 ** lengths[fitted].min()), math.floor(2 ** lengths[fitted].max()))
+
+
+def in_limits(n_bytes: int, ratio: float, limits: Limits) -> bool:
+    """Whether a compression ratio is normal for a text of this length."""
+    low, high = limits(n_bytes)
+    return low <= ratio <= high
 
 
 def repeated_window_words(words: list[bytes], size: int = WINDOW) -> int:
@@ -76,7 +151,7 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def measure(text: bytes, compressor: zstandard.ZstdCompressor, bands=BANDS) -> tuple:
+def measure(text: bytes, compressor: zstandard.ZstdCompressor, limits: Limits = general_limits) -> tuple:
     """All counts and both verdicts of one document, in the order of SCHEMA."""
     words = text.split()
     n = len(words)
@@ -85,14 +160,16 @@ def measure(text: bytes, compressor: zstandard.ZstdCompressor, bands=BANDS) -> t
     repeats = repeated_window_words(words)
     base_failed = n < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n
     ratio = len(text) / len(compressor.compress(text)) if text else 0.0
-    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES // 2, CHUNK_BYTES)]
-    bad = sum(not in_band(len(c), len(c) / len(compressor.compress(c)), bands) for c in chunks)
-    kept = not base_failed and in_band(len(text), ratio, bands) and bad <= MAX_BAD_CHUNK_SHARE * len(chunks)
+    # A last piece of less than a chunk belongs to the chunk before it.
+    starts = range(0, max(1, len(text) - CHUNK_BYTES + 1), CHUNK_BYTES) if text else ()
+    chunks = [text[i:i + CHUNK_BYTES] if i != starts[-1] else text[i:] for i in starts]
+    bad = sum(not in_limits(len(c), len(c) / len(compressor.compress(c)), limits) for c in chunks)
+    kept = not base_failed and in_limits(len(text), ratio, limits) and bad <= MAX_BAD_CHUNK_SHARE * len(chunks)
     return (n, word_chars, sum(text.count(c) for c in SYMBOLS), repeated_lines(text), repeats,
             base_failed, kept, ratio, len(chunks), bad)
 
 
-def judge_quality(docs: DataFrame, bands=BANDS) -> DataFrame:
+def judge_quality(docs: DataFrame, limits: Limits = general_limits) -> DataFrame:
     """One row per document (doc_id, text) with its counts, ratio and verdict.
 
     A null or empty text has no words and fails; a null id stays null and
@@ -102,7 +179,7 @@ def judge_quality(docs: DataFrame, bands=BANDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
         for ids, texts in each_text(batches):
-            columns = list(zip(*(measure(t, compressor, bands) for t in texts)))
+            columns = list(zip(*(measure(t, compressor, limits) for t in texts)))
             if columns:
                 kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] + [pa.int64()] * 2
                 yield pa.RecordBatch.from_arrays(
@@ -112,13 +189,13 @@ def judge_quality(docs: DataFrame, bands=BANDS) -> DataFrame:
     return id_and_bytes(docs).mapInArrow(run, SCHEMA)
 
 
-def keep_good(docs: DataFrame, bands=BANDS) -> DataFrame:
+def keep_good(docs: DataFrame, limits: Limits = general_limits) -> DataFrame:
     """The rows of docs that pass, with all their columns and in one pass over the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            kept = [measure((t.as_py() or "").encode(), compressor, bands)[6] for t in texts]
+            kept = [measure((t.as_py() or "").encode(), compressor, limits)[6] for t in texts]
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from paylake.llm import decontaminate, pii, quality, secret_scan, url_filter
+from paylake.tables import read_table
 
+from ..conftest import data_root
 from .conftest import prose, table
 
 
@@ -44,6 +48,23 @@ def test_quality_keeps_prose_and_drops_encoded_or_repeated_text(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
 
 
+def test_fitted_limits_reject_bad_documents_and_encoded_ends(spark):
+    """Fitted on half of the labelled documents, held against the other half."""
+    tables = os.path.join(data_root(), "sf0.1")
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    half = labels.withColumn("fitted", F.pmod(F.hash("doc_id"), F.lit(2)) == 0)
+    limits = quality.fit_limits(docs, half.where("fitted"))
+    judged = quality.judge_quality(docs, limits).where("not base_failed").join(half.where("not fitted"), "doc_id")
+    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.98 and kept[0] < 0.4
+    noise = base64.b64encode(random.Random(4).randbytes(3000)).decode()
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("length(text) between 8000 and 9000").select("doc_id", "text")
+    spoilt = good.withColumn("text", F.concat("text", F.lit(" " + noise)))
+    verdicts = [quality.judge_quality(rows, limits).agg(F.avg(F.col("kept").cast("int"))).first()[0] for rows in (good, spoilt)]
+    assert verdicts[0] > 0.9 and verdicts[1] == 0
+    assert quality.fit_limits(docs, labels.limit(0)) is quality.general_limits
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
