@@ -10,6 +10,10 @@ question is judged by itself, and so is the document as a whole, for a question
 whose parts are scattered.  A part of a long question is a leak too, if it is an
 unbroken run of MIN_RUN windows.
 
+Windows of nothing but values are alike everywhere, so they count only for items
+that have no words at all, and match only the same values.  Items of fewer than
+WINDOW words are looked up word for word.
+
 Everything is built from Spark's own functions.
 """
 
@@ -26,6 +30,7 @@ MIN_SHARE = 0.8
 MIN_RUN = 9  # windows, so 13 words; texts that quote nothing hardly share three in a row
 MAX_SHIFT = 8  # words that one copy of a question may gain or lose on its way
 MAX_BROADCAST_WINDOWS = 2_000_000
+MAX_BROADCAST_ROWS = 200_000
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|l|gal|s|sec|min|h|hr|hrs|ms|kb|mb|gb|tb|w|kw|kwh|v|a|hz|khz|mhz|"
          "ghz|c|f|k|usd|eur|gbp|percent|meters?|metres?|kilometers?|kilometres?|miles?|feet|inches|grams?|kilograms?|"
          "pounds?|liters?|litres?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?")
@@ -47,18 +52,42 @@ def canonical_words(text: Column) -> Column:
     return F.trim(out)
 
 
-def _windows(words: str) -> Column:
-    """Hash of every window of WINDOW words; fewer words: one of the whole text."""
-    args = ", ".join(f"get({words}, i + {k})" for k in range(WINDOW))
-    return F.expr(f"if({words}[0] = '', cast(array() as array<bigint>), "
-                  f"transform(sequence(0, greatest(size({words}) - {WINDOW}, 0)), i -> xxhash64({args})))")
+def _windows() -> Column:
+    """Hash of every window of WINDOW template words; if all are placeholders, of the values behind them."""
+    marks = ", ".join(f"'{m}'" for m in _MARKS)
+    places = [f"i + {k}" for k in range(WINDOW)]
+    only_values = " and ".join(f"get(template, {p}) in ({marks})" for p in places)
+    template, values = (", ".join(f"get({words}, {p})" for p in places) for words in ("template", "words"))
+    return F.expr(f"if(size(template) < {WINDOW}, cast(array() as array<bigint>), transform("
+                  f"sequence(0, size(template) - {WINDOW}), i -> if({only_values}, xxhash64({values}), xxhash64({template}))))")
 
 
 def _with_windows(df: DataFrame) -> DataFrame:
-    """Add words and template (arrays) and the template's window hashes."""
+    """Add words and template (arrays) and the hashes of their windows; no words: empty arrays."""
     df = df.withColumn("canon", canonical_words(F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    df = df.withColumn("template", F.split(F.regexp_replace("canon", rf"([{_MARKS}])\S*", "$1"), " "))
-    return df.withColumn("windows", _windows("template"))
+    split = F.split("canon", " "), F.split(F.regexp_replace("canon", rf"([{_MARKS}])\S*", "$1"), " ")
+    none = F.array().cast("array<string>")
+    words, template = (F.when(F.col("canon") == "", none).otherwise(x) for x in split)
+    return df.withColumns({"words": words, "template": template}).withColumn("windows", _windows())
+
+
+def _short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(ROW_KEY, item_id) where a document holds all words of a short item in a row.
+
+    docs and items have the column words; marks of names and values don't count.
+    """
+    def spoken(n: int, start: str) -> str:
+        return f"xxhash64({n}, {', '.join(f'translate(get(words, {start} + {k}), {chr(39)}{_MARKS}{chr(39)}, {chr(39)*2})' for k in range(n))})"
+
+    lengths = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())  # fewer than WINDOW values
+    if not lengths:
+        return docs.select(*ROW_KEY, F.lit(None).cast("long").alias("item_id")).limit(0)
+    own = F.expr("case size(words) " + " ".join(f"when {n} then {spoken(n, '0')}" for n in lengths) + " end")
+    runs = [f"if(size(words) < {n}, cast(array() as array<bigint>), transform(sequence(0, size(words) - {n}), i -> {spoken(n, 'i')}))"
+            for n in lengths]
+    asked = broadcast_if_small(items.select("item_id", own.alias("run")), MAX_BROADCAST_ROWS)
+    return docs.select(*ROW_KEY, F.explode_outer(F.expr(f"array_distinct(concat({', '.join(runs)}))")).alias("run")).join(
+        asked, "run").select(*ROW_KEY, "item_id")
 
 
 def _copies(matched: DataFrame, pair: list[str]) -> DataFrame:
@@ -79,18 +108,13 @@ def _copies(matched: DataFrame, pair: list[str]) -> DataFrame:
 
 
 def _runs(matched: DataFrame, pair: list[str], min_run: int) -> DataFrame:
-    """(copy, share, places) of each unbroken run of an item's windows in a document.
-
-    Windows of nothing but values do not count for its length: lists of numbers
-    are alike everywhere.
-    """
+    """(copy, share, places) of each unbroken run of at least min_run of an item's windows in a document."""
     matched = matched.withColumn("shift", F.col("doc_pos") - F.col("item_pos"))
     rank = F.dense_rank().over(Window.partitionBy(*pair, "shift").orderBy("item_pos"))
     return (matched.withColumn("run", F.col("item_pos") - rank).groupBy(*pair, "n_windows", "shift", "run")
-            .agg(F.collect_set(F.struct("item_pos", "doc_pos", "plain")).alias("places"))
-            .where(F.size(F.filter("places", lambda p: p["plain"])) >= min_run)
+            .agg(F.collect_set(F.struct("item_pos", "doc_pos")).alias("places")).where(F.size("places") >= min_run)
             .select(*pair, F.concat_ws(" ", "shift", "run").alias("copy"), (F.size("places") / F.col("n_windows")).alias("share"),
-                    F.transform("places", lambda p: F.struct(p["item_pos"], p["doc_pos"])).alias("places")))
+                    "places"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_run: int = MIN_RUN) -> DataFrame:
@@ -98,32 +122,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     share is the part of the item's windows that the document's best copy holds
     (less than min_share only for a run of min_run windows) and consistency the
-    part of its values that correspond.  Items of
-    fewer than WINDOW words match only a document of just those words; null
-    and empty texts match nothing.  Repeated rows give one result, as do
+    part of its values that correspond; both are 1 for items of fewer than WINDOW
+    words.  Null and empty texts match nothing.  Repeated rows give one result, as do
     repeated items; empty tables give an empty result.
     """
     checkpoint_dir(docs.sparkSession)
     items = _with_windows(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropDuplicates())
-    items = items.select("item_id", text_key("text").alias("item_text"), "canon", "template", F.size("windows").alias("n_windows"),
-                         F.posexplode_outer("windows").alias("item_pos", "window"))
-    plain = F.expr(f"exists(slice(template, item_pos + 1, {WINDOW}), w -> w not rlike '^[{_MARKS}]')")
-    items = items.withColumn("plain", plain).drop("template").checkpoint()
+    short = items.where(F.size("words").between(1, WINDOW - 1)).select("item_id", "words").checkpoint()
+    # Windows without a real word count only if the item has no other.
+    counted = F.expr(f"""filter(transform(windows, (w, i) -> struct(i as item_pos, w as window)), x ->
+        exists(slice(template, x.item_pos + 1, {WINDOW}), w -> w not rlike '^[{_MARKS}]')
+        or forall(template, w -> w rlike '^[{_MARKS}]'))""")
+    items = items.withColumn("counted", counted).select(
+        "item_id", text_key("text").alias("item_text"), "canon", F.size("counted").alias("n_windows"),
+        F.inline_outer("counted")).checkpoint()
     wanted = broadcast_if_small(items.select("window").distinct(), MAX_BROADCAST_WINDOWS)
     keyed = with_row_key(docs.select("doc_id", "text"), text_key("text"))
-    hits = (_with_windows(keyed).select(*ROW_KEY, F.posexplode_outer("windows").alias("doc_pos", "window"))
+    split = _with_windows(keyed)
+    hits = (split.select(*ROW_KEY, F.posexplode_outer("windows").alias("doc_pos", "window"))
             .join(wanted, "window", "left_semi").checkpoint())
     item, pair = ["item_id", "item_text"], [*ROW_KEY, "item_id", "item_text"]
     shares = (hits.select(*ROW_KEY, "window").distinct().join(items, "window").groupBy(*pair)
-              .agg((F.count(F.lit(1)) / F.first("n_windows")).alias("share"), F.count_if("plain").alias("plain"))
-              .where((F.col("share") >= min_share) | (F.col("plain") >= min_run)))
+              .agg((F.count(F.lit(1)) / F.first("n_windows")).alias("share"), F.count(F.lit(1)).alias("n"))
+              .where((F.col("share") >= min_share) | (F.col("n") >= min_run)))
     shares = shares.checkpoint()
     matched = hits.join(shares.select(*pair), ROW_KEY).join(items.drop("canon"), [*item, "window"])
     copies = _copies(matched, pair).where(F.col("share") >= min_share).union(_runs(matched, pair, min_run))
     # The values behind the placeholders; a copy without any has one null.
-    texts = keyed.join(shares.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    found_in = broadcast_if_small(shares.select(*ROW_KEY).distinct(), MAX_BROADCAST_ROWS)
+    texts = keyed.join(found_in, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
     texts = texts.select(*ROW_KEY, F.split(canonical_words(F.col("text")), " ").alias("doc_words"))
-    asked = items.where("item_pos = 0").select(*item, F.split("canon", " ").alias("item_words"))
+    asked = items.select(*item, F.split("canon", " ").alias("item_words")).dropDuplicates(item)
     copy = [*pair, "copy", "share"]
     values = copies.join(texts, ROW_KEY).join(asked, item).select(*copy, F.explode_outer(F.expr(
         f"filter(flatten(transform(places, p -> transform(sequence(0, {WINDOW - 1}), k -> struct("
@@ -134,6 +163,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
              .groupBy(*copy).agg((F.sum("most") / F.sum("n")).alias("consistency")))
     found = (agree.where(F.col("consistency") >= min_share)
              .groupBy(*pair).agg(F.max(F.struct("share", "consistency")).alias("best")).select(*pair, "best.*"))
+    whole = _short_leaks(split, short).distinct().select(*ROW_KEY, "item_id", F.lit(1.0).alias("share"), F.lit(1.0).alias("consistency"))
+    found = found.select(*whole.columns).union(whole)
     return found.select(
         F.when(F.col(ROW_KEY[0]) != -2**63, F.col(ROW_KEY[0])).alias("doc_id"), "item_id", "share", "consistency",
         F.col(ROW_KEY[1]).alias("text_hash"))
@@ -141,4 +172,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """The documents that leak no benchmark item."""
-    return rows_of(docs, find_leaks(docs, benchmark, min_share), "left_anti").drop(*ROW_KEY)
+    leaks = find_leaks(docs, benchmark, min_share).select("doc_id", "text_hash").distinct().checkpoint()
+    return rows_of(docs, broadcast_if_small(leaks, MAX_BROADCAST_ROWS), "left_anti").drop(*ROW_KEY)

@@ -155,6 +155,19 @@ def test_a_long_quoted_part_of_a_question_is_a_leak(spark):
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 1)] and 0.2 < found[0].share < 0.5
 
 
+def test_lists_of_numbers_and_short_items(spark):
+    """A list leaks only with its own numbers; an item of a few words leaks wherever they stand together."""
+    numbers = "3 5 7 9 11 13 15 17 19 21"
+    benchmark = spark.createDataFrame([(1, numbers), (2, "capital of France"), (3, "Why?"), (4, ""), (5, None)],
+                                      "item_id long, text string")
+    docs = table(spark, [(1, "Sales per month: 4 8 15 16 23 42 108 7 9 12 11 10 5.", "a"), (2, f"Count: {numbers}, and so on", "a"),
+                         (3, "Paris is the capital of France, they say.", "a"), (4, "the capital city of France", "a"),
+                         (5, "Nobody knows why.", "a"), (6, None, "a")])
+    found = decontaminate.find_leaks(docs, benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1), (3, 2), (5, 3)}
+    assert {r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()} == {1, 4, 6}
+
+
 def finding(rng, secret):
     """An invented credential or checksum with its surroundings."""
     value = "".join(rng.choice("0123456789abcdef") for _ in range(40))
