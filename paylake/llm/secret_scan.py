@@ -1,8 +1,8 @@
 """Scanning text for credentials, with a random forest against false alarms.
 
 A pattern proposes every string that could be a key, token or password: long runs
-of mixed characters, and whatever is assigned by an equals sign or a colon, with
-or without spaces and quotes.
+of mixed characters, single words between tags, and whatever is assigned by an
+equals sign, an arrow or a colon, with or without spaces and quotes.
 Most such strings in ordinary text are harmless (numbers, checksums, shouted
 words).  A random forest tells them apart by length, character transitions, how
 much of the string dictionary words cover, the path of the document and the
@@ -30,7 +30,7 @@ _RUN = r"[A-Za-z0-9+/_-]"
 PATTERN = (rf"(?<==)[^\s\"'<>&=]{{8,}}+"
            rf"|(?<!{_RUN})(?={_RUN}{{16}})(?=[A-Za-z+/_-]*+[0-9]|[a-z+/_-]*+[A-Z][a-z+/_-]*+[A-Z]){_RUN}++={{0,2}}+")
 # A quoted value ends with its quote.  What follows the colon of a URL is no value.
-ASSIGNED = r"""[=:][ \t]*+(?:"([^\s"]{8,}+)|'([^\s']{8,}+)|(?!//)([^\s"'<>&;,]{8,}+))"""
+ASSIGNED = r"""(?:=>|[=:])[ \t]*+(?:"([^\s"]{8,}+)|'([^\s']{8,}+)|(?!//)([^\s"'<>&;,]{8,}+))|<[\w:-]++>([^\s<>]{8,}+)</"""
 DICTIONARY = frozenset(
     "access account address admin album author build cache change check class client cloud color commit config content "
     "count create data date default delete demo design device document domain download dummy email error event example "
@@ -125,27 +125,34 @@ def _with_features(findings: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED, trees: int = TREES,
-          depth: int = DEPTH) -> RandomForestClassificationModel:
+          depth: int = DEPTH) -> RandomForestClassificationModel | float:
     """Fit the forest on labelled findings (value, before, after, path, is_secret 0/1).
 
-    At most max_labelled distinct findings are used, chosen by their hash.
+    At most max_labelled distinct findings are used, chosen by their hash.  If
+    all have the same label there is nothing to learn: that label is returned,
+    as every finding's score.  Without any, findings count as secrets (1.0).
     """
     columns = ["value", "before", "after", "path"]
     rows = labelled.select(*columns, F.col("is_secret").cast("double").alias("is_secret")).dropna(subset=["value", "is_secret"])
     rows = rows.distinct().orderBy(F.xxhash64(*columns), *columns, "is_secret").limit(max_labelled)
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=5, featureSubsetStrategy="onethird")
     checkpoint_dir(labelled.sparkSession)
-    return forest.fit(_with_features(rows).select("features", "is_secret").checkpoint())
+    rows = _with_features(rows).select("features", "is_secret").checkpoint()
+    labels = [r["is_secret"] for r in rows.select("is_secret").distinct().collect()]
+    return forest.fit(rows) if len(labels) > 1 else max(labels, default=1.0)
 
 
-def scan(docs: DataFrame, model: RandomForestClassificationModel, path_col: str = "source") -> DataFrame:
+def scan(docs: DataFrame, model: RandomForestClassificationModel | float, path_col: str = "source") -> DataFrame:
     """All findings in docs with the forest's verdict.
 
     Returns doc_id, start, end, value_sha256 (the secret itself is not
     copied), score and is_secret.  Repeated rows give repeated findings; an
     empty table gives an empty result.
     """
-    judged = model.transform(_with_features(propose(docs, path_col)))
-    score = vector_to_array("probability")[1]
+    judged = propose(docs, path_col)
+    if isinstance(model, float):
+        score = F.lit(model)
+    else:
+        judged, score = model.transform(_with_features(judged)), vector_to_array("probability")[1]
     return judged.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), score.alias("score"),
                          (score >= 0.5).alias("is_secret"))

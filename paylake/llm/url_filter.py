@@ -65,20 +65,25 @@ def _with_features(urls: DataFrame) -> DataFrame:
     return HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True).transform(grams)
 
 
-def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> LogisticRegressionModel:
+def train(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> LogisticRegressionModel | float:
     """Fit the classifier on rows of (url, blocked 0/1).
 
     At most max_labelled distinct rows are used, chosen by the hash of their
-    url.  Rows without a url or label are passed over.
+    url.  Rows without a url or label are passed over.  If all have the same label
+    there is nothing to learn: that label is returned, as every address's
+    probability.  Without any, no address is blocked (0.0).
     """
     rows = labelled.select("url", F.col("blocked").cast("double").alias("blocked")).dropna().distinct()
     rows = rows.orderBy(F.xxhash64("url"), "url", "blocked").limit(max_labelled)
     checkpoint_dir(labelled.sparkSession)
     rows = _with_features(rows.select(host_of("url").alias("host"), path_of("url").alias("path"), "blocked").checkpoint())
+    labels = [r["blocked"] for r in rows.select("blocked").distinct().collect()]
+    if len(labels) < 2:
+        return max(labels, default=0.0)
     return LogisticRegression(labelCol="blocked", regParam=0.001, maxIter=50).fit(rows)
 
 
-def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, model: LogisticRegressionModel | float, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """Verdict on every row of pages (page_id, url): the longest fitting rule's, else the model's.
 
     A null url, or one without ://, has an empty host and path.  Repeated
@@ -86,8 +91,11 @@ def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules: Sequence
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"))
     rows = rows.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    judged = model.transform(_with_features(rows.withColumn("found", matching_rule(rules))))
-    blocked = vector_to_array("probability")[1]
+    judged = rows.withColumn("found", matching_rule(rules))
+    if isinstance(model, float):
+        blocked = F.lit(model)
+    else:
+        judged, blocked = model.transform(_with_features(judged)), vector_to_array("probability")[1]
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                          F.coalesce("found.verdict", F.when(blocked >= 0.5, "block").otherwise("allow")).alias("verdict"),
                          blocked.alias("block_probability"))

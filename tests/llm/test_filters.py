@@ -176,11 +176,23 @@ def finding(rng, secret):
     return value, prose(rng.randint(0, 999), 5) + " " + before, " " + prose(rng.randint(0, 999), 3), "notes/a", int(secret)
 
 
+def test_nothing_to_learn_from(spark, no_docs):
+    """No findings or addresses, or only harmless ones, are normal input."""
+    findings = spark.createDataFrame([("abcdefgh12345678", "", "", "", 0)], "value string, before string, after string, path string, is_secret int")
+    urls = spark.createDataFrame([("https://a.example/x", 0)], "url string, blocked int")
+    docs = table(spark, [(1, "key: Zq8Lm2Vx9Tr4Bn6W", "a")])
+    pages = urls.selectExpr("1 as page_id", "url")
+    assert [secret_scan.scan(docs, secret_scan.train(f)).first().is_secret for f in (findings, findings.limit(0))] == [False, True]
+    assert secret_scan.scan(no_docs, secret_scan.train(findings.limit(0))).count() == 0
+    assert [url_filter.judge_urls(pages, url_filter.train(u)).first().verdict for u in (urls, urls.limit(0))] == ["allow"] * 2
+
+
 def test_short_and_punctuated_values_are_proposed(spark):
     # Invented credentials.
     texts = {"password: hunter2024.": "hunter2024", 'api_key = "abc123def456"': "abc123def456",
              '{"password": "P@ss!w0rd#2024", "n": 1}': "P@ss!w0rd#2024", "a:b1;pwd:qwerty-99": "qwerty-99",
-             "see https://example.org/a?token=zxcv8765&b=1": "zxcv8765", "at 10:30 we met: all": None}
+             "see https://example.org/a?token=zxcv8765&b=1": "zxcv8765",
+             "password => 'mnbv-0987'": "mnbv-0987", "<password>lkjh.6543</password>": "lkjh.6543", "at 10:30 we met: all": None}
     docs = table(spark, [(i, t, "a") for i, t in enumerate(texts)])
     found = {r.doc_id: r for r in secret_scan.propose(docs).collect()}
     assert [found[i].value if i in found else None for i in range(len(texts))] == list(texts.values())
