@@ -302,12 +302,12 @@ def rate_limit_report(spark, tables_dir):
 
 # --- landed sources and validation ------------------------------------------
 
-def _landing(spark, tables_dir):
+def _landing(spark, tables_dir, stage=True):
     t = open_tables(spark, tables_dir)
     csv_checks = csv_landing.csv_file_checks(t.csv_files, t.csv_rows)
     page_checks = datastore.api_page_checks(t.api_pages)
     raw = validate.raw_rows(t.csv_files, t.csv_rows, t.api_pages, csv_checks, page_checks)
-    return t, csv_checks, page_checks, validate.judge(raw)
+    return t, csv_checks, page_checks, validate.judge(raw, stage)
 
 
 def csv_file_checks(spark, tables_dir):
@@ -337,21 +337,18 @@ def resource_versions(spark, tables_dir):
     return datastore.resource_versions(open_tables(spark, tables_dir).api_versions)
 
 
-def _staging(spark, tables_dir) -> Lake:
-    """A lake with the landed rows: valid ones staged for the merge, the others in quarantine."""
-    judged = _landing(spark, tables_dir)[3]
-    lake = _lake(spark, tables_dir, "staging")
-    lake.commit({"staged_rows": lake.write("staged_rows", validate.valid_rows(judged)),
-                 "rejected_rows": lake.write("rejected_rows", validate.rejected_rows(judged))}, "staging")
-    return lake
+def _judged(spark, tables_dir):
+    """The landed rows with their verdicts, written once: the valid ones await the merge, the others are in quarantine."""
+    judged = _landing(spark, tables_dir, stage=False)[3]
+    return _stored(spark, tables_dir, "judged_rows", judged)
 
 
 def validate_rows(spark, tables_dir):
-    return _staging(spark, tables_dir).read("staged_rows")
+    return validate.valid_rows(_judged(spark, tables_dir))
 
 
 def rejected_rows(spark, tables_dir):
-    return _staging(spark, tables_dir).read("rejected_rows")
+    return validate.rejected_rows(_judged(spark, tables_dir))
 
 
 def rejection_summary(spark, tables_dir):
@@ -409,7 +406,7 @@ def merge_records(spark, tables_dir):
 def merge_sources(spark, tables_dir):
     t, valid = _staged(spark, tables_dir)
     as_of = landing_time(t)
-    merged = merge.merge_records(t.salary_records, valid, as_of)
+    merged, _ = merge.merge_touched_years(t.salary_records, valid, as_of)
     return _stored(spark, tables_dir, "record_sources", merge.merge_sources(t.record_sources, valid, merged, as_of))
 
 

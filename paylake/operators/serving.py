@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.identity import json_strings, lower_hex_escapes
 from ..functions.text import fold_name, shard_key
+from ..session import checkpoint_dir
 from .ordering import with_ordinal
 from .people import name_candidates
 from .records import top_salaries_by_year, yearly_summary
@@ -109,9 +110,10 @@ def serving_documents(records: DataFrame, titles_limit: int = 100, salaries_limi
     Each document holds at most one row per year or the top 100 rows, so
     gathering a document into one row is bounded.
     """
+    checkpoint_dir(records.sparkSession)
     ys = yearly_summary(records).select(
         "year", "people", F.col("average_cents").alias("average_salary_cents"),
-        F.col("average").alias("average_salary"))
+        F.col("average").alias("average_salary")).checkpoint()
     if ys.isEmpty():
         raise ValueError("no year is listed; nothing is served")
     years = ys.agg(F.array_sort(F.collect_list(F.struct("year", "people", "average_salary_cents",

@@ -86,9 +86,10 @@ def publish_site(records: DataFrame, site_root: str, generated_at: dt.datetime)
     index = serving.people_index(ordered, strings)
 
     write_documents(records, build, generated_at)
-    index.drop("ordinal").write.partitionBy("shard").parquet(f"{build}/people_index")
-    strings.write.partitionBy("shard").parquet(f"{build}/people_strings")
-    serving.render_shards(index, strings).write.partitionBy("shard", "part").text(f"{build}/people")
+    # rebalancing gives each shard a few files, whatever the number of tasks
+    index.drop("ordinal").hint("rebalance", "shard").write.partitionBy("shard").parquet(f"{build}/people_index")
+    strings.hint("rebalance", "shard").write.partitionBy("shard").parquet(f"{build}/people_strings")
+    serving.render_shards(index, strings).hint("rebalance", "shard").write.partitionBy("shard", "part").text(f"{build}/people")
     stamp = _stamp(generated_at)
     spark.createDataFrame([(stamp,)], "value string").coalesce(1).write.text(f"{build}/{MARKER}")
 
