@@ -48,11 +48,3 @@ def rows_of(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataF
     """The documents, with ROW_KEY, that chosen names by doc_id and text_hash; left_anti: all others."""
     keys = with_row_key(chosen.select("doc_id", "text_hash"), F.col("text_hash")).select(*ROW_KEY)
     return with_row_key(docs, text_key("text")).join(keys, ROW_KEY, how)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting that df has at most max_rows rows.
-
-    A larger df is returned as it is and joined by a shuffle.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -22,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
 from ..session import checkpoint_dir
-from .common import ROW_KEY, broadcast_if_small, rows_of, text_key, with_row_key
+from .common import ROW_KEY, rows_of, text_key, with_row_key
 
 WINDOW = 5
 MIN_SHARE = 0.8
