@@ -90,7 +90,7 @@ def fit_limits(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FITTED) -
     id are taken.  With too few of them the general limits are returned.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)  # so it may be broadcast
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
@@ -99,7 +99,7 @@ def fit_limits(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FITTED) -
             yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in sizes], pa.int64()) for i in (0, 1)],
                                              names=["n_bytes", "compressed"])
 
-    sizes = id_and_bytes(docs).join(good, "doc_id", "left_semi").mapInArrow(
+    sizes = id_and_bytes(docs).join(F.broadcast(good), "doc_id", "left_semi").mapInArrow(
         run, "n_bytes long, compressed long").limit(max_rows).toPandas()
     lengths, ratios = np.log2(sizes["n_bytes"].to_numpy(float)), (sizes["n_bytes"] / sizes["compressed"]).to_numpy(float)
     octave = np.floor(lengths)
