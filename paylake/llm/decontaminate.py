@@ -10,9 +10,8 @@ question is judged by itself, and so is the document as a whole, for a question
 whose parts are scattered.  A part of a long question is a leak too, if it is an
 unbroken run of MIN_RUN windows.
 
-Windows of nothing but values are alike everywhere, so they count only for items
-that have no words at all, and match only the same values.  Items of fewer than
-WINDOW words are looked up word for word.
+Windows of nothing but values are alike everywhere, so they do not count.  Items
+of fewer than WINDOW words, or of nothing but values, are looked up word for word.
 
 Everything is built from Spark's own functions.
 """
@@ -53,42 +52,32 @@ def canonical_words(text: Column) -> Column:
     return F.trim(out)
 
 
-def _windows() -> Column:
-    """Hash of every window of WINDOW template words; if all are placeholders, of the values behind them."""
-    marks = ", ".join(f"'{m}'" for m in _MARKS)
-    places = [f"i + {k}" for k in range(WINDOW)]
-    only_values = " and ".join(f"get(template, {p}) in ({marks})" for p in places)
-    template, values = (", ".join(f"get({words}, {p})" for p in places) for words in ("template", "words"))
-    return F.expr(f"if(size(template) < {WINDOW}, cast(array() as array<bigint>), transform("
-                  f"sequence(0, size(template) - {WINDOW}), i -> if({only_values}, xxhash64({values}), xxhash64({template}))))")
-
-
 def _with_windows(df: DataFrame) -> DataFrame:
-    """Add words and template (arrays) and the hashes of their windows; no words: empty arrays."""
+    """Add template (an array of words) and the hash of every window of WINDOW of them."""
     df = df.withColumn("canon", canonical_words(F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    split = F.split("canon", " "), F.split(F.regexp_replace("canon", rf"([{_MARKS}])\S*", "$1"), " ")
-    none = F.array().cast("array<string>")
-    words, template = (F.when(F.col("canon") == "", none).otherwise(x) for x in split)
-    return df.withColumns({"words": words, "template": template}).withColumn("windows", _windows())
+    df = df.withColumn("template", F.split(F.regexp_replace("canon", rf"([{_MARKS}])\S*", "$1"), " "))
+    window = ", ".join(f"get(template, i + {k})" for k in range(WINDOW))
+    return df.withColumn("windows", F.expr(
+        f"if(size(template) < {WINDOW}, cast(array() as array<bigint>), "
+        f"transform(sequence(0, size(template) - {WINDOW}), i -> xxhash64({window})))"))
 
 
-def _short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(ROW_KEY, item_id) where a document holds all words of a short item in a row.
+def _exact_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(ROW_KEY, item_id) where a document holds all words of an item in a row.
 
-    docs and items have the column words; marks of names and values don't count.
+    Both have the column canon.  Whether a word is marked as a name doesn't count.
     """
-    def spoken(n: int, start: str) -> str:
-        return f"xxhash64({n}, {', '.join(f'translate(get(words, {start} + {k}), {chr(39)}{_MARKS}{chr(39)}, {chr(39)*2})' for k in range(n))})"
-
-    lengths = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())  # fewer than WINDOW values
+    spoken = F.split(F.translate("canon", _MARKS, ""), " ")
+    items = items.select("item_id", spoken.alias("words")).checkpoint()
+    lengths = sorted(r[0] for r in items.select(F.size("words")).distinct().collect())  # of the benchmark's few such items
     if not lengths:
         return docs.select(*ROW_KEY, F.lit(None).cast("long").alias("item_id")).limit(0)
-    own = F.expr("case size(words) " + " ".join(f"when {n} then {spoken(n, '0')}" for n in lengths) + " end")
-    runs = [f"if(size(words) < {n}, cast(array() as array<bigint>), transform(sequence(0, size(words) - {n}), i -> {spoken(n, 'i')}))"
-            for n in lengths]
-    asked = broadcast_if_small(items.select("item_id", own.alias("run")), MAX_BROADCAST_ROWS)
-    return docs.select(*ROW_KEY, F.explode_outer(F.expr(f"array_distinct(concat({', '.join(runs)}))")).alias("run")).join(
-        asked, "run").select(*ROW_KEY, "item_id")
+    asked = broadcast_if_small(items.select("item_id", F.xxhash64("words").alias("run")), MAX_BROADCAST_ROWS)
+    runs = ", ".join(f"if(size(words) < {n}, cast(array() as array<bigint>), "
+                     f"transform(sequence(1, size(words) - {n} + 1), i -> xxhash64(slice(words, i, {n}))))" for n in lengths)
+    return (docs.select(*ROW_KEY, spoken.alias("words"))
+            .select(*ROW_KEY, F.explode_outer(F.expr(f"array_distinct(concat({runs}))")).alias("run"))
+            .join(asked, "run").select(*ROW_KEY, "item_id"))
 
 
 def _copies(matched: DataFrame, pair: list[str]) -> DataFrame:
@@ -123,17 +112,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     share is the part of the item's windows that the document's best copy holds
     (less than min_share only for a run of min_run windows) and consistency the
-    part of its values that correspond; both are 1 for items of fewer than WINDOW
-    words.  Null and empty texts match nothing.  Repeated rows give one result, as do
+    part of its values that correspond; both are 1 for items that are
+    looked up word for word.  Null and empty texts match nothing.  Repeated rows give one result, as do
     repeated items; empty tables give an empty result.
     """
     checkpoint_dir(docs.sparkSession)
     items = _with_windows(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropDuplicates())
-    short = items.where(F.size("words").between(1, WINDOW - 1)).select("item_id", "words").checkpoint()
-    # Windows without a real word count only if the item has no other.
-    counted = F.expr(f"""filter(transform(windows, (w, i) -> struct(i as item_pos, w as window)), x ->
-        exists(slice(template, x.item_pos + 1, {WINDOW}), w -> w not rlike '^[{_MARKS}]')
-        or forall(template, w -> w rlike '^[{_MARKS}]'))""")
+    no_template = (F.size("template") < WINDOW) | F.expr(f"forall(template, w -> w rlike '^[{_MARKS}]')")
+    exact = items.where(no_template & (F.col("canon") != "")).select("item_id", "canon")
+    counted = F.expr(f"""filter(transform(windows, (w, i) -> struct(i as item_pos, w as window)),
+        x -> exists(slice(template, x.item_pos + 1, {WINDOW}), w -> w not rlike '^[{_MARKS}]'))""")
     items = items.withColumn("counted", counted).select(
         "item_id", text_key("text").alias("item_text"), "canon", F.size("counted").alias("n_windows"),
         F.inline_outer("counted")).checkpoint()
@@ -164,7 +152,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
              .groupBy(*copy).agg((F.sum("most") / F.sum("n")).alias("consistency")))
     found = (agree.where(F.col("consistency") >= min_share)
              .groupBy(*pair).agg(F.max(F.struct("share", "consistency")).alias("best")).select(*pair, "best.*"))
-    whole = _short_leaks(split, short).distinct().select(*ROW_KEY, "item_id", F.lit(1.0).alias("share"), F.lit(1.0).alias("consistency"))
+    whole = _exact_leaks(split, exact).distinct().select(*ROW_KEY, "item_id", F.lit(1.0).alias("share"), F.lit(1.0).alias("consistency"))
     found = found.select(*whole.columns).union(whole)
     return found.select(
         F.when(F.col(ROW_KEY[0]) != -2**63, F.col(ROW_KEY[0])).alias("doc_id"), "item_id", "share", "consistency",
