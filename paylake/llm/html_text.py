@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -47,6 +46,8 @@ _NAME_PART = re.compile(r"[^a-z0-9]+|(?<=[a-z])(?=[A-Z])")
 _ENDS_P = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
     "nav ol p pre section table ul".split())
+_P = frozenset(("p",))
+_HOLDS_P = _ENDS_P - {"p"}
 _ENDS_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"},
@@ -82,7 +83,7 @@ class Page(HTMLParser):
         self.tags, self.parents, self.skipped, self.article = ["#page"], [0], [False], [False]
         self.named = [False]
         self.open = [0]
-        self.n_open: Counter[str] = Counter()
+        self.n_open: dict[str, int] = {}
         self.block = 0
         self.text: list[tuple[int, int, str]] = []  # node, block, characters
         self.feed(html)
@@ -90,12 +91,16 @@ class Page(HTMLParser):
 
     def _leave(self, wanted: set[str] | frozenset[str], barrier: set[str] | frozenset[str] = frozenset()) -> None:
         """Close the innermost open element of the wanted tags and all within it."""
-        if not any(self.n_open[tag] for tag in wanted):
+        for tag in wanted:
+            if self.n_open.get(tag):
+                break
+        else:
             return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[depth]]
             if tag in wanted:
-                self.n_open.subtract(self.tags[node] for node in self.open[depth:])
+                for node in self.open[depth:]:
+                    self.n_open[self.tags[node]] -= 1
                 del self.open[depth:]
                 return
             if tag in barrier:
@@ -103,7 +108,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _ENDS_P:
-            self._leave({"p"}, _ENDS_P - {"p"})
+            self._leave(_P, _HOLDS_P)
         elif tag in _ENDS_SAME:
             self._leave(_ENDS_SAME[tag], _HOLDS[tag])
         if tag not in INLINE:
@@ -114,12 +119,12 @@ class Page(HTMLParser):
         self.parents.append(parent)
         self.article.append(self.article[parent] or tag in ARTICLE)
         self.skipped.append(self.skipped[parent] or is_skipped(tag, attrs, self.article[parent]))
-        self.named.append(tag not in ("html", "body") and is_named_furniture(attrs))
+        self.named.append(bool(attrs) and tag not in ("html", "body") and is_named_furniture(attrs))
         if tag == "br" and not self.skipped[node]:
             self.text.append((node, self.block, " "))
         if tag not in VOID:
             self.open.append(node)
-            self.n_open[tag] += 1
+            self.n_open[tag] = self.n_open.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
