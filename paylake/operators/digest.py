@@ -15,7 +15,7 @@ def digest_runs(rows: DataFrame, keys: list[str], pieces: list[str], separator:
                 start: str = "", end: str = "", sums: list[str] | None = None) -> DataFrame:
     """One row per run of rows with equal keys: the keys, a hex SHA-256 per text column in pieces, and sums.
 
-    The digest is that of start, the column's texts with the separator between
+    The digest is that of start, the column's texts (or bytes) with the separator between
     them, and end; null texts are left out.  sums names integer columns to add
     up.  All rows of a key must lie
     together in one partition, in order.  Rows are hashed as they pass, so a
@@ -41,7 +41,7 @@ def digest_runs(rows: DataFrame, keys: list[str], pieces: list[str], separator:
                 for i, numbers in enumerate(columns[len(keys) + len(pieces):]):
                     totals[i] += sum(n for n in numbers[at:at + size] if n is not None)
                 for i, texts in enumerate(columns[len(keys):len(keys) + len(pieces)]):
-                    present = [t.encode() for t in texts[at:at + size] if t is not None]
+                    present = [t if isinstance(t, bytes) else t.encode() for t in texts[at:at + size] if t is not None]
                     if present:
                         hashes[i].update((sep if begun[i] else b"") + sep.join(present))
                         begun[i] = True

@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 
+from paylake.lake import Lake
+from paylake.plans.csv_folder import load_csv_folder
 from paylake.sources import csv_landing, csv_reader
 
 
@@ -52,12 +54,11 @@ def test_records_do_not_depend_on_splits(spark, tmp_path):
     for name in ("one", "two"):
         rows = [["x", *rng.choices(texts, k=2)] for _ in range(300)]
         with open(tmp_path / f"{name}.csv", "w", encoding="utf-8", newline="") as fh:
-            fh.write("\n")  # blank lines are no records
             csv.writer(fh).writerows(rows)
-            fh.write("\r\n")
+            fh.write("\r\n\n")  # blank lines are no records
         expected |= {(name, i): row for i, row in enumerate(rows)}
     (tmp_path / "f").mkdir()
-    for name, text in {"open": 'a,b\n1,"2\n', "after": 'a,b\n"1"2,3\n', "none": ""}.items():
+    for name, text in {"open": 'a,b\n1,"2\n', "after": 'a,b\n"1"2,3\n', "none": "", "blank": "\n1,2\n"}.items():
         (tmp_path / "f" / f"{name}.csv").write_text(text)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
@@ -67,7 +68,44 @@ def test_records_do_not_depend_on_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     found = {r.resource_id: r for r in files.collect()}
     assert {k: r.read_error for k, r in found.items()} == {
-        "one": None, "two": None, "f/open": "a quote is never closed", "f/after": "text follows a closing quote"}
+        "one": None, "two": None, "f/blank": None, "f/open": "a quote is never closed", "f/after": "text follows a closing quote"}
     got = {(r.resource_id, r.line_no): r.cells for r in rows.collect()}
     got |= {(k, 0): r.header for k, r in found.items() if r.header}
+    assert found["f/blank"].header is None and got.pop(("f/blank", 1)) == ["1", "2"]
     assert got == expected
+
+
+def test_long_files_are_hashed_by_line(spark, tmp_path):
+    """Made-up files with and without a mark at the start, a line break at the end, and valid text."""
+    contents = {"plain": b"a,b\n1,2\n", "open": b"a,b\r\n1,2", "marked": b"\xef\xbb\xbfa\n\n", "marked-open": b"\xef\xbb\xbfa\nb",
+                "bytes": b"a\n\xff\xfe\n", "break": b"\n"}
+    for name, data in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(data)
+    files, _ = csv_reader.read_csv_landing(spark, str(tmp_path), whole_bytes=0)
+    assert {r.resource_id: r.content_sha256 for r in files.collect()} == {
+        name: hashlib.sha256(data).hexdigest() for name, data in contents.items()}
+
+
+def test_folder_loads_and_a_broken_file_fails_alone(spark, sf0001, tmp_path):
+    """Made-up salary lists, loaded twice on top of the stored records."""
+    header = "First Name,Last Name,Job Title,Employer,Calendar Year,Salary Paid\n"
+    folder = tmp_path / "lists"
+    folder.mkdir()
+    good = header + '"Zoë","Quux","Clerk, ""senior""","Town of\nNowhere",2031,"$101,000.50"\n\nAl,Quux,,Town,20x1,7\n'
+    (folder / "good.csv").write_text(good, encoding="utf-8")
+    (folder / "broken.csv").write_text(header + '"A,B,C,D,2031,1\n' + "A,B,C,D,2031,1\n" * 50)
+    lake = Lake(spark, str(tmp_path / "lake"), seed=sf0001)
+    before = lake.read("salary_records").count()
+    outcomes = {r.resource_id: r for r in load_csv_folder(lake, str(folder)).collect()}
+    assert tuple(outcomes["good"]) == ("good", "loaded", 2, 1, 1, 1, 0, hashlib.sha256(good.encode()).hexdigest())
+    assert outcomes["broken"].status == "failed"
+    records = lake.read("salary_records")
+    assert records.count() == before + 1
+    added = records.where("year = 2031").first()
+    assert (added.first_name, added.job_title, added.employer, added.salary_cents) == (
+        "Zoë", 'Clerk, "senior"', "Town of Nowhere", 10100050)
+    errors = lake.read("run_resources").where("resource_id = 'broken'").collect()
+    assert [e.error_message for e in errors] == ["a quote is never closed"]
+    again = {r.resource_id: r.status for r in load_csv_folder(lake, str(folder)).collect()}
+    assert again == {"good": "unchanged", "broken": "failed"}
+    assert lake.read("salary_records").count() == before + 1
