@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .lake import Lake, open_tables
+from .lake import SEARCH_TABLE, Lake, open_tables
 from .operators import audit, catalog, merge, people, ratelimit, records, serving, titles, validate
 from .plans import daily, export, publish, refresh, sync
 from .session import checkpoint_dir, fresh_dir
@@ -28,6 +28,12 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_tables(spark, tables_dir).salary_records
 
 
+def _searchable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records for a name search: a lake's search table unless a later load has outdated it."""
+    lake = Lake(spark, tables_dir)
+    return lake.read(SEARCH_TABLE) if lake.is_current(SEARCH_TABLE, "salary_records") else _records(spark, tables_dir)
+
+
 def latest_year(recs: DataFrame) -> int:
     """The newest year present (one small aggregate)."""
     row = recs.agg(F.max("year").alias("y")).first()
@@ -145,6 +151,10 @@ def pay_gap_by_title(spark, tables_dir):
     return titles.pay_gap_by_title(_records(spark, tables_dir))
 
 
+def threshold_creep(spark, tables_dir):
+    return titles.threshold_creep(_records(spark, tables_dir))
+
+
 def unusual_salaries(spark, tables_dir):
     return titles.unusual_salaries(_records(spark, tables_dir))
 
@@ -154,13 +164,13 @@ def unusual_salaries(spark, tables_dir):
 def person_history(spark, tables_dir):
     recs = _records(spark, tables_dir)
     first, last = sample_person(recs)
-    return people.person_history(recs, first, last)
+    return people.person_history(_searchable(spark, tables_dir), first, last)
 
 
 def search_by_name(spark, tables_dir):
     recs = _records(spark, tables_dir)
     _, last = sample_person(recs)
-    return people.search_by_name(recs, last)
+    return people.search_by_name(_searchable(spark, tables_dir), last)
 
 
 def name_candidates(spark, tables_dir):
@@ -168,8 +178,7 @@ def name_candidates(spark, tables_dir):
 
 
 def search_people(spark, tables_dir):
-    t = open_tables(spark, tables_dir)
-    return people.search_people(t.salary_records, t.name_queries)
+    return people.search_people(_searchable(spark, tables_dir), open_tables(spark, tables_dir).name_queries)
 
 
 def search_hit_rate(spark, tables_dir):
@@ -197,6 +206,10 @@ def employer_turnover(spark, tables_dir):
     return people.employer_turnover(_records(spark, tables_dir))
 
 
+def payroll_growth(spark, tables_dir):
+    return people.payroll_growth(_records(spark, tables_dir))
+
+
 def search_suggestions(spark, tables_dir):
     t = open_tables(spark, tables_dir)
     return people.search_suggestions(t.salary_records, t.name_queries)

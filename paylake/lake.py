@@ -28,6 +28,8 @@ from .tables import Tables, table_path
 MAX_FOLDERS = 16
 # The commit log's entry for the folder of the tables that no load has written.
 SEED = "(seed)"
+# The records once more, laid out for name searches.
+SEARCH_TABLE = "searchable_records"
 _LOG_SCHEMA = "seq long, table_name string, path string, committed_at timestamp, note string"
 
 
@@ -70,6 +72,15 @@ class Lake:
         log = self._log()
         return {} if log is None else {r["seq"]: r["note"] for r in log.select("seq", "note").distinct().collect()}
 
+    def is_current(self, table: str, source: str) -> bool:
+        """Whether a table was last committed with or after the one that it is made from."""
+        log = self._log()
+        if log is None:
+            return False
+        latest = {r["table_name"]: r["seq"] for r in log.where(F.col("table_name").isin(table, source)).groupBy(
+            "table_name").agg(F.max("seq").alias("seq")).collect()}
+        return table in latest and latest[table] >= latest.get(source, -1)
+
     def _seed_path(self, table: str, snapshot: dict[str, str]) -> str:
         if SEED not in snapshot:
             raise FileNotFoundError(f"table {table} has no committed version")
@@ -133,13 +144,17 @@ class Lake:
                 manifest["parts"][v] = folder
         return json.dumps(manifest, sort_keys=True)
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write a new, not yet visible version of a table; returns its folder."""
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+              sort_by: list[str] | None = None) -> str:
+        """Write a new, not yet visible version of a table, each partition's files in the given order; returns its folder."""
         path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             # few files per partition, with large partitions split over several tasks
-            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+            placed = df.hint("rebalance", *partition_by)
+            if sort_by:
+                placed = placed.sortWithinPartitions(*partition_by, *sort_by)
+            writer = placed.write.mode("errorifexists").partitionBy(*partition_by)
         writer.parquet(path)
         return path
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import format_cents, format_change
-from ..functions.text import WHITESPACE_CLASS, WHITESPACE_RUN, fold_name, title_key
+from ..functions.money import exact_sum, format_cents, format_change
+from ..functions.text import WHITESPACE_CLASS, WHITESPACE_RUN, fold_name, shard_key, title_key
 from ..session import checkpoint_dir
 from .guards import check_limit, check_text
 from .ordering import with_ordinal
@@ -25,7 +25,9 @@ _EDGE_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def with_name_keys(records: DataFrame) -> DataFrame:
-    """Add first_key and last_key (folded first and last name)."""
+    """Add first_key and last_key (folded first and last name) unless they are stored."""
+    if {"first_key", "last_key"} <= set(records.columns):
+        return records
     return records.withColumns({"first_key": fold_name("first_name"), "last_key": fold_name("last_name")})
 
 
@@ -33,12 +35,26 @@ def _strip(c):
     return F.regexp_replace(c, _EDGE_WS, "")
 
 
+def with_search_keys(records: DataFrame) -> DataFrame:
+    """Add what name searches look for: folded names, title group and the surname's first letters (shard).
+
+    Stored by shard and in order of name, a search reads only the files and row
+    groups that can hold the name.
+    """
+    return with_name_keys(records).withColumns({"title_key": title_key("job_title"), "shard": shard_key("last_key")})
+
+
+def _named(records: DataFrame, last_key: Column) -> DataFrame:
+    """The records of one folded last name."""
+    rows = with_name_keys(records).where(F.col("last_key") == last_key)
+    return rows.where(F.col("shard") == shard_key(last_key)) if "shard" in rows.columns else rows
+
+
 def person_history(records: DataFrame, first: str, last: str) -> DataFrame:
     """Every disclosure of one folded full name, newest first, 1-based position."""
     check_text(first, "first")
     check_text(last, "last")
-    rows = with_name_keys(records).where(
-        (F.col("first_key") == fold_name(F.lit(first))) & (F.col("last_key") == fold_name(F.lit(last))))
+    rows = _named(records, fold_name(F.lit(last))).where(F.col("first_key") == fold_name(F.lit(first)))
     rows = with_ordinal(rows, _history_order(), "position")
     return rows.select(F.col("position").cast("int").alias("position"), "record_id", "first_name",
                        "last_name", "job_title", "employer", "year", "salary_cents",
@@ -48,7 +64,7 @@ def person_history(records: DataFrame, first: str, last: str) -> DataFrame:
 def search_by_name(records: DataFrame, last: str, first: str | None = None) -> DataFrame:
     """People with this folded last (and first) name, one row per name and employer."""
     check_text(last, "last")
-    rows = with_name_keys(records).where(F.col("last_key") == fold_name(_strip(F.lit(last))))
+    rows = _named(records, fold_name(_strip(F.lit(last))))
     if first is not None and first.strip():
         rows = rows.where(F.col("first_key") == fold_name(_strip(F.lit(first))))
     agg = rows.groupBy("last_key", "first_key", "employer").agg(
@@ -92,7 +108,12 @@ def _matches(records: DataFrame, queries: DataFrame) -> DataFrame:
     """
     cands = name_candidates(queries).select(
         "query_id", fold_name("first").alias("first_key"), fold_name("last").alias("last_key")).distinct()
-    return with_name_keys(records).join(cands, ["first_key", "last_key"])
+    rows, keys = with_name_keys(records), ["first_key", "last_key"]
+    if "shard" in rows.columns:
+        # Every name passes, but Spark prunes partitions only by a side that has a filter.
+        cands = cands.withColumn("shard", shard_key("last_key")).where("length(last_key) >= 0")
+        keys = ["shard", *keys]
+    return rows.join(cands, keys)
 
 
 def search_people(records: DataFrame, queries: DataFrame) -> DataFrame:
@@ -258,6 +279,73 @@ def employer_turnover(records: DataFrame) -> DataFrame:
     ).where(F.col("people") > 0)
 
 
+def payroll_growth(records: DataFrame) -> DataFrame:
+    """What changed each year's total: raises of people who stayed, newcomers, and people who left the list.
+
+    A year is compared with the latest earlier year that has records.  Each
+    person's pay counts in its own year (now) and in the next one (before).
+    """
+    person = ["first_key", "last_key"]
+    rows = with_name_keys(records).where(F.col("year").isNotNull()).withColumn("year", F.col("year").cast("int"))
+    in_order = Window.orderBy("year")  # at most 10,000 years
+    years = rows.select("year").distinct().select(
+        "year", F.lag("year").over(in_order).alias("previous_year"), F.lead("year").over(in_order).alias("next_year"))
+    pay = rows.groupBy(*person, "year").agg(F.coalesce(exact_sum("salary_cents"), F.lit(0)).cast("decimal(38,0)").alias("pay"))
+    none = F.lit(None).cast("decimal(38,0)")
+    both = pay.join(F.broadcast(years), "year").select(*person, F.inline(F.array(
+        F.struct(F.col("year").alias("year"), F.col("pay").alias("now"), none.alias("before")),
+        F.struct(F.col("next_year").alias("year"), none.alias("now"), F.col("pay").alias("before")))))
+    both = both.where(F.col("year").isNotNull()).groupBy(*person, "year").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    now, before = F.col("now"), F.col("before")
+    stayed, joined, departed = now.isNotNull() & before.isNotNull(), before.isNull(), now.isNull()
+
+    def total(cents: Column, of: Column) -> Column:
+        return F.sum(F.when(of, cents).otherwise(0)).cast("decimal(38,0)")
+
+    growth = both.groupBy("year").agg(
+        total(now, now.isNotNull()).alias("total_cents"),
+        F.count_if(stayed).alias("stayed"), (total(now, stayed) - total(before, stayed)).cast("decimal(38,0)").alias("raises_cents"),
+        F.count_if(joined).alias("joined"), total(now, joined).alias("joined_cents"),
+        F.count_if(departed).alias("departed"), total(before, departed).alias("departed_cents"))
+    return growth.join(F.broadcast(years.drop("next_year")), "year").select(
+        "year", "previous_year", *growth.columns[1:])
+
+
+def employer_successions(records: DataFrame, min_people: int = 3) -> DataFrame:
+    """For every employer that is no longer listed, the employer that took most of its people over, if any did.
+
+    Those are the people of its last year who are listed in the year after.  A
+    successor has at least min_people of them and more than half.
+    """
+    check_limit(min_people, low=1, high=None)
+    person = ["first_key", "last_key"]
+    at = with_name_keys(records).where(F.col("year").isNotNull() & F.col("employer").isNotNull()).select(
+        *person, "employer", F.col("year").cast("int").alias("year")).distinct()
+    last_years = at.groupBy("employer").agg(F.max("year").alias("last_year"))
+    ended = last_years.join(F.broadcast(at.agg(F.max("year").alias("latest"))), F.col("last_year") < F.col("latest"))
+    leavers = at.withColumnRenamed("year", "last_year").join(ended.drop("latest"), ["employer", "last_year"])
+    # A person may go on at several employers; the first of them stands for the person.
+    employers = Window.partitionBy(*person, "year")  # one row per employer of a person
+    after = at.select(*person, (F.col("year") - 1).alias("last_year"), F.col("employer").alias("successor"),
+                      (F.col("employer") == F.min("employer").over(employers)).alias("first"))
+    moves = leavers.join(after, [*person, "last_year"], "left").groupBy("employer", "last_year", "successor").agg(
+        F.count(F.lit(1)).alias("moved"), F.count_if("first").alias("listed"))
+    stays_on = F.col("successor").isNotNull()
+    best = F.min(F.when(stays_on, F.struct((-F.col("moved")).alias("minus"), F.col("successor"))))
+    totals = moves.groupBy("employer", "last_year").agg(
+        F.sum(F.when(stays_on, F.col("listed")).otherwise(F.col("moved"))).alias("people"),
+        F.sum("listed").alias("listed_next"), best.alias("best"))
+    moved = -F.col("best.minus")
+    found = totals.withColumn("followed", F.coalesce((moved >= min_people) & (moved * 2 > F.col("listed_next")), F.lit(False)))
+    found = found.withColumns({"successor": F.when(F.col("followed"), F.col("best.successor")),
+                               "moved": F.when(F.col("followed"), moved).otherwise(0)})
+    earlier = at.select(F.col("employer").alias("successor"), F.col("year").alias("last_year"), F.lit(True).alias("existed")).distinct()
+    return found.join(earlier, ["successor", "last_year"], "left").select(
+        "employer", "last_year", "people", "listed_next", "successor", F.col("moved").cast("bigint").alias("moved"),
+        F.when(F.col("followed"), F.coalesce("existed", F.lit(False))).alias("existed"))
+
+
 def search_suggestions(records: DataFrame, queries: DataFrame, max_distance: int = 2) -> DataFrame:
     """For searches that find nobody, the stored names spelled most like the typed one.
 
@@ -439,6 +527,47 @@ select employer, year, people, stayed, people - stayed - new as moved_in, new as
 from now left join gone using (employer, year)
 """
 
+PAYROLL_GROWTH_SQL = f"""
+with pay as (
+  select {fold_sql('first_name')} as f, {fold_sql('last_name')} as l, year, sum(salary_cents) as pay
+  from salary_records group by all),
+years as (select year, lag(year) over (order by year) as previous_year from (select distinct year from pay)),
+now as (
+  select y.year, sum(n.pay) as total_cents, count(b.pay) as stayed,
+         coalesce(sum(n.pay - b.pay), 0) as raises_cents, count(*) - count(b.pay) as joined,
+         coalesce(sum(n.pay) filter (where b.pay is null), 0) as joined_cents
+  from years y join pay n using (year) left join pay b on b.year = y.previous_year and b.f = n.f and b.l = n.l
+  group by y.year),
+gone as (
+  select y.year, count(*) as departed, sum(b.pay) as departed_cents
+  from years y join pay b on b.year = y.previous_year
+  where not exists (from pay n where n.year = y.year and n.f = b.f and n.l = b.l) group by y.year)
+select year, previous_year, total_cents, stayed, raises_cents, joined, joined_cents,
+       coalesce(departed, 0) as departed, coalesce(departed_cents, 0) as departed_cents
+from years join now using (year) left join gone using (year)
+"""
+
+EMPLOYER_SUCCESSIONS_SQL = f"""
+with a as (
+  select distinct {fold_sql('first_name')} as f, {fold_sql('last_name')} as l, employer, year from salary_records),
+ended as (
+  select employer, max(year) as last_year from a group by employer having max(year) < (select max(year) from a)),
+people as (select a.* from a join ended e on e.employer = a.employer and e.last_year = a.year),
+listed as (
+  select p.employer, count(*) as people,
+         count(*) filter (where exists (from a where a.f = p.f and a.l = p.l and a.year = p.year + 1)) as listed_next
+  from people p group by p.employer),
+moves as (
+  select p.employer, a.employer as successor, count(*) as moved
+  from people p join a on a.f = p.f and a.l = p.l and a.year = p.year + 1 group by p.employer, a.employer
+  qualify row_number() over (partition by p.employer order by moved desc, successor) = 1)
+select e.employer, e.last_year, people, listed_next, successor, coalesce(moved, 0) as moved,
+       case when successor is not null
+            then exists (from a where a.employer = m.successor and a.year = e.last_year) end as existed
+from ended e join listed l using (employer)
+     left join moves m on m.employer = e.employer and m.moved >= 3 and 2 * m.moved > l.listed_next
+"""
+
 SEARCH_SUGGESTIONS_SQL = _MATCHES_SQL + """
 , missed as (select distinct query_id, fk || ' ' || lk as typed from keys where query_id not in (select query_id from m)),
 people as (

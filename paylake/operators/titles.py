@@ -125,6 +125,20 @@ def pay_gap_by_title(records: DataFrame) -> DataFrame:
         (-F.col("high.minus") - F.col("low.average")).alias("gap_cents"))
 
 
+def threshold_creep(records: DataFrame, step_cents: int = 300_000) -> DataFrame:
+    """Per title group and year, how many people would be listed had the $100,000 threshold of 1996 risen by step_cents a year.
+
+    The others are on the list only because it stood still.
+    """
+    check_limit(step_cents, low=0, high=None)
+    year = F.col("year").cast("int")
+    threshold = F.lit(10_000_000) + F.lit(step_cents).cast("bigint") * F.greatest(year - 1996, F.lit(0))
+    per = records.where(F.col("year").isNotNull()).groupBy("job_title", year.alias("year")).agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(F.col("salary_cents") > threshold).alias("still_listed"))
+    return per.groupBy(title_key("job_title").alias("title_key"), "year").agg(
+        F.sum("people").alias("people"), threshold.alias("threshold_cents"), F.sum("still_listed").alias("still_listed"))
+
+
 def _with_middle(rows: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
     """Add group_rows and the value in the middle of each group, the lower one of two.
 
@@ -169,6 +183,12 @@ select title_key, year, sum(n) as people, count(*) as employers, min(a) as lowes
 from e group by all
 """
 
+THRESHOLD_CREEP_SQL = """
+select title_key, year, count(*) as people, 10000000 + 300000 * greatest(year - 1996, 0) as threshold_cents,
+       count(*) filter (where salary_cents > 10000000 + 300000 * greatest(year - 1996, 0)) as still_listed
+from salary_records join title_keys using (job_title) group by all
+"""
+
 UNUSUAL_SALARIES_SQL = """
 with k as (select record_id, title_key, year, salary_cents
            from salary_records join title_keys using (job_title) where title_key <> ''),

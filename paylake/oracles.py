@@ -38,6 +38,7 @@ ORACLE_SQL = {
     "constraint_audit": audit.CONSTRAINT_AUDIT_SQL,
     "correction_suspects": people.CORRECTION_SUSPECTS_SQL,
     "employer_turnover": people.EMPLOYER_TURNOVER_SQL,
+    "payroll_growth": people.PAYROLL_GROWTH_SQL,
     "search_suggestions": people.SEARCH_SUGGESTIONS_SQL,
     "name_candidates": people.NAME_CANDIDATES_SQL,
     "search_people": people.SEARCH_PEOPLE_SQL,

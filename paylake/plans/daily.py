@@ -7,19 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import title_key
-from ..lake import Lake
+from ..lake import SEARCH_TABLE, Lake
 from ..operators import people, records
 from ..tables import Tables
 from . import export, publish, refresh, sync
 
 
-def with_search_keys(recs: DataFrame) -> DataFrame:
-    """The records with folded names and title group, near each other by name for quick searches."""
-    keyed = people.with_name_keys(recs).withColumn("title_key", title_key("job_title"))
-    return keyed.repartitionByRange("last_key", "first_key").sortWithinPartitions("last_key", "first_key")
-
-
 def daily_update(landing: Tables, lake: Lake, out_dir: str, as_of: dt.datetime, run_id: int) -> DataFrame:
     """Run the whole day's work and return what each year gained.
 
@@ -34,7 +27,8 @@ def daily_update(landing: Tables, lake: Lake, out_dir: str, as_of: dt.datetime,
     after = lake.read("salary_records", snapshot)
     if after.isEmpty():
         raise ValueError("no record is stored; nothing to export or publish")
-    lake.commit({"searchable_records": lake.write("searchable_records", with_search_keys(after))}, f"run {run_id}")
+    searchable = lake.write(SEARCH_TABLE, people.with_search_keys(after), ["shard"], ["last_key", "first_key"])
+    lake.commit({SEARCH_TABLE: searchable}, f"run {run_id}")
     export.write_tsv(export.export_records(after, lake.read("record_sources", snapshot)), f"{out_dir}/export-{run_id}")
     lines = refresh.refresh_report(after, f"{out_dir}/report-{run_id}")
     if outcomes.where(F.col("status") == "failed").isEmpty():

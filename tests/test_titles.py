@@ -33,6 +33,7 @@ def test_shares_count_blank_titles_in_the_total(records):
 
 
 @pytest.mark.parametrize("name, sql", [("pay_gap_by_title", titles.PAY_GAP_BY_TITLE_SQL),
+                                       ("threshold_creep", titles.THRESHOLD_CREEP_SQL),
                                        ("unusual_salaries", titles.UNUSUAL_SALARIES_SQL)])
 def test_title_figures_match_reference_sql(spark, sf001, tmp_path, name, sql):
     keys = titles.title_key_map(Tables(spark, sf001).salary_records)
