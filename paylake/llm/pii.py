@@ -14,12 +14,15 @@ short ones.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 48
+# As many matches of one kind that hangs on context as fit into that many characters.
+EARLIER_MATCHES = 4
 THRESHOLD = 0.5
 CONTEXT_BONUS = 0.3
 
@@ -30,6 +33,7 @@ class Kind:
 
     needs: a text that every match holds, to pass over most documents.
     valid: Spark condition on the match m.  score: without context words.
+    part: Spark expression for what counts of the match m, from its start; null if nothing does.
     """
 
     name: str
@@ -38,6 +42,7 @@ class Kind:
     valid: str
     score: float
     context: str
+    part: str = "m"
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -46,8 +51,11 @@ _DIGITS = "regexp_replace(m, '[^0-9]', '')"
 _LUHN = (f"aggregate(transform(split(reverse({_DIGITS}), ''), (d, i) -> int(d) * (1 + i % 2)), 0, "
          "(a, v) -> a + v - if(v > 9, 9, 0)) % 10 = 0")
 # An account number is read with its first four characters last and A to Z as 10 to 35.
-_MOD_97 = ("aggregate(split(concat(substring(replace(m, ' ', ''), 5), substring(m, 1, 4)), ''), 0, "
+_MOD_97 = ("aggregate(split(concat(substring(replace(p, ' ', ''), 5), substring(p, 1, 4)), ''), 0, "
            "(a, c) -> if(c between '0' and '9', a * 10 + ascii(c) - 48, a * 100 + ascii(c) - 55) % 97) = 1")
+# Capital words after an account number look like more of it, so the longest part that passes counts.
+_ACCOUNT = ("get(filter(transform(sequence(length(m), 12, -1), n -> left(m, n)), "
+            f"p -> (length(p) = length(m) or substring(m, length(p) + 1, 1) = ' ') and {_MOD_97}), 0)")
 
 # The first four are reported whatever their context.
 BASE_KINDS = (
@@ -62,7 +70,7 @@ BASE_KINDS = (
 )
 EXTRA_KINDS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "",
-         _MOD_97, 0.7, "iban|account|bank|transfer|konto|compte|cuenta"),
+         "m is not null", 0.7, "iban|account|bank|transfer|konto|compte|cuenta", _ACCOUNT),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", "true", 0.3,
          "ssn|social security|tax id|national id"),
 )
@@ -78,11 +86,15 @@ def _spans(kind: Kind, rank: int) -> Column:
     ends = (f"aggregate(sequence(0, size(m_{kind.name}) - 1), cast(array() as array<int>), (a, i) -> array_append(a, "
             f"coalesce(element_at(a, -1), 0) + length(p_{kind.name}[i]) + length(m_{kind.name}[i])))"
             ).replace("element_at(a, -1)", "get(a, size(a) - 1)")
-    context = rf"lower(right(p_{kind.name}[i], {CONTEXT_CHARS})) rlike r'\b(?:{kind.context})\b'"
-    spans = (f"transform({ends}, (e, i) -> named_struct('start', e - length(m_{kind.name}[i]), 'rank', {rank}, 'end', e, "
-             f"'kind', '{kind.name}', 'score', {kind.score}D + if({context}, {CONTEXT_BONUS}D, 0D), "
-             f"'m', m_{kind.name}[i]))")
-    valid = kind.valid.replace("(m,", "(x.m,").replace("m rlike", "x.m rlike")
+    before = (f"right(array_join(transform(sequence(greatest(i - {EARLIER_MATCHES}, 0), i), j -> "
+              f"concat(c_{kind.name}[j], if(j < i, m_{kind.name}[j], ''))), ''), {CONTEXT_CHARS})")
+    context = rf"lower({before}) rlike r'\b(?:{kind.context})\b'"
+    start, part = f"e - length(m_{kind.name}[i])", f"m_{kind.name}[i]"
+    if kind.part != "m":
+        part = f"transform(m_{kind.name}, m -> {kind.part})[i]"
+    spans = (f"transform({ends}, (e, i) -> named_struct('start', {start}, 'rank', {rank}, 'end', {start} + length({part}), "
+             f"'kind', '{kind.name}', 'score', {kind.score}D + if({context}, {CONTEXT_BONUS}D, 0D), 'm', {part}))")
+    valid = re.sub(r"\bm\b", "x.m", kind.valid)
     kept = f"filter({spans}, x -> x.score >= {THRESHOLD}D and {valid})"
     nothing = "cast(array() as array<struct<start: int, rank: int, end: int, kind: string, score: double, m: string>>)"
     return F.expr(f"if(size(m_{kind.name}) > 0, {kept}, {nothing})")
@@ -106,6 +118,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = rows.withColumns({f"m_{k.name}": _matches(k) for k in kinds})
     rows = rows.withColumns({f"p_{k.name}": F.when(F.size(f"m_{k.name}") > 0, F.split("text", k.pattern, -1))
                              for k in kinds})
+    rows = rows.withColumns({f"c_{k.name}": F.transform(f"p_{k.name}", lambda p: F.right(p, F.lit(CONTEXT_CHARS)))
+                             for k in kinds})
     rows = rows.select("doc_id", *(_spans(k, i).alias(k.name) for i, k in enumerate(kinds)))
     rows = rows.withColumns({"base": F.array_sort(F.concat(*(k.name for k in BASE_KINDS))),
                              "findings": F.array_sort(F.concat(*(k.name for k in kinds)))})

@@ -101,10 +101,13 @@ def test_personal_data_equals_plain_matching(spark, odd_docs):
 
 def test_context_and_checksums_decide_on_further_kinds(spark):
     # Made-up numbers; the first account number is a published example.
-    texts = ["IBAN GB82 WEST 1234 5698 7654 32.", "IBAN GB83 WEST 1234 5698 7654 32.", "SSN 123-45-6789", "code 123-45-6789"]
+    texts = ["IBAN GB82 WEST 1234 5698 7654 32.", "IBAN GB83 WEST 1234 5698 7654 32.", "SSN 123-45-6789", "code 123-45-6789",
+             "AT61 1904 3002 3457 3201 BIC", "AT61 1904 3002 3457 3201 BANK AG", "SSN 123-45-6789 and 987-65-4321, 111-22-3333",
+             "SSN 123-45-6789" + " word" * 20 + " 987-65-4321"]
     docs = table(spark, [(i, t, "a") for i, t in enumerate(texts)])
     assert {r.doc_id: r.spans for r in pii.find_personal_data(docs).collect()} == {
-        0: "iban:5:32", 1: "", 2: "national_id:4:15", 3: ""}
+        0: "iban:5:32", 1: "", 2: "national_id:4:15", 3: "", 4: "iban:0:24", 5: "iban:0:24",
+        6: "national_id:4:15,national_id:20:31,national_id:33:44", 7: "national_id:4:15"}
 
 
 QUESTION = ("Maria and Paul drive 120 km to the old harbour town. They stop after 45 minutes and Maria pays 12 euros. "
