@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from paylake import jobs
 from paylake.lake import SEARCH_TABLE, Lake
 from paylake.operators import people
+from paylake.plans import daily
+from paylake.tables import Tables
 
 from .conftest import rows_of
 
@@ -38,3 +40,12 @@ def test_searches_read_the_stored_names(spark, sf0001, tmp_path):
     lake.commit({"salary_records": lake.write("salary_records", records.union(
         records.where(F.col("record_id") == records.agg(F.min("record_id")).first()[0]).withColumn("record_id", F.lit(-1))))})
     assert jobs.person_history(spark, lake.root).where("record_id = -1").count() == 1
+
+
+def test_the_daily_job_stores_the_search_table(spark, sf0001, tmp_path):
+    lake, landed = Lake(spark, str(tmp_path / "lake"), seed=sf0001), Tables(spark, sf0001)
+    gains = daily.daily_update(landed, lake, str(tmp_path / "out"), jobs.landing_time(landed), 900)
+    records = lake.read("salary_records")
+    assert gains.count() == records.select("year").distinct().count()
+    assert lake.is_current(SEARCH_TABLE, "salary_records")
+    assert rows_of(lake.read(SEARCH_TABLE).select(*records.columns)) == rows_of(records)
