@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 from .common import each_text, id_and_bytes
 
 SYMBOLS = b"#*$%&|<>"
@@ -32,8 +34,7 @@ CHUNK_BYTES = 8192
 MAX_BAD_CHUNK_SHARE = 0.2
 ZSTD_LEVEL = 3
 
-# Good documents that limits are fitted to: this many at most, and per doubling of the length at least.
-MAX_FITTED = 20_000
+# Limits are fitted where there are this many good documents per doubling of the length.
 MIN_PER_OCTAVE = 20
 # How many times the usual spread a ratio may lie below and above that of good documents.  Numbers,
 # names and links in prose lower the ratio, so the lower limit is loose.
@@ -83,36 +84,54 @@ class FittedLimits:
         return usual - BELOW * spread, usual + ABOVE * spread
 
 
-def fit_limits(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FITTED) -> Limits:
-    """Limits from the rows of docs that labels (doc_id, quality) calls good (quality 1).
+def fit_limits(docs: DataFrame, labels: DataFrame) -> Limits:
+    """Limits from all rows of docs that labels (doc_id, quality) calls good (quality 1).
 
-    Of more than max_rows good documents, those with the smallest hash of their
-    id are taken.  With too few of them the general limits are returned.
+    With too few of them the general limits are returned.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)  # so it may be broadcast
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
-        for _, texts in each_text(batches):
-            sizes = [(len(t), len(compressor.compress(t))) for t in texts if t]
-            yield pa.RecordBatch.from_arrays([pa.array([s[i] for s in sizes], pa.int64()) for i in (0, 1)],
-                                             names=["n_bytes", "compressed"])
-
-    sizes = id_and_bytes(docs).join(F.broadcast(good), "doc_id", "left_semi").mapInArrow(
-        run, "n_bytes long, compressed long").limit(max_rows).toPandas()
-    lengths, ratios = np.log2(sizes["n_bytes"].to_numpy(float)), (sizes["n_bytes"] / sizes["compressed"]).to_numpy(float)
-    octave = np.floor(lengths)
-    octaves = [o for o in np.unique(octave) if np.count_nonzero(octave == o) >= MIN_PER_OCTAVE]
+        for ids, texts in each_text(batches):
+            sizes = [(len(t), len(compressor.compress(t))) for t in texts]
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array([s[i] for s in sizes], pa.int64()) for i in (0, 1))],
+                                             names=["doc_id", "n_bytes", "compressed"])
+
+    # Texts are compressed where they lie, so that only their sizes move to the labels.
+    sizes = id_and_bytes(docs).mapInArrow(run, "doc_id long, n_bytes long, compressed long").where("n_bytes > 0")
+    checkpoint_dir(docs.sparkSession)
+    sizes = sizes.join(good, "doc_id", "left_semi").select(
+        "n_bytes", F.log2("n_bytes").alias("length"), (F.col("n_bytes") / F.col("compressed")).alias("ratio")).withColumn(
+        "octave", F.floor("length")).checkpoint()
+    found = sizes.groupBy("octave").agg(F.count(F.lit(1)).alias("n"), F.min("n_bytes").alias("shortest"),
+                                        F.max("n_bytes").alias("longest")).collect()
+    octaves = sorted(r.octave for r in found if r.n >= MIN_PER_OCTAVE)
     if len(octaves) < 2:
         return general_limits
-    fitted = (octaves[0] <= octave) & (octave <= octaves[-1])
-    curve = np.polyfit(lengths[fitted], ratios[fitted], min(3, len(octaves) - 1))
-    off = ratios - np.polyval(curve, lengths)
-    # Half the width of the middle two thirds: a few odd documents don't widen it.
-    spreads = [max(float(np.subtract(*np.quantile(off[octave == o], [5 / 6, 1 / 6]))) / 2, 0.01) for o in octaves]
-    return FittedLimits(tuple(curve), tuple(float(o) + 0.5 for o in octaves), tuple(spreads),
-                        math.ceil(2 ** lengths[fitted].min()), math.floor(2 ** lengths[fitted].max()))
+    fitted = sizes.where(F.col("octave").between(octaves[0], octaves[-1]))
+    curve = fit_curve(fitted, min(3, len(octaves) - 1), (octaves[0] + octaves[-1] + 1) / 2)
+    usual = reduce(lambda value, factor: value * F.col("length") + F.lit(factor), curve, F.lit(0.0))
+    # Half the width of the middle two thirds: a few odd documents don't widen it.  Rounding bounds the distinct values.
+    middle = fitted.groupBy("octave").agg(F.percentile(F.round(F.col("ratio") - usual, 5), [1 / 6, 5 / 6]).alias("ends")).collect()
+    ends = {r.octave: r.ends for r in middle}
+    spreads = tuple(max((ends[o][1] - ends[o][0]) / 2, 0.01) for o in octaves)
+    within = [r for r in found if octaves[0] <= r.octave <= octaves[-1]]
+    return FittedLimits(curve, tuple(o + 0.5 for o in octaves), spreads,
+                        min(r.shortest for r in within), max(r.longest for r in within))
+
+
+def fit_curve(points: DataFrame, degree: int, centre: float) -> tuple[float, ...]:
+    """The least-squares polynomial of ratio over length, highest power first, from sums over all points.
+
+    Lengths are taken from a centre, which keeps the sums' powers small.
+    """
+    x = F.col("length") - F.lit(centre)
+    sums = points.agg(*[F.sum(F.pow(x, F.lit(k))) for k in range(2 * degree + 1)],
+                      *[F.sum(F.pow(x, F.lit(k)) * F.col("ratio")) for k in range(degree + 1)]).first()
+    powers = [[sums[i + j] for j in range(degree + 1)] for i in range(degree + 1)]
+    factors = np.linalg.solve(powers, sums[2 * degree + 1:])
+    return tuple(float(c) for c in np.poly1d(factors[::-1])(np.poly1d([1.0, -centre])).coef)
 
 
 def in_limits(n_bytes: int, ratio: float, limits: Limits) -> bool:

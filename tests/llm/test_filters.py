@@ -65,6 +65,16 @@ def test_fitted_limits_reject_bad_documents_and_encoded_ends(spark):
     assert quality.fit_limits(docs, labels.limit(0)) is quality.general_limits
 
 
+def test_limits_are_fitted_to_every_good_document(spark):
+    """However many there are: here the shortest and the longest are those with the greatest hashes of their ids."""
+    docs = spark.range(20_100).withColumnRenamed("id", "doc_id")
+    shortest, longest = (r.doc_id for r in docs.orderBy(F.xxhash64("doc_id").desc()).limit(2).collect())
+    size = F.when(F.col("doc_id") == shortest, 260).when(F.col("doc_id") == longest, 1020).otherwise(300 + F.col("doc_id") % 700)
+    docs = docs.select("doc_id", F.left(F.repeat(F.sha2(F.col("doc_id").cast("string"), 512), F.lit(8)), size.cast("int")).alias("text"))
+    limits = quality.fit_limits(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert (limits.shortest, limits.longest) == (260, 1020)
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
