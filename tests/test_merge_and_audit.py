@@ -8,10 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paylake.functions.identity import content_key
-from paylake.operators import merge, ratelimit
+from paylake.operators import merge, ratelimit, validate
+from paylake.session import checkpoint_dir
 from paylake.tables import Tables
 
 T0 = dt.datetime(2024, 1, 1)
@@ -159,3 +161,34 @@ def test_piecewise_bucket_map_agrees_with_direct_replay():
             tokens = min(cap, tokens + g)
             tokens = tokens - 1 if tokens >= 1 else tokens
         assert abs(ratelimit.apply_pieces(pieces, x) - tokens) < 1e-9
+
+
+def test_one_merge_tells_new_refreshed_and_linked_records(spark):
+    """Also when two stored records have the same key."""
+    rows = staged(spark, [("a", 1, "Alex", "Roe", "Clerk", "Town", 2024, 100),
+                          ("b", 1, "Alex", "Roe", "Clerk", "Town", 2024, 100),
+                          ("b", 2, "Bea", "Poe", "", "Town", 2024, 200), ("b", 3, "Bea", "Poe", "", "Town", 2024, 200)])
+    twice = stored(spark, rows.where("resource_id = 'a'"))
+    twice = twice.union(twice.withColumn("record_id", F.col("record_id") + 1))
+    for most in (merge.MAX_BROADCAST_KEYS, 0):  # a small load and a large one
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(merge, "MAX_BROADCAST_KEYS", most)
+            merged, _, holders = merge.merge_with_holders(twice, rows, T1)
+        assert sorted((r.record_id, r.first_name, r.created_at, r.updated_at) for r in merged.collect()) == [
+            (1, "Alex", T0, T1), (2, "Alex", T0, T1), (3, "Bea", T1, None)]
+        assert sorted((r.record_id, r.resource_id) for r in holders.collect()) == [
+            (1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "b")]
+        counts = sorted(merge.holder_counts(holders).collect())
+        assert counts == sorted(merge.load_counts(twice, rows).collect()) == [("a", 1, 0, 1), ("b", 2, 1, 1)]
+
+
+def test_file_lines_stay_where_they_are(spark):
+    """Each line meets its file's header by a broadcast, also when Spark doesn't know how small the checks are."""
+    checkpoint_dir(spark)
+    files = spark.createDataFrame([("a", ["Year"])], "resource_id string, header array<string>").checkpoint()
+    lines = spark.createDataFrame([("a", 1, ["2024"])], "resource_id string, line_no long, cells array<string>").checkpoint()
+    pages = spark.createDataFrame([], "resource_id string, page_offset long, page_limit int, payload string")
+    checks = spark.createDataFrame([("a", True)], "resource_id string, ok boolean").checkpoint()
+    raw = validate.raw_rows(files, lines, pages, checks)
+    assert "strategy=broadcast" in raw._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.resource_id, r.position, r.t_year) for r in raw.collect()] == [("a", 1, "2024")]
