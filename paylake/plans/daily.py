@@ -21,7 +21,7 @@ def daily_update(landing: Tables, lake: Lake, out_dir: str, as_of: dt.datetime,
     Raises ValueError, and leaves earlier outputs as they were, when no record
     is stored.
     """
-    before = lake.read("salary_records")
+    newest = lake.read("salary_records").agg(F.coalesce(F.max("record_id"), F.lit(0)).alias("id")).first()["id"]
     outcomes = sync.run_sync(landing, lake, as_of, run_id)
     snapshot = lake.snapshot()
     after = lake.read("salary_records", snapshot)
@@ -33,7 +33,7 @@ def daily_update(landing: Tables, lake: Lake, out_dir: str, as_of: dt.datetime,
     lines = refresh.refresh_report(after, f"{out_dir}/report-{run_id}")
     if outcomes.where(F.col("status") == "failed").isEmpty():
         publish.publish_site(after, f"{out_dir}/site", as_of)
-    added = after.join(before.select("content_key"), "content_key", "left_anti").groupBy("year").agg(
-        F.count(F.lit(1)).alias("added"))
+    # a load gives new records ids above every stored one
+    added = after.where(F.col("record_id") > F.lit(newest)).groupBy("year").agg(F.count(F.lit(1)).alias("added"))
     return records.yearly_summary(after).join(added, "year", "left").join(lines, "year").select(
         "year", "people", F.coalesce("added", F.lit(0)).cast("bigint").alias("added"), "average_cents", "line")
