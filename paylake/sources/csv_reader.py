@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.digest import ordered_sha256
-from ..session import checkpoint_dir
+from ..operators.joins import MAX_BROADCAST_IDS, broadcast_if_small
+from ..session import checkpoint_dir, stored_once
 
 # Files up to this size are hashed whole, longer ones line by line.
 WHOLE_BYTES = 128 << 20
@@ -104,7 +105,7 @@ def read_csv_landing(spark: SparkSession, path: str, glob: str = "*.csv",
     files also has read_error; a file counts as fetched when it was last
     changed.  rows: resource_id, line_no (the record's place after the header),
     cells.  A byte-order mark is dropped, and a file without any bytes is left
-    out.  Files and parsed records are checkpointed.
+    out.  Files and parsed records are stored in the shared folder.
     """
     checkpoint_dir(spark)
 
@@ -114,7 +115,7 @@ def read_csv_landing(spark: SparkSession, path: str, glob: str = "*.csv",
     lines = reader("text").option("lineSep", "\n").load(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"), "value")
-    records = _records(lines).checkpoint()
+    records = stored_once(_records(lines), "csv-records")
     whole = reader("binaryFile").load(path)
     files = whole.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("byte_count"),
                          F.col("modificationTime").alias("fetched_at")).checkpoint()
@@ -126,7 +127,8 @@ def read_csv_landing(spark: SparkSession, path: str, glob: str = "*.csv",
     of_file = records.groupBy("path").agg(F.min("problem").alias("read_error"),
                                           F.first(F.when(F.col("record") == 0, F.col("cells")), True).alias("header"))
     files = _resource_ids(files, path).join(digests, "path").join(of_file, "path", "left").checkpoint()
-    rows = records.where("record > 0").join(files.where("read_error is null").select("path", "resource_id"), "path")
+    readable = broadcast_if_small(files.where("read_error is null").select("path", "resource_id"), MAX_BROADCAST_IDS)
+    rows = records.where("record > 0").join(readable, "path")
     unknown = F.lit(None).cast("string")
     return (files.select("resource_id", F.col("path").alias("source_url"), unknown.alias("year_label"),
                          F.lit(200).alias("http_status"), unknown.alias("etag"), unknown.alias("last_modified"),

@@ -37,6 +37,8 @@ def test_csv_files_round_trip(spark, tmp_path):
         assert got_files[rid].content_sha256 == hashlib.sha256(data).hexdigest()
         assert got_files[rid].byte_count == len(data) and got_files[rid].read_error is None
     assert got_files["bad"].read_error is not None and got_files["bad"].header is None
+    # lines find their file's name without being shuffled
+    assert "strategy=broadcast" in rows._jdf.queryExecution().optimizedPlan().toString()
     got_rows = {(r.resource_id, r.line_no): r.cells for r in rows.collect()}
     assert got_rows == {(rid, i + 1): cells for rid, rs in lists.items() for i, cells in enumerate(rs[1:])}
     landed = files.selectExpr("resource_id", "source_url", "'2024' as year_label", "200 as http_status",
