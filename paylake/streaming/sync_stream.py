@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..lake import Lake
+from ..operators.joins import MAX_BROADCAST_IDS, broadcast_if_small
 from ..plans.sync import load, next_run_id
 from ..session import checkpoint_dir
 from ..sources.datastore import api_page_checks
@@ -53,6 +54,7 @@ class Landing:
     api_versions: DataFrame
 
     def only(self, ids: DataFrame) -> Landing:
+        ids = broadcast_if_small(ids.select("resource_id"), MAX_BROADCAST_IDS)
         return Landing(*(getattr(self, table).join(ids, "resource_id", "left_semi") for table in SCHEMAS))
 
     def catalogue(self) -> DataFrame:
