@@ -7,7 +7,7 @@ they stay as dense as the sparsest node between the article and the page body.
 Parts that are never article text (menus, forms, scripts, notices, adverts,
 reader comments and the like) are left out from the start.  A class or id name
 alone drops no element that holds an article, or most of the text of a page
-without one.
+without one, except for reader comments.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ FURNITURE = frozenset(
     "navigation breadcrumb breadcrumbs footer masthead cookie cookies consent gdpr notice notices popup modal overlay "
     "newsletter subscribe subscription signup login share sharing social related recommended comment comments "
     "commentlist disqus respond reply replies pagination pager toolbar widget".split())
+# Those for what readers wrote, which is often longer than the article.
+COMMENTS = frozenset("comment comments commentlist disqus respond reply replies".split())
 # Words that may stand beside them; with any other word a name says nothing ("related-work", "share-price").
 GENERIC = frozenset(
     "area articles bar block body bottom box btn button buttons center col column container content footer form global "
@@ -64,15 +66,15 @@ def is_skipped(tag: str, attrs: list[tuple[str, str | None]], in_article: bool)
                or name == "style" and "display:none" in (value or "").replace(" ", "").lower() for name, value in attrs)
 
 
-def is_named_furniture(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether a class or id name consists of words for page furniture."""
+def furniture_words(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """The words for page furniture in the first class or id name that consists of such."""
     for name, value in attrs:
         if name in ("class", "id"):
             for label in (value or "").split():
-                parts = {p.lower() for p in _NAME_PART.split(label) if p and not p.isdigit()}
+                parts = frozenset(p.lower() for p in _NAME_PART.split(label) if p and not p.isdigit())
                 if parts & FURNITURE and parts <= FURNITURE | GENERIC:
-                    return True
-    return False
+                    return parts & FURNITURE
+    return frozenset()
 
 
 class Page(HTMLParser):
@@ -81,7 +83,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.skipped, self.article = ["#page"], [0], [False], [False]
-        self.named = [False]
+        self.named: list[frozenset[str]] = [frozenset()]
         self.open = [0]
         self.n_open: dict[str, int] = {}
         self.block = 0
@@ -119,7 +121,7 @@ class Page(HTMLParser):
         self.parents.append(parent)
         self.article.append(self.article[parent] or tag in ARTICLE)
         self.skipped.append(self.skipped[parent] or is_skipped(tag, attrs, self.article[parent]))
-        self.named.append(bool(attrs) and tag not in ("html", "body") and is_named_furniture(attrs))
+        self.named.append(furniture_words(attrs) if attrs and tag not in ("html", "body") else frozenset())
         if tag == "br" and not self.skipped[node]:
             self.text.append((node, self.block, " "))
         if tag not in VOID:
@@ -162,8 +164,10 @@ def drop_named_furniture(page: Page) -> None:
             holds_article[parent] |= holds_article[node]
             plain[parent] += plain[node] if page.tags[node] != "a" else 0
     for node in range(1, n):
-        needed = holds_article[node] if holds_article[0] else 2 * plain[node] > plain[0]
-        page.skipped[node] |= page.skipped[page.parents[node]] or page.named[node] and not needed
+        page.skipped[node] |= page.skipped[page.parents[node]]
+        if page.named[node]:
+            by_element = holds_article[0] or page.named[node] & COMMENTS
+            page.skipped[node] |= not (holds_article[node] if by_element else 2 * plain[node] > plain[0])
     page.text = [piece for piece in page.text if not page.skipped[piece[0]]]
 
 
