@@ -36,6 +36,22 @@ def test_name_candidates(spark):
                    (5, 1, "a", "b c d"), (5, 2, "a b", "c d"), (5, 3, "a b c", "d"), (6, 1, "Ana", "Roe")]
 
 
+def test_search_alerts_move_only_new_records(spark):
+    columns = ("record_id long, content_key string, first_name string, last_name string, job_title string, "
+               "employer string, year int, salary_cents long")
+    old = [(1, "a", "Zoé", "Roe", "Nurse", "City", 2020, 1), (2, "b", "zoe", "ROE", "Nurse", "City", 2021, 2),
+           (3, "c", "Mary Anne", "Smith", "Nurse", "City", 2021, 3), (4, "d", "Mary", "Anne Smith", "Nurse", "City", 2021, 4)]
+    new = [(5, "e", "Zoe", "Roe", "Nurse", "City", 2022, 5), (6, "f", "Mary", "Anne Smith", "Nurse", "City", 2022, 6),
+           (7, "g", "Ann", "New", "Nurse", "City", 2022, 7), (8, "h", "Not", "Asked", "Nurse", "City", 2022, 8)]
+    queries = spark.createDataFrame([(1, "zoe roe"), (2, "Roe, Zoé"), (3, "Mary Anne Smith"), (4, "ann new"), (5, "No One"), (6, " ")],
+                                    "query_id long, typed string")
+    alerts = people.search_alerts(spark.createDataFrame(old, columns), spark.createDataFrame(old + new, columns), queries)
+    assert sorted((r.query_id, r.content_key, r.earlier) for r in alerts.collect()) == [
+        (1, "e", 2), (2, "e", 2), (3, "f", 2), (4, "g", 0)]
+    # comparing all keys would move every stored record
+    assert not [j for j in alerts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in j and "content_key" in j]
+
+
 def test_career_links_equal_union_find(spark, sf001):
     recs = Tables(spark, sf001).salary_records
     keyed = people.with_name_keys(recs).select("record_id", "first_key", "last_key", "employer", "year",
